@@ -1,16 +1,22 @@
 """The five statement layouts and the choice between them.
 
-Each layout is a filter on the header (or a marker row) plus a projection of
-cells into close-out record fields. Layouts are tried in a fixed priority;
-per table the first one that yields any row wins. The choice is one
-aggregation of the candidates' priorities per table, joined back.
+Each layout is data: a test for whether a body row yields a record, and the
+record fields it yields. ``evaluate_layouts`` computes every layout's test on
+every body row in one pass. Table-level facts (marker rows, merged-cell
+fill, which layouts yield anything) are window expressions over the table,
+all sharing the hash partitioning by table key that header promotion
+already created, so choosing layouts adds no shuffle.
+
+Per table the first layout in priority order that yields any row wins; a
+layout whose header or marker matches but which yields nothing falls
+through to the next.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closeout_engine.functions.codes import compose_year_month
@@ -33,11 +39,23 @@ STANDARD_FIELDS = [
 # Candidate layouts in priority order.
 LAYOUT_PRIORITY = ["L3", "L4", "L1", "L2", "L5"]
 
+# Layouts read below a marker row.
+MARKER_LAYOUTS = ["L1", "L2"]
+
 LINEAGE = ["file_id", "source_path", "table_idx", "row_idx", "body_idx"]
 
 # Minimum table width of the marker layouts.
 MARKER_LAYOUT_WIDTH = 7
 
+# Account-sheet columns read by layout L4, by the helper column that holds them.
+ACCOUNT_FIELDS = {
+    "acct_client": "Account Number",
+    "acct_market": "Market",
+    "acct_product": "Product Name",
+    "acct_month": "Month/Value Date",
+    "acct_qty": "Closeout Quantity",
+}
+
 
 @dataclass(frozen=True)
 class LayoutOptions:
@@ -48,49 +66,15 @@ class LayoutOptions:
     max_rows: int | None = tables.DEFAULT_MAX_ROWS
 
 
-def _records(df: DataFrame, layout: str, fields: dict[str, Column]) -> DataFrame:
-    cols = [c for c in LINEAGE if c in df.columns]
-    out = [F.col(c) for c in cols]
-    for name in RECORD_FIELDS:
-        out.append(fields.get(name, F.lit(None).cast("string")).alias(name))
-    return df.select(*out, F.lit(layout).alias("layout"))
-
-
-def extract_product_qty(body: DataFrame) -> DataFrame:
-    """Layout L3: tables headed ``PRODUCT`` and ``QTY``; no exchange.
-
-    Keeps rows with a parseable quantity; the client is ``ACCOUNT``, else
-    ``CLIENT``.
-    """
-    t = body.where(has_headers(["QTY", "PRODUCT"]))
-    qty = named("header", "cells", "QTY")
-    kept = t.where(qty.isNotNull() & num(qty).isNotNull())
-    return _records(kept, "L3", {
-        "client_no": F.coalesce(named("header", "cells", "ACCOUNT"), named("header", "cells", "CLIENT")),
-        "com_cd": named("header", "cells", "PRODUCT"),
-        "month": named("header", "cells", "MONTH"),
-        "closeout_qty": qty,
-    })
-
-
-def account_sheet_tables(body: DataFrame) -> DataFrame:
-    return body.where(has_headers(tables.ACCOUNT_SHEET_HEADERS))
+@dataclass(frozen=True)
+class Layout:
+    name: str
+    yields: Column
+    fields: dict[str, Column]
 
 
-def extract_account_sheet(filled: DataFrame) -> DataFrame:
-    """Layout L4: account sheets (``Market``, ``Product Name``,
-    ``Closeout Quantity``), read from merged-cell-filled rows."""
-    market = named("header", "cells", "Market")
-    product = named("header", "cells", "Product Name")
-    qty = named("header", "cells", "Closeout Quantity")
-    kept = filled.where(market.isNotNull() & product.isNotNull() & num(qty).isNotNull())
-    return _records(kept, "L4", {
-        "client_no": named("header", "cells", "Account Number"),
-        "exch_cd": market,
-        "com_cd": product,
-        "month_value_date": named("header", "cells", "Month/Value Date"),
-        "closeout_qty": qty,
-    })
+def marker_column(layout: str) -> str:
+    return f"marker_{layout}"
 
 
 def check_sheet_year_month(cells: str = "cells", is_num: str = "is_num") -> tuple[Column, Column, Column]:
@@ -107,25 +91,67 @@ def _stored_zero(i: int) -> Column:
     return F.coalesce(F.get(F.col("is_num"), F.lit(i)) & (num(cell("cells", i)) == F.lit(0.0)), F.lit(False))
 
 
-def extract_check_sheet(after_marker: DataFrame, split_year_month: bool = True) -> DataFrame:
-    """Layout L1: rows below the 市场/商品/平仓量 marker of a 7+ column table.
+def after_marker(layout: str, max_rows: int | None) -> Column:
+    """True for body rows after the table's marker row, within the row cap."""
+    m = F.col(marker_column(layout))
+    cond = m.isNotNull() & (F.col("body_idx") > m)
+    if max_rows is not None:
+        cond = cond & (F.col("body_idx") <= m + F.lit(max_rows))
+    return F.coalesce(cond, F.lit(False))
 
-    Exchange is cell 1, product cell 2, quantity cell 6. The contract month
-    joins year cell 3 and month cell 4 (or, with ``split_year_month`` off,
-    is cell 3 alone). A stored-number zero quantity is rejected; text ``0``
-    is kept.
+
+def beyond_cap(layout: str, max_rows: int | None) -> Column:
+    """True for body rows past the row cap of a marker layout."""
+    if max_rows is None:
+        return F.lit(False)
+    m = F.col(marker_column(layout))
+    return F.coalesce(m.isNotNull() & (F.col("body_idx") > m + F.lit(max_rows)), F.lit(False))
+
+
+def product_qty_layout() -> Layout:
+    """L3: headers ``PRODUCT`` and ``QTY``; no exchange. Needs a parseable
+    quantity; the client is ``ACCOUNT``, else ``CLIENT``."""
+    qty = named("header", "cells", "QTY")
+    return Layout("L3", has_headers(["QTY", "PRODUCT"]) & qty.isNotNull() & num(qty).isNotNull(), {
+        "client_no": F.coalesce(named("header", "cells", "ACCOUNT"), named("header", "cells", "CLIENT")),
+        "com_cd": named("header", "cells", "PRODUCT"),
+        "month": named("header", "cells", "MONTH"),
+        "closeout_qty": qty,
+    })
+
+
+def account_sheet_layout() -> Layout:
+    """L4: account sheets, read from the merged-cell-filled columns."""
+    c = {k: F.col(k) for k in ACCOUNT_FIELDS}
+    ok = (has_headers(tables.ACCOUNT_SHEET_HEADERS) & c["acct_market"].isNotNull()
+          & c["acct_product"].isNotNull() & num(c["acct_qty"]).isNotNull())
+    return Layout("L4", ok, {
+        "client_no": c["acct_client"],
+        "exch_cd": c["acct_market"],
+        "com_cd": c["acct_product"],
+        "month_value_date": c["acct_month"],
+        "closeout_qty": c["acct_qty"],
+    })
+
+
+def check_sheet_layout(options: LayoutOptions) -> Layout:
+    """L1: rows below the 市场/商品/平仓量 marker of a 7+ column table.
+
+    Exchange cell 1, product cell 2, quantity cell 6; the month joins year
+    cell 3 and month cell 4 (or is cell 3 alone without ``split_year_month``).
+    A stored-number zero quantity is rejected; text ``0`` is kept.
     """
-    rows = after_marker.where((F.col("layout") == "L1") & (F.size("cells") >= MARKER_LAYOUT_WIDTH))
     qty = cell("cells", 6)
-    keep = (cell("cells", 1).isNotNull() & cell("cells", 2).isNotNull() & qty.isNotNull()
-            & ~qty.isin("nan", "-") & ~_stored_zero(6) & num(qty).isNotNull())
-    if split_year_month:
+    ok = (after_marker("L1", options.max_rows) & (F.size("cells") >= MARKER_LAYOUT_WIDTH)
+          & cell("cells", 1).isNotNull() & cell("cells", 2).isNotNull() & qty.isNotNull()
+          & ~qty.isin("nan", "-") & ~_stored_zero(6) & num(qty).isNotNull())
+    if options.split_year_month:
         year_text, month_text, year_month = check_sheet_year_month()
-        keep = keep & year_text.isNotNull() & month_text.isNotNull() & year_month.isNotNull()
+        ok = ok & year_text.isNotNull() & month_text.isNotNull() & year_month.isNotNull()
         contract_date = year_month
     else:
         contract_date = cell("cells", 3)
-    return _records(rows.where(keep), "L1", {
+    return Layout("L1", F.coalesce(ok, F.lit(False)), {
         "exch_cd": cell("cells", 1),
         "com_cd": cell("cells", 2),
         "contract_date": contract_date,
@@ -133,18 +159,18 @@ def extract_check_sheet(after_marker: DataFrame, split_year_month: bool = True)
     })
 
 
-def extract_exchange_sheet(after_marker: DataFrame) -> DataFrame:
-    """Layout L2: futures rows below the 交易所/產品 marker of a 7+ column table.
+def exchange_sheet_layout(options: LayoutOptions) -> Layout:
+    """L2: futures rows below the 交易所/產品 marker of a 7+ column table.
 
-    Exchange is cell 0, product cell 2, month cell 3 (``-`` means none) and
+    Exchange cell 0, product cell 2, month cell 3 (``-`` means none),
     quantity cell 6; text ``0`` and stored zeros are rejected, ``0.0`` kept.
     """
-    rows = after_marker.where((F.col("layout") == "L2") & (F.size("cells") >= MARKER_LAYOUT_WIDTH))
     qty = cell("cells", 6)
-    keep = (cell("cells", 0).isNotNull() & cell("cells", 2).isNotNull() & qty.isNotNull()
-            & ~qty.isin("nan", "-", "0") & ~_stored_zero(6) & num(qty).isNotNull())
     date = cell("cells", 3)
-    return _records(rows.where(keep), "L2", {
+    ok = (after_marker("L2", options.max_rows) & (F.size("cells") >= MARKER_LAYOUT_WIDTH)
+          & cell("cells", 0).isNotNull() & cell("cells", 2).isNotNull() & qty.isNotNull()
+          & ~qty.isin("nan", "-", "0") & ~_stored_zero(6) & num(qty).isNotNull())
+    return Layout("L2", F.coalesce(ok, F.lit(False)), {
         "exch_cd": cell("cells", 0),
         "com_cd": cell("cells", 2),
         "contract_date": F.when(date != F.lit("-"), date),
@@ -153,35 +179,141 @@ def extract_exchange_sheet(after_marker: DataFrame) -> DataFrame:
     })
 
 
-def extract_standard(body: DataFrame) -> DataFrame:
-    """Layout L5: the nine standard columns in any order, extra columns
-    ignored, every body row kept (``closedout_qty`` accepted)."""
-    t = body.withColumn("header", resolved_header()).where(has_headers(STANDARD_FIELDS))
-    return _records(t, "L5", {name: named("header", "cells", name) for name in STANDARD_FIELDS})
+def standard_layout() -> Layout:
+    """L5: the nine standard columns in any order (``closedout_qty``
+    accepted), extra columns ignored, every body row kept."""
+    header = resolved_header()
+    ok = F.lit(True)
+    for name in STANDARD_FIELDS:
+        ok = ok & F.array_contains(header, name)
+    fields = {}
+    for name in STANDARD_FIELDS:
+        pos = F.array_position(header, F.lit(name)).cast("int")
+        fields[name] = F.get(F.col("cells"), pos - F.lit(1))
+    return Layout("L5", F.coalesce(ok, F.lit(False)), fields)
 
 
-def layout_candidates(body: DataFrame, options: LayoutOptions = LayoutOptions()) -> dict[str, DataFrame]:
-    """Every layout's records for every table, before the choice."""
-    markers = tables.locate_marker_row(body)
-    after = tables.rows_after_marker(body, markers, options.max_rows)
-    account = account_sheet_tables(body)
-    filled = tables.forward_fill(account) if options.fill_merged_cells else account
+def layouts_for(options: LayoutOptions) -> dict[str, Layout]:
     return {
-        "L3": extract_product_qty(body),
-        "L4": extract_account_sheet(filled),
-        "L1": extract_check_sheet(after, options.split_year_month),
-        "L2": extract_exchange_sheet(after),
-        "L5": extract_standard(body),
+        "L3": product_qty_layout(),
+        "L4": account_sheet_layout(),
+        "L1": check_sheet_layout(options),
+        "L2": exchange_sheet_layout(options),
+        "L5": standard_layout(),
     }
 
 
+def with_table_facts(body: DataFrame, options: LayoutOptions = LayoutOptions()) -> DataFrame:
+    """Add marker rows and the (filled) account-sheet columns to body rows.
+
+    Marker rows are the first body row per table holding every marker word,
+    searching the row's non-null cells joined with spaces. Account-sheet
+    columns take, when filling is on, the last non-null value at or above
+    each row in the same table (a forward fill for merged cells).
+    """
+    table = Window.partitionBy(*TABLE_KEY)
+    running = table.orderBy("body_idx").rowsBetween(Window.unboundedPreceding, 0)
+    joined = F.array_join("cells", " ")
+    cols = []
+    for layout, words in tables.MARKER_WORDS.items():
+        cond = F.lit(True)
+        for w in words:
+            cond = cond & joined.contains(w)
+        cols.append(F.min(F.when(cond, F.col("body_idx"))).over(table).alias(marker_column(layout)))
+    is_account = has_headers(tables.ACCOUNT_SHEET_HEADERS)
+    for out, name in ACCOUNT_FIELDS.items():
+        value = named("header", "cells", name)
+        if options.fill_merged_cells:
+            value = F.last(value, ignorenulls=True).over(running)
+        cols.append(F.when(is_account, value).alias(out))
+    return body.select("*", *cols)
+
+
+def evaluate_layouts(body: DataFrame, options: LayoutOptions = LayoutOptions()) -> DataFrame:
+    """Body rows with every layout's verdict and the winning layout.
+
+    Adds ``yields_<L>`` per layout, ``winner`` (the table's first layout in
+    priority order that yields any row, or null) and ``is_record``.
+    """
+    specs = layouts_for(options)
+    facts = with_table_facts(body, options)
+    flagged = facts.select("*", *[specs[n].yields.alias(f"yields_{n}") for n in LAYOUT_PRIORITY])
+    table = Window.partitionBy(*TABLE_KEY)
+    any_cols = [F.max(F.col(f"yields_{n}")).over(table).alias(f"any_{n}") for n in LAYOUT_PRIORITY]
+    with_any = flagged.select("*", *any_cols)
+    winner = F.coalesce(*[F.when(F.col(f"any_{n}"), F.lit(n)) for n in LAYOUT_PRIORITY])
+    with_winner = with_any.withColumn("winner", winner)
+    is_record = F.lit(False)
+    for n in reversed(LAYOUT_PRIORITY):
+        is_record = F.when(F.col("winner") == n, F.col(f"yields_{n}")).otherwise(is_record)
+    return with_winner.withColumn("is_record", is_record)
+
+
+def _project(df: DataFrame, layout: Layout, layout_name: Column) -> DataFrame:
+    cols = [c for c in LINEAGE if c in df.columns]
+    out = [F.col(c) for c in cols]
+    for name in RECORD_FIELDS:
+        out.append(layout.fields.get(name, F.lit(None).cast("string")).alias(name))
+    return df.select(*out, layout_name.alias("layout"))
+
+
+def layout_records(evaluated: DataFrame, name: str, options: LayoutOptions = LayoutOptions()) -> DataFrame:
+    """Every record one layout yields, whichever layout wins the table."""
+    spec = layouts_for(options)[name]
+    return _project(evaluated.where(F.col(f"yields_{name}")), spec, F.lit(name))
+
+
+def chosen_records(evaluated: DataFrame, options: LayoutOptions = LayoutOptions()) -> DataFrame:
+    """Records of each table's winning layout, quantities still text."""
+    specs = layouts_for(options)
+    fields = {}
+    for fname in RECORD_FIELDS:
+        expr = F.lit(None).cast("string")
+        for n in reversed(LAYOUT_PRIORITY):
+            value = specs[n].fields.get(fname)
+            if value is not None:
+                expr = F.when(F.col("winner") == n, value).otherwise(expr)
+        fields[fname] = expr
+    merged = Layout("chosen", F.col("is_record"), fields)
+    return _project(evaluated.where(F.col("is_record")), merged, F.col("winner"))
+
+
+def rejected_rows(evaluated: DataFrame, options: LayoutOptions = LayoutOptions()) -> DataFrame:
+    """Rows the winning layout read but skipped.
+
+    Candidates are the rows after the marker (within the cap) for L1 and L2,
+    and every body row for L3 and L4; L5 keeps every row.
+    """
+    candidate = (
+        ((F.col("winner") == "L1") & after_marker("L1", options.max_rows))
+        | ((F.col("winner") == "L2") & after_marker("L2", options.max_rows))
+        | F.col("winner").isin("L3", "L4")
+    )
+    return (evaluated.where(candidate & ~F.col("is_record"))
+            .select("file_id", "source_path", "table_idx", "row_idx", F.col("winner").alias("layout"),
+                    "cells"))
+
+
 def choose_layout(body: DataFrame, options: LayoutOptions = LayoutOptions()) -> DataFrame:
     """Per table, the records of the first layout in priority order that
     yields any; tables where none yields are absent."""
-    candidates = layout_candidates(body, options)
-    union = None
-    for priority, name in enumerate(LAYOUT_PRIORITY):
-        df = candidates[name].withColumn("priority", F.lit(priority))
-        union = df if union is None else union.unionByName(df)
-    winners = union.groupBy(*TABLE_KEY).agg(F.min("priority").alias("priority"))
-    return union.join(winners, TABLE_KEY + ["priority"], "left_semi")
+    return chosen_records(evaluate_layouts(body, options), options)
+
+
+def locate_marker_row(facts: DataFrame) -> DataFrame:
+    """Per table and marker layout, the first body row holding every marker
+    word (null when none does). ``facts`` comes from ``with_table_facts``."""
+    per_table = facts.groupBy(*TABLE_KEY).agg(
+        *[F.first(marker_column(n)).alias(n) for n in MARKER_LAYOUTS])
+    stacked = F.array(*[
+        F.struct(F.lit(n).alias("layout"), F.col(n).cast("long").alias("marker_row"))
+        for n in MARKER_LAYOUTS
+    ])
+    return per_table.select(*TABLE_KEY, F.inline(stacked))
+
+
+def rows_after_marker(facts: DataFrame, max_rows: int | None = tables.DEFAULT_MAX_ROWS) -> DataFrame:
+    """Body rows after each table's marker row, at most ``max_rows`` of them,
+    one row per table, marker layout and body row."""
+    parts = [facts.where(after_marker(n, max_rows)).withColumn("layout", F.lit(n)) for n in MARKER_LAYOUTS]
+    return parts[0].unionByName(parts[1])

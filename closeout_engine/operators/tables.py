@@ -5,11 +5,10 @@ A table is ``(file_id, table_idx)``. Row order within a table is carried by
 partition order, so every operator here gives the same rows however the
 data is partitioned.
 
-Per-table steps use aggregations and joins on the table key rather than
-ordered windows wherever the semantics allow: aggregations combine
-map-side, and adaptive execution can split a hot table in a join. The
-ordered steps (PDF row renumbering, merged-cell fill) are bounded by a
-page, or run as a chunked prefix scan.
+Per-table steps are window expressions over one hash partitioning by table
+key, so the decoded rows are shuffled once for all of them. A table always
+comes from one file, so a table partition is never larger than the single
+file one decode task already held.
 """
 
 from __future__ import annotations
@@ -47,17 +46,22 @@ def blank_to_null(rows: DataFrame) -> DataFrame:
     return rows.withColumn("cells", F.transform("cells", blank_to_null_cell))
 
 
+def _table_window() -> Window:
+    return Window.partitionBy(*TABLE_KEY)
+
+
 def promote_header(rows: DataFrame) -> DataFrame:
     """Attach each table's row 0, stripped, as ``header`` to its body rows.
 
     Row 0 itself is not a body row. Tables without a row 0 or without body
-    rows give nothing. The header side holds one row per table, so adaptive
-    execution can broadcast it or split a hot table.
+    rows give nothing. The header is taken with a window over the table, so
+    this step and every later per-table step share one hash partitioning by
+    table key: the decoded rows are shuffled once.
     """
-    headers = (rows.where(F.col("row_idx") == 0)
-               .select(*TABLE_KEY, F.transform("cells", strip).alias("header")))
-    body = rows.where(F.col("row_idx") > 0)
-    return body.join(headers, TABLE_KEY, "inner")
+    first_row = F.when(F.col("row_idx") == 0, F.transform("cells", strip))
+    header = F.first(first_row, ignorenulls=True).over(_table_window())
+    return (rows.withColumn("header", header)
+            .where((F.col("row_idx") > 0) & F.col("header").isNotNull()))
 
 
 def drop_empty_rows_and_tables(body: DataFrame, pdf_format: str = "pdf") -> DataFrame:
@@ -65,18 +69,15 @@ def drop_empty_rows_and_tables(body: DataFrame, pdf_format: str = "pdf") -> Data
 
     ``body`` comes from ``promote_header`` and carries ``format``. For PDF
     tables ``body_idx`` renumbers surviving rows 1, 2, 3... in ``row_idx``
-    order (a PDF table never spans pages, so each window is page-sized);
-    for other formats it equals ``row_idx`` and no window is needed.
+    order; for other formats it equals ``row_idx``.
     """
-    is_pdf = F.col("format") == F.lit(pdf_format)
+    is_pdf = F.coalesce(F.col("format") == F.lit(pdf_format), F.lit(False))
     has_cell = F.exists("cells", lambda c: c.isNotNull())
     has_header = F.exists("header", lambda c: c.isNotNull())
-    pdf = body.where(is_pdf & has_cell & has_header)
-    other = body.where(~is_pdf | F.col("format").isNull())
-    order = Window.partitionBy(*TABLE_KEY).orderBy("row_idx")
-    pdf = pdf.withColumn("body_idx", F.row_number().over(order).cast("long"))
-    other = other.withColumn("body_idx", F.col("row_idx"))
-    return pdf.unionByName(other)
+    kept = body.where(~is_pdf | (has_cell & has_header))
+    order = _table_window().orderBy("row_idx")
+    renumbered = F.row_number().over(order).cast("long")
+    return kept.withColumn("body_idx", F.when(is_pdf, renumbered).otherwise(F.col("row_idx")))
 
 
 def resolved_header(header: str = "header") -> F.Column:
@@ -106,44 +107,6 @@ def has_headers(names: Sequence[str], header: str = "header") -> F.Column:
     return F.coalesce(cond, F.lit(False))
 
 
-def locate_marker_row(body: DataFrame, markers: dict[str, Sequence[str]] | None = None) -> DataFrame:
-    """Per table and marker set, the first body row holding every marker word.
-
-    A row's non-null cells are joined with single spaces and each word must
-    occur as a substring. ``marker_row`` is null when no row matches. One
-    aggregation over all tables, combined map-side.
-    """
-    markers = markers or MARKER_WORDS
-    joined = F.array_join("cells", " ")
-    aggs = []
-    for layout, words in markers.items():
-        cond = F.lit(True)
-        for w in words:
-            cond = cond & joined.contains(w)
-        aggs.append(F.min(F.when(cond, F.col("body_idx"))).alias(layout))
-    per_table = body.groupBy(*TABLE_KEY).agg(*aggs)
-    stacked = F.array(*[
-        F.struct(F.lit(layout).alias("layout"), F.col(layout).cast("long").alias("marker_row"))
-        for layout in markers
-    ])
-    return per_table.select(*TABLE_KEY, F.inline(stacked))
-
-
-def rows_after_marker(body: DataFrame, markers: DataFrame,
-                      max_rows: int | None = DEFAULT_MAX_ROWS) -> DataFrame:
-    """Body rows after each table's marker row, at most ``max_rows`` of them.
-
-    Rows later rejected by a layout still count toward the cap. ``max_rows``
-    of None lifts the cap. Keeps every body column plus ``layout`` and
-    ``marker_row``.
-    """
-    found = markers.where(F.col("marker_row").isNotNull())
-    cond = F.col("body_idx") > F.col("marker_row")
-    if max_rows is not None:
-        cond = cond & (F.col("body_idx") <= F.col("marker_row") + F.lit(max_rows))
-    return body.join(found, TABLE_KEY, "inner").where(cond)
-
-
 def forward_fill(body: DataFrame, order_col: str = "body_idx",
                  chunk_rows: int = 1 << 20) -> DataFrame:
     """Fill every null cell from the nearest non-null cell above it.

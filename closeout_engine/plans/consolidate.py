@@ -87,17 +87,21 @@ class StatementRun:
 
     @cached_property
     def body(self) -> DataFrame:
-        shaped = tables.drop_empty_rows_and_tables(tables.promote_header(self.cells))
-        return shaped.persist(StorageLevel.MEMORY_AND_DISK)
+        return tables.drop_empty_rows_and_tables(tables.promote_header(self.cells))
+
+    @cached_property
+    def evaluated(self) -> DataFrame:
+        """Body rows with every layout's verdict; the frame all outputs share."""
+        return layouts.evaluate_layouts(self.body, self.options.layout).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def markers(self) -> DataFrame:
-        return tables.locate_marker_row(self.body)
+        return layouts.locate_marker_row(self.evaluated)
 
     @cached_property
     def records(self) -> DataFrame:
         """Records of the winning layout per table, quantities still text."""
-        return layouts.choose_layout(self.body, self.options.layout).persist(StorageLevel.MEMORY_AND_DISK)
+        return layouts.chosen_records(self.evaluated, self.options.layout)
 
     @cached_property
     def lookup(self) -> DataFrame:
@@ -119,22 +123,18 @@ class StatementRun:
     def table_outcomes(self) -> DataFrame:
         """Per table: winning layout and record count, or unrecognised, and
         rows lost past the marker-layout row cap."""
-        all_tables = self.body.groupBy(*TABLE_KEY).agg(F.first("source_path").alias("source_path"))
-        counts = self.records.groupBy(*TABLE_KEY, "layout").agg(F.count(F.lit(1)).alias("records"))
         max_rows = self.options.layout.max_rows
-        if max_rows is None:
-            cut = counts.select(*TABLE_KEY, "layout", F.lit(0).cast("long").alias("rows_cut")).limit(0)
-        else:
-            cut = (self.body.select(*TABLE_KEY, "body_idx")
-                   .join(self.markers.where(F.col("marker_row").isNotNull()), TABLE_KEY)
-                   .where(F.col("body_idx") > F.col("marker_row") + F.lit(max_rows))
-                   .groupBy(*TABLE_KEY, "layout").agg(F.count(F.lit(1)).alias("rows_cut")))
-        return (all_tables.join(counts, TABLE_KEY, "left")
-                .join(cut, TABLE_KEY + ["layout"], "left")
+        cut = (((F.col("winner") == "L1") & layouts.beyond_cap("L1", max_rows))
+               | ((F.col("winner") == "L2") & layouts.beyond_cap("L2", max_rows)))
+        return (self.evaluated.groupBy(*TABLE_KEY)
+                .agg(F.first("source_path").alias("source_path"),
+                     F.first("winner").alias("winner"),
+                     F.count_if("is_record").alias("records"),
+                     F.count_if(cut).alias("rows_cut"))
                 .select("file_id", "source_path", "table_idx",
-                        F.coalesce("layout", F.lit(UNRECOGNISED)).alias("layout"),
-                        F.coalesce("records", F.lit(0)).cast("long").alias("records"),
-                        F.coalesce("rows_cut", F.lit(0)).cast("long").alias("rows_cut")))
+                        F.coalesce("winner", F.lit(UNRECOGNISED)).alias("layout"),
+                        F.col("records").cast("long").alias("records"),
+                        F.col("rows_cut").cast("long").alias("rows_cut")))
 
     @cached_property
     def file_flags(self) -> DataFrame:
@@ -142,7 +142,7 @@ class StatementRun:
         status = self.ingested.select(
             "file_id", F.when(F.col("status") != "ok", F.col("status")).alias("bad_status"),
             F.lit(False).alias("has_table"), F.lit(False).alias("has_record"))
-        has_table = self.body.select("file_id", F.lit(None).cast("string").alias("bad_status"),
+        has_table = self.evaluated.select("file_id", F.lit(None).cast("string").alias("bad_status"),
                                      F.lit(True).alias("has_table"), F.lit(False).alias("has_record"))
         has_record = self.records.select("file_id", F.lit(None).cast("string").alias("bad_status"),
                                          F.lit(False).alias("has_table"), F.lit(True).alias("has_record"))

@@ -29,11 +29,6 @@ def feed_run(spark: SparkSession, folder: str) -> consolidate.FeedRun:
     return consolidate.consolidate_standard_feed(inp.closeout_feed, inp.contract_spec)
 
 
-def _with_path(run: consolidate.StatementRun, df: DataFrame) -> DataFrame:
-    """Replace ``file_id`` lineage with the file's path."""
-    return df.join(run.listing.select("file_id", "source_path"), "file_id")
-
-
 # --------------------------------------------------------------------------- whole pipelines
 
 def consolidate_statements(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,43 +125,39 @@ def locate_marker_row(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rows_after_marker(spark: SparkSession, folder: str) -> DataFrame:
-    run = statement_run(spark, folder)
-    return tables.rows_after_marker(run.body, run.markers).select(
+    return layouts.rows_after_marker(statement_run(spark, folder).evaluated).select(
         "file_id", "table_idx", "layout", "body_idx", "row_idx")
 
 
 # --------------------------------------------------------------------------- layouts
 
-def _after_marker(run: consolidate.StatementRun) -> DataFrame:
-    return tables.rows_after_marker(run.body, run.markers, run.options.layout.max_rows)
+def _layout(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    run = statement_run(spark, folder)
+    return layouts.layout_records(run.evaluated, name, run.options.layout)
 
 
 def extract_check_sheet(spark: SparkSession, folder: str) -> DataFrame:
-    run = statement_run(spark, folder)
-    return layouts.extract_check_sheet(_after_marker(run)).select(
+    return _layout(spark, folder, "L1").select(
         "file_id", "table_idx", "row_idx", "exch_cd", "com_cd", "contract_date", "closeout_qty")
 
 
 def extract_exchange_sheet(spark: SparkSession, folder: str) -> DataFrame:
-    run = statement_run(spark, folder)
-    return layouts.extract_exchange_sheet(_after_marker(run)).select(
+    return _layout(spark, folder, "L2").select(
         "file_id", "table_idx", "row_idx", "exch_cd", "com_cd", "contract_date", "com_type", "closeout_qty")
 
 
 def extract_product_qty(spark: SparkSession, folder: str) -> DataFrame:
-    return layouts.extract_product_qty(statement_run(spark, folder).body).select(
+    return _layout(spark, folder, "L3").select(
         "file_id", "table_idx", "row_idx", "client_no", "com_cd", "month", "closeout_qty")
 
 
 def extract_account_sheet(spark: SparkSession, folder: str) -> DataFrame:
-    body = statement_run(spark, folder).body
-    filled = tables.forward_fill(layouts.account_sheet_tables(body))
-    return layouts.extract_account_sheet(filled).select(
+    return _layout(spark, folder, "L4").select(
         "file_id", "table_idx", "row_idx", "client_no", "exch_cd", "com_cd", "month_value_date", "closeout_qty")
 
 
 def extract_standard(spark: SparkSession, folder: str) -> DataFrame:
-    return layouts.extract_standard(statement_run(spark, folder).body).select(
+    return _layout(spark, folder, "L5").select(
         "file_id", "table_idx", "row_idx", *layouts.STANDARD_FIELDS)
 
 
@@ -180,7 +171,7 @@ def choose_layout(spark: SparkSession, folder: str) -> DataFrame:
 def compose_year_month(spark: SparkSession, folder: str) -> DataFrame:
     """Year, month and composed year-month of every check-sheet row read."""
     run = statement_run(spark, folder)
-    rows = _after_marker(run).where(F.col("layout") == "L1")
+    rows = run.evaluated.where(layouts.after_marker("L1", run.options.layout.max_rows))
     year_text, month_text, year_month = layouts.check_sheet_year_month()
     return rows.select("file_id", "table_idx", "row_idx", year_text.alias("year_text"),
                        month_text.alias("month_text"), year_month.alias("year_month"))
