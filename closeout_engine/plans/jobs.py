@@ -12,10 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closeout_engine.functions.codes import contract_month_code, product_root
-from closeout_engine.operators import clean, layouts, products, tables
-from closeout_engine.plans import consolidate
-from closeout_engine.plans.inputs import Inputs
+from closeout_engine.operators import clean, components, feed as feed_ops, layouts, products, tables
+from closeout_engine.plans import consolidate, reports
+from closeout_engine.plans.inputs import CLOSEOUT_FEED, STATEMENT_FILES, Inputs, table_path
+from closeout_engine.session import scratch_folder
+from closeout_engine.sinks import merged_csv
+from closeout_engine.sinks.delivery_table import DeliveryTable
 from closeout_engine.sources import statements
+from closeout_engine.streaming import feeds as stream_feeds, statements as stream_statements
 
 
 def statement_run(spark: SparkSession, folder: str,
@@ -116,7 +120,8 @@ def resolve_column_aliases(spark: SparkSession, folder: str) -> DataFrame:
 
 def forward_fill(spark: SparkSession, folder: str) -> DataFrame:
     body = statement_run(spark, folder).body
-    return tables.forward_fill(layouts.account_sheet_tables(body)).select(
+    account_sheets = body.where(tables.has_headers(tables.ACCOUNT_SHEET_HEADERS))
+    return tables.forward_fill(account_sheets).select(
         "file_id", "table_idx", "row_idx", "body_idx", "cells")
 
 
@@ -280,3 +285,173 @@ def failed_files(spark: SparkSession, folder: str) -> DataFrame:
 def run_summary(spark: SparkSession, folder: str) -> DataFrame:
     return statement_run(spark, folder).run_summary
 
+
+
+# --------------------------------------------------------------------------- analytics
+
+def client_contract_closeouts(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.client_contract_closeouts(project_result(spark, folder))
+
+
+def unmatched_products(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.unmatched_products(project_result(spark, folder))
+
+
+def closeout_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.closeout_rollup(project_result(spark, folder))
+
+
+def duplicate_closeout_records(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.duplicate_closeout_records(project_result(spark, folder))
+
+
+def daily_closeouts_by_desk(spark: SparkSession, folder: str) -> DataFrame:
+    run = statement_run(spark, folder)
+    return reports.daily_closeouts_by_desk(run.listing, run.failed_files, run.result)
+
+
+def top_clients_by_quantity(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.top_clients_by_quantity(project_result(spark, folder))
+
+
+def header_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.header_inventory(statement_run(spark, folder).evaluated)
+
+
+def layout_rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
+    run = statement_run(spark, folder)
+    return layouts.rejected_rows(run.evaluated, run.options.layout).select(
+        "source_path", "table_idx", "row_idx", "layout", "cells")
+
+
+def contract_date_parse_failures(spark: SparkSession, folder: str) -> DataFrame:
+    records = clean.coerce_quantity(clean.drop_blank_records(union_statements(spark, folder)))
+    records = clean.coalesce_contract_date(clean.classify_instrument(records))
+    return reports.contract_date_parse_failures(
+        records.withColumnRenamed("contract_date", "raw_date"))
+
+
+def late_feed_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.late_feed_deliveries(Inputs(spark, folder).closeout_feed)
+
+
+def feed_delivery_diffs(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.feed_delivery_diffs(Inputs(spark, folder).closeout_feed)
+
+
+def spec_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.spec_coverage(scan_contract_spec(spark, folder), project_result(spark, folder))
+
+
+def approx_distinct_clients_per_product(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.approx_distinct_clients_per_product(project_result(spark, folder))
+
+
+def approx_quantity_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.approx_quantity_quantiles(project_result(spark, folder))
+
+
+def approx_heavy_products(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.approx_heavy_products(project_result(spark, folder))
+
+
+def spec_alias_groups(spark: SparkSession, folder: str) -> DataFrame:
+    clean_spec = scan_contract_spec(spark, folder)
+    return components.spec_alias_groups(clean_spec, products.unpivot_aliases(clean_spec))
+
+
+def suggest_spec_matches(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.suggest_spec_matches(project_result(spark, folder),
+                                        products.product_lookup(Inputs(spark, folder).contract_spec))
+
+
+# --------------------------------------------------------------------------- outputs and streams
+
+def write_merged_csv(spark: SparkSession, folder: str, out_folder: str | None = None) -> DataFrame:
+    """Write merged_result.csv for the folder's statements; return it read back."""
+    out_folder = out_folder or scratch_folder(spark, "merged-result")
+    run = statement_run(spark, folder)
+    path = merged_csv.write_merged_csv(run.result, out_folder, consolidate.RESULT_COLUMNS)
+    return merged_csv.read_merged_csv(spark, path, consolidate.RESULT_COLUMNS)
+
+
+def run_statements(spark: SparkSession, folder: str, out_folder: str) -> dict[str, str]:
+    """The full statement job: merged CSV plus the three run reports as tables."""
+    run = statement_run(spark, folder)
+    paths = {"merged_result": merged_csv.write_merged_csv(run.result, out_folder, consolidate.RESULT_COLUMNS)}
+    for name in ("table_outcomes", "failed_files", "run_summary"):
+        path = f"{out_folder.rstrip('/')}/{name}"
+        getattr(run, name).write.mode("overwrite").parquet(path)
+        paths[name] = path
+    return paths
+
+
+def run_standard_feed(spark: SparkSession, folder: str, out_folder: str) -> dict[str, str]:
+    """The feed job: result partitioned by business date, quarantine beside it."""
+    run = feed_run(spark, folder)
+    base = out_folder.rstrip("/")
+    result = run.enriched.select(*consolidate.FEED_RESULT_PREFIX, *run.options.result_columns, "business_date")
+    result.write.mode("overwrite").partitionBy("business_date").parquet(f"{base}/closeouts")
+    run.quarantine.write.mode("overwrite").partitionBy("business_date").parquet(f"{base}/quarantine")
+    return {"closeouts": f"{base}/closeouts", "quarantine": f"{base}/quarantine"}
+
+
+def incremental_statement_ingest(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """Consolidate newly landed statement files run by run from persisted state.
+
+    Runs once over what is new and then again (finding nothing new), as a
+    scheduler would; returns the result table after the last run.
+    """
+    inp = Inputs(spark, folder)
+    ingest = stream_statements.IncrementalIngest(spark, state or scratch_folder(spark, "incremental-ingest"))
+    schema = stream_statements.result_schema(inp.statement_files, inp.page_tables, inp.contract_spec)
+    for _ in range(2):
+        ingest.run(inp.statement_files, inp.page_tables, inp.contract_spec)
+    return ingest.result(schema)
+
+
+def stream_statement_files(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    inp = Inputs(spark, folder)
+    root = root or scratch_folder(spark, "statement-stream")
+    schema = stream_statements.result_schema(inp.statement_files, inp.page_tables, inp.contract_spec)
+    result_path, _ = stream_statements.stream_statement_files(
+        spark, table_path(folder, STATEMENT_FILES), inp.page_tables, inp.contract_spec, root)
+    return stream_statements.read_batches(spark, result_path, schema).select(*schema.fieldNames())
+
+
+def upsert_feed_deliveries(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Merge feed deliveries into a keyed table: older deliveries first, then
+    every delivery, then every delivery again (a replay that changes nothing)."""
+    inp = Inputs(spark, folder)
+    feed = inp.closeout_feed
+    table = DeliveryTable(spark, root or scratch_folder(spark, "feed-upsert"),
+                          products.product_lookup(inp.contract_spec))
+    older = feed.join(feed_ops.latest_deliveries(feed), ["feed_file", "received_at"], "left_anti")
+    for batch in (older, feed, feed):
+        table.merge(batch)
+    return table.current()
+
+
+def stream_feed_closeouts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    inp = Inputs(spark, folder)
+    table = stream_feeds.stream_feed_closeouts(
+        spark, table_path(folder, CLOSEOUT_FEED), products.product_lookup(inp.contract_spec),
+        root or scratch_folder(spark, "feed-stream"))
+    return table.current().drop("received_at")
+
+
+def stream_feed_daily_totals(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    inp = Inputs(spark, folder)
+    totals_path, _ = stream_feeds.stream_feed_daily_totals(
+        spark, table_path(folder, CLOSEOUT_FEED), products.product_lookup(inp.contract_spec),
+        root or scratch_folder(spark, "feed-daily-totals"))
+    schema = "business_date date, exch_cd string, after_map_com_cd string, lines bigint, total_qty double"
+    return stream_statements.read_batches(spark, totals_path, schema).select(
+        "business_date", "exch_cd", "after_map_com_cd", "lines", "total_qty")
+
+
+def stream_feed_dedupe(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    out = stream_feeds.stream_feed_dedupe(spark, table_path(folder, CLOSEOUT_FEED),
+                                          root or scratch_folder(spark, "feed-dedupe"))
+    schema = Inputs(spark, folder).closeout_feed.schema
+    return stream_statements.read_batches(spark, out, schema).select(*schema.fieldNames())
