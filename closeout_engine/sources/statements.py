@@ -77,23 +77,45 @@ def _arrow_schema(schema: T.StructType) -> pa.Schema:
 
 # --------------------------------------------------------------------------- listing
 
-def read_landing_folder(spark: SparkSession, root: str) -> DataFrame:
+def _zero_byte_files(spark: SparkSession, root: str, depth: int) -> list[tuple[str, int]]:
+    """Paths and modification times of empty files ``depth`` levels below
+    ``root``; Spark's file sources skip empty files, but a failed-file report
+    must list them."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(root.rstrip("/") + "/*" * depth)
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = []
+    for status in fs.globStatus(pattern) or []:
+        if status.isFile() and status.getLen() == 0:
+            found.append((status.getPath().toUri().getPath(), status.getModificationTime()))
+    return found
+
+
+def read_landing_folder(spark: SparkSession, root: str, depth: int = 3) -> DataFrame:
     """Read a landing folder (``<root>/<desk>/<yyyymmdd>/<file>``) as a file listing.
 
     Uses Spark's ``binaryFile`` source; ``file_id`` is a 64-bit hash of the
     path. Sub-folders such as ``archive`` are listed too and left out later
-    by ``statement_listing``.
+    by ``statement_listing``. Empty files, which the file source skips, are
+    added from the file-system listing at the statement depth.
     """
     raw = (spark.read.format("binaryFile")
            .option("recursiveFileLookup", "true")
            .load(root))
-    return raw.select(
-        F.xxhash64("path").alias("file_id"),
+    listed = raw.select(
         F.regexp_replace("path", r"^file:", "").alias("path"),
         F.col("modificationTime").alias("modified_at"),
         F.col("length"),
         F.col("content"),
     )
+    empty = _zero_byte_files(spark, root, depth)
+    if empty:
+        extra = spark.createDataFrame(
+            [(p, t) for p, t in empty], "path string, modified_ms long"
+        ).select("path", F.timestamp_millis("modified_ms").alias("modified_at"),
+                 F.lit(0).cast("long").alias("length"), F.lit(b"").cast("binary").alias("content"))
+        listed = listed.unionByName(extra).dropDuplicates(["path"])
+    return listed.select(F.xxhash64("path").alias("file_id"), "path", "modified_at", "length", "content")
 
 
 def statement_listing(files: DataFrame, batch_pattern: str = BATCH_PATH_PATTERN) -> DataFrame:
