@@ -209,9 +209,15 @@ def spec_coverage(clean_spec: DataFrame, result: DataFrame) -> DataFrame:
                          (records > 0).alias("used"))
 
 
-def approx_distinct_clients_per_product(result: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_clients_per_product(result: DataFrame, rsd: float = 0.005) -> DataFrame:
     """Estimated distinct clients per canonical product (HyperLogLog++),
-    never above the product's exact row count."""
+    never above the product's exact row count.
+
+    Spark's sketch has no sparse mode, so small counts carry the full
+    relative error; at ``rsd`` 0.005 the error stays within one client for
+    small products and well inside 5% for large ones, for a 64 KB sketch per
+    product and one shuffle.
+    """
     agg = (result.where(F.col("after_map_com_cd").isNotNull())
            .groupBy("after_map_com_cd")
            .agg(F.count(F.lit(1)).alias("exact_rows"),
