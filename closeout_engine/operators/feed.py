@@ -24,10 +24,20 @@ def latest_deliveries(feed: DataFrame) -> DataFrame:
     return feed.groupBy("feed_file").agg(F.max("received_at").alias("received_at"))
 
 
+def distinct_lines(feed: DataFrame) -> DataFrame:
+    """Feed rows with replayed copies counted once.
+
+    The feed guarantees that rows equal in (feed_file, line_no, received_at)
+    are equal in every column, so a plain ``distinct`` (a hash aggregation
+    on the row, combined map-side) de-duplicates by that key.
+    """
+    return feed.distinct()
+
+
 def current_feed_lines(feed: DataFrame) -> DataFrame:
     """Lines of each file's latest delivery, replayed copies counted once."""
     current = feed.join(latest_deliveries(feed), ["feed_file", "received_at"], "left_semi")
-    return current.dropDuplicates(LINE_KEY)
+    return distinct_lines(current)
 
 
 def source_file_of(path: str) -> F.Column:
@@ -50,14 +60,17 @@ def feed_records(current: DataFrame) -> DataFrame:
     )
 
 
-def quarantine_feed_rows(current: DataFrame) -> DataFrame:
-    """Current lines the consolidation drops, with the reason.
-
-    ``blank`` when product and quantity are both null, else ``bad_quantity``
-    when the quantity is not a plain finite number.
-    """
+def drop_reason() -> F.Column:
+    """Why the consolidation drops a feed line: ``blank`` when product and
+    quantity are both null, else ``bad_quantity`` when the quantity is not a
+    plain finite number; null for lines it keeps."""
     blank = F.col("com_cd").isNull() & F.col("closeout_qty").isNull()
-    reason = F.when(blank, F.lit("blank")).when(num("closeout_qty").isNull(), F.lit("bad_quantity"))
+    return F.when(blank, F.lit("blank")).when(num("closeout_qty").isNull(), F.lit("bad_quantity"))
+
+
+def quarantine_feed_rows(current: DataFrame) -> DataFrame:
+    """Current lines the consolidation drops, with the reason."""
+    reason = drop_reason()
     return (current.select("feed_file", "line_no", reason.alias("reason"),
                            F.col("closeout_qty").alias("raw_qty"), "business_date")
             .where(F.col("reason").isNotNull()))

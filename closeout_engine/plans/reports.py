@@ -170,7 +170,7 @@ def feed_delivery_diffs(feed: DataFrame) -> DataFrame:
     on (file, line number, delivery), so the work spreads over line numbers
     even when one file is very large.
     """
-    lines = feed.dropDuplicates(LINE_KEY)
+    lines = feed.distinct()
     order = Window.partitionBy("feed_file").orderBy("received_at")
     deliveries = (feed.select("feed_file", "received_at").distinct()
                   .select("feed_file", "received_at",
@@ -209,19 +209,19 @@ def spec_coverage(clean_spec: DataFrame, result: DataFrame) -> DataFrame:
                          (records > 0).alias("used"))
 
 
-def approx_distinct_clients_per_product(result: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Estimated distinct clients per canonical product (HyperLogLog++),
-    never above the product's exact row count.
+def approx_distinct_clients_per_product(result: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct clients per canonical product, never above the
+    product's exact row count.
 
-    Spark's sketch has no sparse mode, so small counts carry the full
-    relative error; at ``rsd`` 0.005 the error stays within one client for
-    small products and well inside 5% for large ones, for a 64 KB sketch per
-    product and one shuffle.
+    Uses Apache DataSketches HLL sketches (``hll_sketch_agg``): one compact
+    binary sketch per product and partition, merged after one shuffle. Small
+    counts are kept exactly by the sketch's list mode; at ``lg_config_k``
+    14 the relative standard error is under 1%.
     """
     agg = (result.where(F.col("after_map_com_cd").isNotNull())
            .groupBy("after_map_com_cd")
            .agg(F.count(F.lit(1)).alias("exact_rows"),
-                F.approx_count_distinct("client_no", rsd).alias("est")))
+                F.hll_sketch_estimate(F.hll_sketch_agg("client_no", lg_config_k)).alias("est")))
     return agg.select("after_map_com_cd", "exact_rows",
                       F.least(F.col("est"), F.col("exact_rows")).cast("long").alias("est_clients"))
 

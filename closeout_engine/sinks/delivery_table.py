@@ -20,6 +20,7 @@ a ``reason``, so the quarantine is read from the same table.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,20 +39,18 @@ STORED_COLUMNS = (
 
 def process_lines(lines: DataFrame, lookup: DataFrame,
                   options: consolidate.ConsolidateOptions | None = None) -> DataFrame:
-    """Clean and enrich raw feed lines of one delivery, keeping dropped lines
-    with the reason they were dropped."""
+    """Clean and enrich raw feed lines, keeping dropped lines with the reason
+    they were dropped (one pass: the reason is a column, not a join)."""
     options = options or consolidate.ConsolidateOptions()
-    reasons = feed_ops.quarantine_feed_rows(lines).select(
-        "feed_file", "line_no", "reason", "raw_qty", F.col("business_date"))
-    dropped = lines.join(reasons.select("feed_file", "line_no"), ["feed_file", "line_no"], "left_semi")
-    kept_lines = lines.join(reasons.select("feed_file", "line_no"), ["feed_file", "line_no"], "left_anti")
-    kept = consolidate.finish_records(feed_ops.feed_records(kept_lines), lookup, options).select(
+    tagged = lines.withColumn("reason", feed_ops.drop_reason())
+    kept = consolidate.finish_records(
+        feed_ops.feed_records(tagged.where(F.col("reason").isNull())), lookup, options).select(
         "feed_file", "line_no", "received_at", "business_date",
         F.lit(None).cast("string").alias("reason"), F.lit(None).cast("string").alias("raw_qty"),
         *consolidate.RESULT_COLUMNS)
-    quarantined = (dropped.select("feed_file", "line_no", "received_at", "business_date")
-                   .join(reasons.drop("business_date"), ["feed_file", "line_no"])
-                   .withColumn("source_file", feed_ops.source_file_of("feed_file")))
+    quarantined = tagged.where(F.col("reason").isNotNull()).select(
+        "feed_file", "line_no", "received_at", "business_date", "reason",
+        F.col("closeout_qty").alias("raw_qty"), feed_ops.source_file_of("feed_file").alias("source_file"))
     return kept.unionByName(quarantined, allowMissingColumns=True).select(*STORED_COLUMNS, PARTITION)
 
 
@@ -99,7 +98,7 @@ class DeliveryTable:
 
     def merge(self, batch: DataFrame) -> None:
         """Merge raw feed rows (any deliveries, any order) into the table."""
-        raw = batch.dropDuplicates(feed_ops.LINE_KEY)
+        raw = feed_ops.distinct_lines(batch)
         newest = raw.groupBy("feed_file").agg(F.max("received_at").alias("batch_received"))
         raw = raw.join(newest, (raw["feed_file"] == newest["feed_file"])
                        & (raw["received_at"] == newest["batch_received"]), "left_semi")
@@ -116,8 +115,9 @@ class DeliveryTable:
                        F.lit("replace"))
                 .when(F.col("batch_received") == F.col("stored_received"), F.lit("extend")))
         decision = decision.select("feed_file", mode.alias("mode")).where(F.col("mode").isNotNull())
-        incoming = raw.join(decision, "feed_file")
+        incoming = raw.join(decision, "feed_file").persist(StorageLevel.MEMORY_AND_DISK)
         if incoming.limit(1).count() == 0:
+            incoming.unpersist()
             return
         processed = process_lines(incoming.drop("mode"), self.lookup, self.options)
         if in_dates is not None:
@@ -134,3 +134,4 @@ class DeliveryTable:
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(PARTITION).parquet(self.path))
         files.remove_own_folder(self.spark, staging)
+        incoming.unpersist()
