@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closeout_engine.functions.text import col, strip
@@ -26,6 +26,10 @@ DEFAULT_DATE_FORMATS = (
     "yyyy-M", "yyyy/M", "M/d/yyyy", "d/M/yyyy", "M/yyyy",
 )
 
+# How each date pattern letter run reads: a regex group and its field.
+_DATE_FIELDS = {"yyyy": ("([0-9]{4})", "y"), "MM": ("([0-9]{2})", "m"), "M": ("([0-9]{1,2})", "m"),
+                "dd": ("([0-9]{2})", "d"), "d": ("([0-9]{1,2})", "d")}
+
 # Day zero of spreadsheet serial dates, and the largest serial accepted.
 SERIAL_EPOCH = "1899-12-30"
 MAX_SERIAL_DAYS = 106751
@@ -65,6 +69,40 @@ def _product_root(s: Column) -> Column:
     )
 
 
+def _date_pattern(fmt: str) -> tuple[str, dict[str, int]]:
+    """A full-match regex for a date format and the group of each field."""
+    regex, groups, i = "^", {}, 0
+    while i < len(fmt):
+        for token in ("yyyy", "MM", "M", "dd", "d"):
+            if fmt.startswith(token, i):
+                part, field_name = _DATE_FIELDS[token]
+                regex += part
+                groups[field_name] = len(groups) + 1
+                i += len(token)
+                break
+        else:
+            regex += "\\" + fmt[i] if not fmt[i].isalnum() else fmt[i]
+            i += 1
+    return regex + "$", groups
+
+
+def _date_month_code(text: Column, fmt: str) -> Column:
+    """Contract code of ``text`` read with ``fmt``, or null if it does not fit.
+
+    The fields are taken with a regex and the date checked arithmetically
+    (month 1-12, day within the month), so a failed read costs no exception.
+    """
+    regex, groups = _date_pattern(fmt)
+    year = F.regexp_extract(text, regex, groups["y"]).cast("int")
+    month = F.regexp_extract(text, regex, groups["m"]).cast("int")
+    valid = text.rlike(regex) & (month >= 1) & (month <= 12)
+    if "d" in groups:
+        day = F.regexp_extract(text, regex, groups["d"]).cast("int")
+        month_start = F.make_date(year, F.when(valid, month).otherwise(F.lit(1)), F.lit(1))
+        valid = valid & (day >= 1) & (day <= F.dayofmonth(F.last_day(month_start)))
+    return F.when(valid, F.concat(month_letter(month), year.cast("string")))
+
+
 def contract_month_code(value: Column | str,
                         date_formats: Sequence[str] = DEFAULT_DATE_FORMATS) -> Column:
     """Turn a contract-month spelling into a contract code such as ``M2026``.
@@ -78,11 +116,48 @@ def contract_month_code(value: Column | str,
     d. ``YYYYMM``: letter, ``YYYY``;
     e. a month name and a 2-4 digit run: letter and the first run, with
        ``20`` in front unless it has four digits;
-    f. a date in one of ``date_formats`` after dropping a time of day.
+    f. a valid date in the first of ``date_formats`` it fits, after dropping
+       a time of day.
 
-    Months outside 1-12 in rules c and d give an empty letter.
+    Months outside 1-12 in rules c and d give an empty letter. Every branch
+    is a lazily evaluated ``when``, so most values stop at the first rules.
+    On a DataFrame prefer ``with_contract_month_code``, which computes the
+    stripped text once per row instead of inlining it into every rule.
     """
     s = strip(value)
+    return month_code_of_stripped(s, F.regexp_replace(s, _TIME_OF_DAY, ""), date_formats)
+
+
+def with_contract_month_code(df: DataFrame, source: str, target: str,
+                             date_formats: Sequence[str] = DEFAULT_DATE_FORMATS,
+                             only_when: Column | None = None) -> DataFrame:
+    """Add ``target``: the contract code of column ``source``.
+
+    The stripped text and the date text are staged as their own columns so
+    the optimizer keeps each computed once per row; the rule expressions
+    then stay small enough for whole-stage code generation. With
+    ``only_when``, rows where it is false keep ``source`` unchanged.
+    """
+    stripped, date_text = f"__{target}_s", f"__{target}_t"
+    staged = df.withColumn(stripped, strip(source))
+    staged = staged.withColumn(date_text, F.regexp_replace(F.col(stripped), _TIME_OF_DAY, ""))
+    code = month_code_of_stripped(F.col(stripped), F.col(date_text), date_formats)
+    if only_when is not None:
+        code = F.when(only_when, code).otherwise(F.col(source))
+    return staged.withColumn(target, code).drop(stripped, date_text)
+
+
+def with_product_root(df: DataFrame, source: str, target: str) -> DataFrame:
+    """Add ``target``: the product root of column ``source``, stripping once."""
+    stripped = f"__{target}_s"
+    staged = df.withColumn(stripped, strip(source))
+    return staged.withColumn(target, _product_root(F.col(stripped))).drop(stripped)
+
+
+def month_code_of_stripped(s: Column, date_text: Column,
+                           date_formats: Sequence[str] = DEFAULT_DATE_FORMATS) -> Column:
+    """The contract-month rules on already stripped text ``s``; ``date_text``
+    is ``s`` without a trailing time of day."""
 
     rule_a = F.when(s.rlike(r"^[A-Z][0-9]{4}$"), s)
 
@@ -122,12 +197,7 @@ def contract_month_code(value: Column | str,
         ),
     )
 
-    date_text = F.regexp_replace(s, _TIME_OF_DAY, "")
-    parsed = F.coalesce(*[F.try_to_date(date_text, fmt) for fmt in date_formats])
-    rule_f = F.when(
-        parsed.isNotNull(),
-        F.concat(month_letter(F.month(parsed)), F.year(parsed).cast("string")),
-    )
+    rule_f = F.coalesce(*[_date_month_code(date_text, fmt) for fmt in date_formats])
 
     return F.when(s.isNotNull(), F.coalesce(rule_a, rule_b, rule_c, rule_d, rule_e, rule_f))
 

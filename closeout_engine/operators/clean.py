@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closeout_engine.functions.codes import DEFAULT_DATE_FORMATS, contract_month_code, product_root
+from closeout_engine.functions.codes import DEFAULT_DATE_FORMATS, with_contract_month_code, with_product_root
 from closeout_engine.functions.text import num
 
 # The house counterparty code stamped on every record.
@@ -99,15 +99,12 @@ def normalize_futures_dates(df: DataFrame, normalize_option_dates: bool = False,
                             date_formats: Sequence[str] = DEFAULT_DATE_FORMATS) -> DataFrame:
     """Rewrite futures' contract dates as contract codes; options keep theirs
     unless ``normalize_option_dates`` is set."""
-    code = contract_month_code("contract_date", date_formats)
-    if normalize_option_dates:
-        return df.withColumn("contract_date", code)
-    return df.withColumn(
-        "contract_date", F.when(F.col("com_type") == "F", code).otherwise(F.col("contract_date")))
+    only = None if normalize_option_dates else (F.col("com_type") == "F")
+    return with_contract_month_code(df, "contract_date", "contract_date", date_formats, only_when=only)
 
 
 def root_products(df: DataFrame) -> DataFrame:
-    return df.withColumn("com_cd", product_root("com_cd"))
+    return with_product_root(df, "com_cd", "com_cd")
 
 
 def clean_records(records: DataFrame, options: CleanOptions = CleanOptions()) -> DataFrame:

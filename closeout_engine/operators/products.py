@@ -135,3 +135,18 @@ def enrich_products(records: DataFrame, lookup: DataFrame) -> DataFrame:
     joined = probe.join(keys, (F.col("__pex") == F.col("__ex")) & (F.col("__pcode") == F.col("__code")), "left")
     base = [c for c in records.columns if c not in ("product_name", "after_map_com_cd")]
     return joined.select(*base, F.col("__name").alias("product_name"), F.col("__cq").alias("after_map_com_cd"))
+
+
+def unreachable_spec_keys(lookup: DataFrame) -> DataFrame:
+    """Alias keys no record can ever match.
+
+    Records are looked up with stripped, upper-cased exchange and product,
+    while keys are used as written, so a key holding a lower-case letter is
+    dead; so is the ``SIMEX`` exchange once records are renamed to ``SGX``.
+    """
+    lower = (F.col("alias_exchange") != F.upper("alias_exchange")) | (F.col("alias_code") != F.upper("alias_code"))
+    retired = F.col("alias_exchange") == F.lit("SIMEX")
+    reason = F.when(lower, F.lit("lower_case")).when(retired, F.lit("retired_exchange"))
+    return (lookup.select("alias_exchange", "alias_code", "cq_code", "product_name", "winning_spec_row",
+                          reason.alias("reason"))
+            .where(F.col("reason").isNotNull()))

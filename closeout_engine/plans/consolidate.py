@@ -2,8 +2,9 @@
 
 ``StatementRun`` wires the operators into one plan and exposes every
 intermediate frame, so the run reports reuse the decoded and shaped rows
-instead of decoding again. The decoded rows and the shaped body rows are
-persisted (memory and disk): they feed five layouts and three reports.
+instead of decoding again. Two frames are persisted (memory and disk): the
+decoded rows, whose Python decoding should run once, and the body rows with
+every layout's verdict, which feed the result and all three reports.
 """
 
 from __future__ import annotations

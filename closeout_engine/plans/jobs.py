@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closeout_engine.functions.codes import contract_month_code, product_root
+from closeout_engine.functions.codes import with_contract_month_code, with_product_root
 from closeout_engine.operators import clean, components, feed as feed_ops, layouts, products, tables
 from closeout_engine.plans import consolidate, reports
 from closeout_engine.plans.inputs import CLOSEOUT_FEED, STATEMENT_FILES, Inputs, table_path
@@ -239,13 +239,13 @@ def normalize_futures_dates(spark: SparkSession, folder: str) -> DataFrame:
 def product_root_codes(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct delivered product code with its product root."""
     codes = union_statements(spark, folder).select("com_cd").distinct()
-    return codes.select("com_cd", product_root("com_cd").alias("root"))
+    return with_product_root(codes, "com_cd", "root")
 
 
 def contract_month_codes(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct feed contract-date spelling with its contract code."""
     dates = Inputs(spark, folder).closeout_feed.select("contract_date").distinct()
-    return dates.select("contract_date", contract_month_code("contract_date").alias("code"))
+    return with_contract_month_code(dates, "contract_date", "code")
 
 
 # --------------------------------------------------------------------------- specification
@@ -258,6 +258,10 @@ def latest_alias(spark: SparkSession, folder: str) -> DataFrame:
     return products.latest_alias(unpivot_aliases(spark, folder))
 
 
+def unreachable_spec_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return products.unreachable_spec_keys(latest_alias(spark, folder))
+
+
 def spec_alias_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return products.spec_alias_conflicts(unpivot_aliases(spark, folder))
 

@@ -287,6 +287,14 @@ SELECT feed_file, received_at,
 FROM j GROUP BY feed_file, received_at
 """
 
+UNREACHABLE_SPEC_KEYS_SQL = f"""
+SELECT alias_exchange, alias_code, cq_code, product_name, winning_spec_row,
+       CASE WHEN alias_exchange <> upper(alias_exchange) OR alias_code <> upper(alias_code) THEN 'lower_case'
+            ELSE 'retired_exchange' END AS reason
+FROM ({_LATEST_ALIAS})
+WHERE alias_exchange <> upper(alias_exchange) OR alias_code <> upper(alias_code) OR alias_exchange = 'SIMEX'
+"""
+
 # Reference SQL by job name.
 REFERENCE_SQL = {
     "scan_statement_files": SCAN_STATEMENT_FILES_SQL,
@@ -303,4 +311,5 @@ REFERENCE_SQL = {
     "stream_feed_dedupe": STREAM_FEED_DEDUPE_SQL,
     "late_feed_deliveries": LATE_FEED_DELIVERIES_SQL,
     "feed_delivery_diffs": FEED_DELIVERY_DIFFS_SQL,
+    "unreachable_spec_keys": UNREACHABLE_SPEC_KEYS_SQL,
 }

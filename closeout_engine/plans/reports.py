@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from closeout_engine.functions.codes import contract_month_code
+from closeout_engine.functions.codes import with_contract_month_code
 from closeout_engine.functions.text import strip
 from closeout_engine.operators.feed import LINE_KEY
 from closeout_engine.operators.layouts import STANDARD_FIELDS
@@ -131,9 +131,9 @@ def contract_date_parse_failures(records: DataFrame) -> DataFrame:
     ``records`` are cleaned up to quantity coercion, with the instrument type
     and the coalesced raw date.
     """
-    failed = records.where((F.col("com_type") == "F") & F.col("raw_date").isNotNull()
-                           & contract_month_code("raw_date").isNull())
-    return failed.groupBy("raw_date").agg(_count())
+    futures = records.where((F.col("com_type") == "F") & F.col("raw_date").isNotNull())
+    coded = with_contract_month_code(futures, "raw_date", "__code")
+    return coded.where(F.col("__code").isNull()).groupBy("raw_date").agg(_count())
 
 
 def utc_date(ts: str) -> Column:

@@ -21,6 +21,7 @@ JOBS = {
     "stream_feed_dedupe": jobs.stream_feed_dedupe,
     "late_feed_deliveries": jobs.late_feed_deliveries,
     "feed_delivery_diffs": jobs.feed_delivery_diffs,
+    "unreachable_spec_keys": jobs.unreachable_spec_keys,
 }
 
 
