@@ -120,14 +120,16 @@ class DeliveryTable:
             incoming.unpersist()
             return
         processed = process_lines(incoming.drop("mode"), self.lookup, self.options)
-        if in_dates is not None:
-            replaced = decision.where(F.col("mode") == "replace").select("feed_file")
-            kept = (in_dates.join(replaced, "feed_file", "left_anti")
-                    .join(processed.select("feed_file", "line_no"), ["feed_file", "line_no"], "left_anti")
-                    .select(*STORED_COLUMNS, PARTITION))
-            content = kept.unionByName(processed)
-        else:
-            content = processed
+        if in_dates is None:
+            # An empty table has nothing to keep: write the batch directly.
+            processed.write.mode("append").partitionBy(PARTITION).parquet(self.path)
+            incoming.unpersist()
+            return
+        replaced = decision.where(F.col("mode") == "replace").select("feed_file")
+        kept = (in_dates.join(replaced, "feed_file", "left_anti")
+                .join(processed.select("feed_file", "line_no"), ["feed_file", "line_no"], "left_anti")
+                .select(*STORED_COLUMNS, PARTITION))
+        content = kept.unionByName(processed)
         staging = scratch_folder(self.spark, "delivery-merge")
         content.write.mode("overwrite").parquet(staging)
         (self.spark.read.parquet(staging)
