@@ -130,10 +130,19 @@ def contract_date_parse_failures(records: DataFrame) -> DataFrame:
 
     ``records`` are cleaned up to quantity coercion, with the instrument type
     and the coalesced raw date.
+    The code depends only on the spelling, so records are counted per
+    spelling first (combined map-side) and the date rules then run once per
+    distinct spelling instead of once per record.
     """
     futures = records.where((F.col("com_type") == "F") & F.col("raw_date").isNotNull())
-    coded = with_contract_month_code(futures, "raw_date", "__code")
-    return coded.where(F.col("__code").isNull()).groupBy("raw_date").agg(_count())
+    spellings = futures.groupBy("raw_date").agg(_count())
+    # The code comes out of a one-element explode: a filter on a generated
+    # column is neither pushed below the aggregation nor rewritten into the
+    # full rule expression, so the rules stay a projection computed once per
+    # spelling (and small enough for generated code).
+    coded = with_contract_month_code(spellings, "raw_date", "__code")
+    coded = coded.select("raw_date", "records", F.explode_outer(F.array("__code")).alias("__code"))
+    return coded.where(F.col("__code").isNull()).select("raw_date", "records")
 
 
 def utc_date(ts: str) -> Column:

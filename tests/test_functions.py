@@ -60,3 +60,20 @@ def test_strip_and_blank_cells(spark):
     assert _apply(spark, values, strip) == values
     blanks = {" ": None, "\t　": None, " x ": " x ", "": None, None: None}
     assert _apply(spark, blanks, blank_to_null_cell) == blanks
+
+
+def test_contract_date_parse_failures_counts_unparsed_futures_spellings(spark):
+    from closeout_engine.plans.reports import contract_date_parse_failures
+
+    rows = []
+    for i, spelling in enumerate(MONTH_CODES):
+        # Every spelling appears once as a future and once as an option, and
+        # the odd-numbered ones appear a second time as a future.
+        rows += [("F", spelling), ("O", spelling)] + ([("F", spelling)] if i % 2 else [])
+    records = spark.createDataFrame(rows, "com_type string, raw_date string")
+    expected = {}
+    for kind, spelling in rows:
+        if kind == "F" and spelling is not None and MONTH_CODES[spelling] is None:
+            expected[spelling] = expected.get(spelling, 0) + 1
+    got = {r.raw_date: r.records for r in contract_date_parse_failures(records).collect()}
+    assert got == expected and expected
