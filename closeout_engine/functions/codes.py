@@ -6,6 +6,8 @@ These replace per-row Python parsing: each rule is a ``when`` branch, and
 
 from __future__ import annotations
 
+import functools
+
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -141,12 +143,19 @@ def with_contract_month_code(df: DataFrame, source: str, target: str,
     stripped, date_text = f"__{target}_s", f"__{target}_t"
     staged = df.withColumn(stripped, strip(source))
     staged = staged.withColumn(date_text, F.regexp_replace(F.col(stripped), _TIME_OF_DAY, ""))
-    code = month_code_of_stripped(F.col(stripped), F.col(date_text), date_formats)
+    code = _month_code_rules(stripped, date_text, tuple(date_formats))
     if only_when is not None:
         code = F.when(only_when, code).otherwise(F.col(source))
     return staged.withColumn(target, code).drop(stripped, date_text)
 
 
+@functools.cache
+def _month_code_rules(stripped: str, date_text: str, date_formats: tuple[str, ...]) -> Column:
+    """The rule expression over two named columns, built once per process
+    (it has about a thousand nodes; column expressions are immutable)."""
+    return month_code_of_stripped(F.col(stripped), F.col(date_text), date_formats)
+
+
 def with_product_root(df: DataFrame, source: str, target: str) -> DataFrame:
     """Add ``target``: the product root of column ``source``, stripping once."""
     stripped = f"__{target}_s"

@@ -14,6 +14,8 @@ through to the next.
 
 from __future__ import annotations
 
+import functools
+
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -193,7 +195,10 @@ def standard_layout() -> Layout:
     return Layout("L5", F.coalesce(ok, F.lit(False)), fields)
 
 
+@functools.cache
 def layouts_for(options: LayoutOptions) -> dict[str, Layout]:
+    """The five layouts for ``options``. Column expressions are immutable and
+    name columns only, so each set is built once per process and shared."""
     return {
         "L3": product_qty_layout(),
         "L4": account_sheet_layout(),
