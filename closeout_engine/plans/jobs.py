@@ -318,6 +318,14 @@ def top_clients_by_quantity(spark: SparkSession, folder: str) -> DataFrame:
     return reports.top_clients_by_quantity(project_result(spark, folder))
 
 
+def client_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.client_spelling_variants(project_result(spark, folder))
+
+
+def option_strike_checks(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.option_strike_checks(project_result(spark, folder))
+
+
 def header_inventory(spark: SparkSession, folder: str) -> DataFrame:
     return reports.header_inventory(statement_run(spark, folder).evaluated)
 

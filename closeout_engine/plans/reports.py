@@ -113,6 +113,53 @@ def top_clients_by_quantity(result: DataFrame, k: int = 10,
             .select("after_map_com_cd", F.col("rank").cast("int"), "client_no", "total_qty"))
 
 
+def client_key(col: str = "client_no") -> Column:
+    """Account number with case and every white-space character (spaces,
+    tabs, line breaks from wrapped cells) removed."""
+    return F.upper(F.regexp_replace(F.col(col), r"\s+", ""))
+
+
+def client_spelling_variants(result: DataFrame) -> DataFrame:
+    """Account numbers that differ only by case or white space.
+
+    Records are first totalled per exact spelling (map-side combined, so a
+    hot account costs one partial row per task); only then are the spellings
+    of one normalised key gathered, and a key has as many entries as it has
+    distinct spellings, not records. Keys with a single spelling are dropped.
+    """
+    per_spelling = (result.where(F.col("client_no").isNotNull())
+                    .groupBy(client_key().alias("client_key"), "client_no")
+                    .agg(_count(), _sum_qty()))
+    spelling = F.struct("client_no", "records", "total_qty")
+    return (per_spelling.groupBy("client_key")
+            .agg(F.count(F.lit(1)).cast("int").alias("variants"),
+                 F.array_sort(F.collect_list(spelling)).alias("spellings"),
+                 F.sum("records").alias("records"), F.sum("total_qty").alias("total_qty"))
+            .where(F.col("variants") >= 2))
+
+
+# Call/put markers an option record may carry.
+CALL_PUT_MARKERS = ["C", "P"]
+
+
+def option_strike_checks(result: DataFrame) -> DataFrame:
+    """Option records whose strike is missing or not a number, or whose
+    call/put marker is not one of ``CALL_PUT_MARKERS``, with every problem
+    found. A row-wise filter: no shuffle."""
+    strike = F.col("traded_strike_price")
+    cp = F.col("call_put")
+    problems = F.filter(F.array(
+        F.when(strike.isNull(), F.lit("strike_missing"))
+         .when(F.expr("try_cast(traded_strike_price AS DOUBLE)").isNull(), F.lit("strike_not_numeric")),
+        F.when(cp.isNull(), F.lit("call_put_missing"))
+         .when(~cp.isin(*CALL_PUT_MARKERS), F.lit("call_put_not_c_or_p")),
+    ), lambda p: p.isNotNull())
+    return (result.where(F.col("com_type") == "O")
+            .select("source_path", "table_idx", "row_idx", "exch_cd", "com_cd", "contract_date",
+                    "traded_strike_price", "call_put", problems.alias("problems"))
+            .where(F.size("problems") > 0))
+
+
 def header_inventory(evaluated: DataFrame) -> DataFrame:
     """Distinct headers of unrecognised tables, with how often they occur."""
     per_table = (evaluated.groupBy("file_id", "table_idx")
