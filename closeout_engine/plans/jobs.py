@@ -326,6 +326,10 @@ def option_strike_checks(spark: SparkSession, folder: str) -> DataFrame:
     return reports.option_strike_checks(project_result(spark, folder))
 
 
+def layout_drift_by_desk(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.layout_drift_by_desk(statement_run(spark, folder).table_outcomes)
+
+
 def header_inventory(spark: SparkSession, folder: str) -> DataFrame:
     return reports.header_inventory(statement_run(spark, folder).evaluated)
 

@@ -160,6 +160,28 @@ def option_strike_checks(result: DataFrame) -> DataFrame:
             .where(F.size("problems") > 0))
 
 
+def layout_drift_by_desk(outcomes: DataFrame, batch_pattern: str = BATCH_PATH_PATTERN) -> DataFrame:
+    """Per desk and statement month, the tables each layout won (or that no
+    layout recognised) and their share of the month's tables.
+
+    A broker changing its statement format shows up as a layout's share
+    falling, or the unrecognised share rising, from one month to the next.
+    Tables are counted per (desk, month, layout) with map-side combining;
+    the share window then runs over those few counts, not over tables.
+    """
+    batch = F.regexp_extract("source_path", batch_pattern, 1)
+    counts = (outcomes.select(
+                  F.regexp_extract(batch, r"/([^/]+)/[0-9]{8}$", 1).alias("desk"),
+                  F.date_trunc("month", F.try_to_date(F.regexp_extract(batch, r"([0-9]{8})$", 1), "yyyyMMdd"))
+                   .cast("date").alias("month"),
+                  "layout")
+              .where(F.col("desk") != "")
+              .groupBy("desk", "month", "layout").agg(F.count(F.lit(1)).alias("tables")))
+    month_total = F.sum("tables").over(Window.partitionBy("desk", "month"))
+    return counts.select("desk", "month", "layout", "tables",
+                         F.round(F.col("tables") / month_total, 6).alias("share"))
+
+
 def header_inventory(evaluated: DataFrame) -> DataFrame:
     """Distinct headers of unrecognised tables, with how often they occur."""
     per_table = (evaluated.groupBy("file_id", "table_idx")

@@ -84,3 +84,24 @@ def test_option_checks_match_brute_force(spark, sf001):
         if not is_number(r.traded_strike_price) or r.call_put not in ("C", "P"):
             want.add((r.source_path, r.table_idx, r.row_idx))
     assert got == want
+
+
+def test_layout_drift_on_built_outcomes(spark):
+    outcomes = spark.createDataFrame([
+        ("/in/deskA/20260105/a.csv", "L1"),
+        ("/in/deskA/20260120/b.xlsx", "L1"),
+        ("/in/deskA/20260120/b.xlsx", "unrecognised"),
+        ("/in/deskA/20260120/b.xlsx", "L3"),
+        ("/in/deskA/20260203/c.csv", "L3"),
+        ("/in/deskB/20260105/d.csv", "L1"),
+        ("/in/deskB/20260105/nested/e.csv", "L1"),
+    ], "source_path string, layout string")
+    got = {(r.desk, str(r.month), r.layout): (r.tables, r.share)
+           for r in reports.layout_drift_by_desk(outcomes).collect()}
+    assert got == {
+        ("deskA", "2026-01-01", "L1"): (2, 0.5),
+        ("deskA", "2026-01-01", "L3"): (1, 0.25),
+        ("deskA", "2026-01-01", "unrecognised"): (1, 0.25),
+        ("deskA", "2026-02-01", "L3"): (1, 1.0),
+        ("deskB", "2026-01-01", "L1"): (1, 1.0),
+    }
