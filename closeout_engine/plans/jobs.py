@@ -355,6 +355,10 @@ def feed_delivery_diffs(spark: SparkSession, folder: str) -> DataFrame:
     return reports.feed_delivery_diffs(Inputs(spark, folder).closeout_feed)
 
 
+def feed_line_history(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.feed_line_history(Inputs(spark, folder).closeout_feed)
+
+
 def spec_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return reports.spec_coverage(scan_contract_spec(spark, folder), project_result(spark, folder))
 

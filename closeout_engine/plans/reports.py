@@ -275,6 +275,36 @@ def feed_delivery_diffs(feed: DataFrame) -> DataFrame:
                  F.count_if(in_cur & in_prev & same).alias("unchanged")))
 
 
+def feed_line_history(feed: DataFrame) -> DataFrame:
+    """Every delivered version of each feed line, oldest first, with the
+    delivery it came from and which fields changed against the version
+    before it (``new`` for a line's first delivery).
+
+    Exact repeats within one delivery count once. One shuffle on (file, line
+    number) serves both the de-duplication and the window, so each group
+    holds one line's deliveries and the work spreads over lines even when
+    one file is very large.
+    """
+    fields = STANDARD_FIELDS
+    order = Window.partitionBy("feed_file", "line_no").orderBy("received_at", *fields)
+    versions = (feed.select("feed_file", "line_no", "received_at", "business_date", *fields)
+                .repartition("feed_file", "line_no").distinct())
+    lagged = versions.select(
+        "*", F.row_number().over(order).alias("version"),
+        F.lag("received_at").over(order).alias("previous_received_at"),
+        *[F.lag(c).over(order).alias(f"prev_{c}") for c in fields])
+    changed = F.filter(F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"prev_{c}")), F.lit(c)) for c in fields]),
+                       lambda name: name.isNotNull())
+    is_new = F.col("version") == 1
+    status = (F.when(is_new, F.lit("new"))
+              .when(F.size(changed) > 0, F.lit("changed")).otherwise(F.lit("unchanged")))
+    return lagged.select(
+        "feed_file", "line_no", F.col("version").cast("int"), "received_at", "business_date",
+        "previous_received_at", status.alias("change"),
+        F.when(is_new, F.array().cast("array<string>")).otherwise(changed).alias("changed_fields"),
+        *fields)
+
+
 def spec_coverage(clean_spec: DataFrame, result: DataFrame) -> DataFrame:
     """For every canonical code: matched records and quantity, zero if none."""
     codes = clean_spec.select("cq_code").distinct()

@@ -105,3 +105,32 @@ def test_layout_drift_on_built_outcomes(spark):
         ("deskA", "2026-02-01", "L3"): (1, 1.0),
         ("deskB", "2026-01-01", "L1"): (1, 1.0),
     }
+
+
+FEED_COLUMNS = ("feed_file string, line_no long, business_date date, received_at timestamp, "
+                "client_no string, com_type string, exch_cd string, com_cd string, contract_date string, "
+                "counter_party string, traded_strike_price string, call_put string, closeout_qty string")
+
+
+def test_feed_line_history_on_built_deliveries(spark):
+    import datetime as dt
+    day = dt.date(2026, 1, 5)
+    t1, t2, t3 = (dt.datetime(2026, 1, 5, h) for h in (18, 20, 22))
+    base = ("C1", "F", "X", "A", "202603", "BRK", None, None)
+    rows = [
+        ("feed1", 1, day, t1, *base, "5"),
+        ("feed1", 1, day, t1, *base, "5"),
+        ("feed1", 1, day, t2, *base, "5"),
+        ("feed1", 1, day, t3, "C1", "F", "X", "A", "202606", "BRK", None, None, "7"),
+        ("feed1", 2, day, t2, *base, None),
+        ("feed1", 2, day, t3, *base, None),
+    ]
+    got = {(r.line_no, r.version): (r.received_at, r.previous_received_at, r.change, r.changed_fields)
+           for r in reports.feed_line_history(spark.createDataFrame(rows, FEED_COLUMNS)).collect()}
+    assert got == {
+        (1, 1): (t1, None, "new", []),
+        (1, 2): (t2, t1, "unchanged", []),
+        (1, 3): (t3, t2, "changed", ["contract_date", "closeout_qty"]),
+        (2, 1): (t2, None, "new", []),
+        (2, 2): (t3, t2, "unchanged", []),
+    }
