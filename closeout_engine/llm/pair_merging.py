@@ -32,7 +32,7 @@ WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 NEVER = np.iinfo(np.int64).max
 # Words whose tokens a worker remembers before it starts afresh.
 REMEMBERED = 400_000
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 def default_vocabulary() -> str:
@@ -117,10 +117,10 @@ class PairVocabulary:
         return fine
 
     def longest_first(self, word: bytes) -> list[int]:
-        found, at, end = [], 0, len(word)
+        ids, found, at, end = self.ids, [], 0, len(word)
         while at < end:
             stop = min(end, at + self.longest)
-            while (token := self.ids.get(word[at:stop])) is None:
+            while (token := ids.get(word[at:stop])) is None:
                 stop -= 1
             found.append(token)
             at = stop
@@ -128,23 +128,23 @@ class PairVocabulary:
 
     def merged(self, word: bytes) -> list[int]:
         """Merge pairs by rank, the leftmost of equals first."""
+        merges = self.merges
         tokens: list[int | None] = [self.ids[word[i:i + 1]] for i in range(len(word))]
         after, before = [*range(1, len(tokens)), -1], list(range(-1, len(tokens) - 1))
-        waiting = [(*self.merges[p], i, *p) for i, p in enumerate(zip(tokens, tokens[1:])) if p in self.merges]
-        waiting = [(rank, i, a, b, whole) for rank, whole, i, a, b in waiting]
+        waiting = [(merges[p][0], i, p) for i, p in enumerate(zip(tokens, tokens[1:])) if p in merges]
         heapq.heapify(waiting)
         while waiting:
-            _, i, a, b, whole = heapq.heappop(waiting)
+            _, i, pair = heapq.heappop(waiting)
             j = after[i]
-            if tokens[i] != a or j < 0 or tokens[j] != b:
+            if j < 0 or (tokens[i], tokens[j]) != pair:
                 continue
-            tokens[i], tokens[j], after[i] = whole, None, after[j]
-            if after[i] >= 0:
-                before[after[i]] = i
-            for x, y in ((before[i], i), (i, after[i])):
-                if x >= 0 and y >= 0 and (tokens[x], tokens[y]) in self.merges:
-                    rank, whole = self.merges[tokens[x], tokens[y]]
-                    heapq.heappush(waiting, (rank, x, tokens[x], tokens[y], whole))
+            tokens[i], tokens[j], after[i] = merges[pair][1], None, after[j]
+            if (k := after[i]) >= 0:
+                before[k] = i
+                if (new := (tokens[i], tokens[k])) in merges:
+                    heapq.heappush(waiting, (merges[new][0], i, new))
+            if (k := before[i]) >= 0 and (new := (tokens[k], tokens[i])) in merges:
+                heapq.heappush(waiting, (merges[new][0], k, new))
         return [t for t in tokens if t is not None]
 
     def learn(self, words: list[str]) -> None:
