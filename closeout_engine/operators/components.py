@@ -1,11 +1,12 @@
 """Connected components of items linked through shared keys.
 
 Items and keys form a bipartite graph; every item starts labelled with its
-own id, and labels spread item -> key -> item as minima until nothing
-changes. Each round is two aggregations; no pair of items sharing a key is
-ever materialised, so a key shared by very many items costs one partial
-minimum per task. Labels are checkpointed to the shared checkpoint folder
-every round, which keeps the plan short and survives lost executors.
+own id. Each round spreads labels item -> key -> item as minima and then lets
+every item take over the label that its own label has reached, which halves
+long chains. Each step is an aggregation or a join on ids; no pair of items
+sharing a key is ever materialised, so a key shared by very many items costs
+one partial minimum per task. Labels are checkpointed to the shared checkpoint
+folder every round, which keeps the plan short and survives lost executors.
 """
 
 from __future__ import annotations
@@ -16,29 +17,32 @@ from pyspark.sql import functions as F
 from closeout_engine.session import checkpoint_root
 
 
-def connected_components(links: DataFrame, item: str, key: str, max_rounds: int = 200) -> DataFrame:
+def connected_components(links: DataFrame, item: str, key: str) -> DataFrame:
     """Label each item with the smallest item id in its component.
 
     ``links`` has one row per (item, key) membership; ``key`` may be any
-    comparable column, such as a struct. Returns ``item``, ``component``
-    and ``component_size``.
+    comparable column, such as a struct. Rounds go on until no label moves.
+    Returns ``item``, ``component`` and ``component_size``.
     """
     spark = links.sparkSession
     checkpoint_root(spark)
     edges = links.select(F.col(item).alias("item"), F.col(key).alias("key")).distinct()
     edges = edges.checkpoint()
     labels = edges.select("item").distinct().select("item", F.col("item").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    moved = True
+    while moved:
         key_label = edges.join(labels, "item").groupBy("key").agg(F.min("label").alias("key_label"))
-        item_label = edges.join(key_label, "key").groupBy("item").agg(F.min("key_label").alias("reached"))
-        updated = (labels.join(item_label, "item", "left")
-                   .select("item", F.least("label", F.coalesce("reached", "label")).alias("label"),
-                           (F.coalesce("reached", "label") < F.col("label")).alias("moved"))
+        reached = edges.join(key_label, "key").groupBy("item").agg(F.min("key_label").alias("reached"))
+        spread = (labels.join(reached, "item")
+                  .select("item", F.col("label").alias("before"), F.least("label", "reached").alias("label"))
+                  .checkpoint())
+        further = spread.select(F.col("item").alias("label"), F.col("label").alias("further"))
+        updated = (spread.join(further, "label")
+                   .select("item", F.least("label", "further").alias("label"),
+                           (F.least("label", "further") < F.col("before")).alias("moved"))
                    .checkpoint())
-        moved = updated.where("moved").limit(1).count()
+        moved = not updated.where("moved").isEmpty()
         labels = updated.select("item", "label")
-        if moved == 0:
-            break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return (labels.join(sizes, "label")
             .select(F.col("item").alias(item), F.col("label").alias("component"), "component_size"))
