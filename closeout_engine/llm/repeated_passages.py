@@ -37,6 +37,8 @@ CHOICES = LENGTH - ANCHOR + 1
 CODES = np.random.Generator(np.random.PCG64(23)).integers(1, 2**63, 256, dtype=np.uint64)
 SLICE_BYTES = 2 << 20
 BUCKET_BYTES = 8 << 20
+# What travels is packed tightly, as it is a multiple of the texts.
+PACKING = 6
 
 
 def joined_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -48,11 +50,12 @@ def joined_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 def segments(data: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Cut texts into stretches whose strings share an anchor.
 
-    Returns each segment's text number, start, length, anchor hash and own hash.
+    Returns each segment's text number, start, length, place of the anchor in the
+    whole data, and own hash.
     """
     none = np.empty(0, np.int64)
     if len(data) < LENGTH:
-        return none, none, none, none.astype(np.uint64), none.astype(np.uint64)
+        return none, none, none, none, none.astype(np.uint64)
     bits = max(16, int(len(data)).bit_length())
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(CODES[data] * powers(BASE, bits)[:len(data)], out=sums[1:])
@@ -69,13 +72,19 @@ def segments(data: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     text = np.searchsorted(texts, np.arange(len(anchor)), side="right") - 1
     starts = np.flatnonzero(np.arange(len(anchor)) + LENGTH <= texts[text + 1])
     if not len(starts):
-        return none, none, none, none.astype(np.uint64), none.astype(np.uint64)
+        return none, none, none, none, none.astype(np.uint64)
     new = np.concatenate([[True], (np.diff(anchor[starts]) != 0) | (np.diff(text[starts]) != 0)])
     first = starts[new]
     last = starts[np.concatenate([np.flatnonzero(new)[1:] - 1, [len(starts) - 1]])]
     length = last - first + LENGTH
     own = scrambled((sums[first + length] - sums[first]) * back[first] + length.astype(np.uint64))
-    return text[first], first, length, hashes[anchor[first]], own
+    return text[first], first, length, anchor[first], own
+
+
+def anchor_hashes(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """One number for the anchor bytes at each of the given places."""
+    pieces = data[at[:, None] + np.arange(ANCHOR)].view(np.uint64)
+    return scrambled(scrambled(pieces[:, 0]) + pieces[:, 1])
 
 
 def settled_here(data: np.ndarray, ids: np.ndarray, first: np.ndarray, length: np.ndarray,
@@ -94,12 +103,20 @@ def settled_here(data: np.ndarray, ids: np.ndarray, first: np.ndarray, length: n
     return found
 
 
-def packed(*columns: np.ndarray) -> bytes:
-    return np.stack([c.astype(np.int64) for c in columns]).tobytes()
+def packed(ids: np.ndarray, *columns: np.ndarray) -> bytes:
+    """Compress columns of numbers: ids as differences, and equal places of all numbers together."""
+    table = np.stack([np.diff(ids, prepend=0), *columns]).astype(np.int64)
+    places = table.view(np.uint8).reshape(*table.shape, 8).transpose(0, 2, 1)
+    return zstandard.ZstdCompressor(level=3).compress(np.ascontiguousarray(places).tobytes())
 
 
-def unpacked(cells: pa.ChunkedArray, n: int) -> list[np.ndarray]:
-    parts = [np.frombuffer(cell, np.int64).reshape(n, -1) for cell in cells.to_pylist() if cell]
+def unpacked(cells: pa.ChunkedArray | list[bytes], n: int) -> list[np.ndarray]:
+    grow, parts = zstandard.ZstdDecompressor(), []
+    for cell in cells if isinstance(cells, list) else cells.to_pylist():
+        if cell:
+            places = np.frombuffer(grow.decompress(cell), np.uint8).reshape(n, 8, -1)
+            table = np.ascontiguousarray(places.transpose(0, 2, 1)).view(np.int64)[:, :, 0]
+            parts.append(np.concatenate([np.cumsum(table[:1], axis=1), table[1:]]))
     return list(np.concatenate(parts, axis=1)) if parts else [np.empty(0, np.int64)] * n
 
 
@@ -121,7 +138,7 @@ SENT = pa.schema([("bucket", pa.int64()), ("found", pa.binary()), ("facts", pa.b
 def deal_segments(n: int):
     """Send every slice's segments to the buckets of their anchors."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shrink = zstandard.ZstdCompressor(level=3)
+        shrink = zstandard.ZstdCompressor(level=PACKING)
         for part in slices(batches, "text", SLICE_BYTES):
             data, texts = text_bytes(part.column("text"))
             text, first, length, anchor, own = segments(data, texts)
@@ -130,9 +147,9 @@ def deal_segments(n: int):
             rows = [(int(b), packed(ids[here][m], start[here][m], (start + length)[here][m]), None, None)
                     for b, m in by_bucket(bucket_of(ids[here], n))]
             rest = np.flatnonzero(~here)
-            for bucket, members in by_bucket((anchor[rest] % np.uint64(n)).astype(np.int64)):
+            for bucket, members in by_bucket((anchor_hashes(data, anchor[rest]) % np.uint64(n)).astype(np.int64)):
                 m = rest[members]
-                rows.append((bucket, None, packed(ids[m], start[m], length[m], anchor[m].view(np.int64)),
+                rows.append((bucket, None, packed(ids[m], start[m], length[m], anchor[m] - first[m]),
                              shrink.compress(data[joined_ranges(first[m], length[m])].tobytes())))
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), SENT)] if rows else
                                              [pa.array([], f.type) for f in SENT], schema=SENT)
@@ -140,8 +157,12 @@ def deal_segments(n: int):
 
 
 def earlier_matches(ids: np.ndarray, length: np.ndarray, anchor: np.ndarray, data: bytes):
-    """Stretches of segments that an earlier document has, as segment, start and end."""
+    """Stretches of segments that an earlier document has, as segment, start and end.
+
+    ``anchor`` is the anchor's place in each segment.
+    """
     offset = np.cumsum(length) - length
+    anchor = anchor_hashes(np.frombuffer(data, np.uint8), offset + anchor)
     order = np.lexsort((ids, anchor))
     cuts = np.flatnonzero(np.concatenate([[True], anchor[order][1:] != anchor[order][:-1]]))
     sizes = np.diff(np.append(cuts, len(order)))
@@ -203,7 +224,7 @@ def match_bucket(n: int):
 def deal_texts(n: int):
     """Send whole texts, compressed together, to the buckets of their ids."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shrink = zstandard.ZstdCompressor(level=3)
+        shrink = zstandard.ZstdCompressor(level=PACKING)
         for part in slices(batches, "text", 4 * SLICE_BYTES):
             data, texts = text_bytes(part.column("text"))
             ids, length = part.column("doc_id").to_numpy(), np.diff(texts)
@@ -223,7 +244,7 @@ def drop_matches(texts: pa.Table, matches: pa.Table) -> pa.Table:
     grow, out = zstandard.ZstdDecompressor(), []
     for facts, content in zip(texts.column("facts").to_pylist(), texts.column("content").to_pylist()):
         data, at = np.frombuffer(grow.decompress(content), np.uint8), 0
-        for doc_id, length in np.frombuffer(facts, np.int64).reshape(2, -1).T.tolist():
+        for doc_id, length in zip(*(c.tolist() for c in unpacked([facts], 2))):
             text = data[at:at + length]
             at += length
             a, b = np.searchsorted(ids, doc_id), np.searchsorted(ids, doc_id, "right")
