@@ -143,12 +143,16 @@ def similar_texts(docs: DataFrame, percent: int = 75) -> DataFrame:
     postings = firsts.select(F.col("first_id").alias("doc_id"), F.explode("keys").alias("key"))
     orders = [F.min(F.struct(F.xxhash64(F.lit(o), "doc_id") if o else F.col("doc_id"), F.col("doc_id").alias("id")))
               ["id"].alias(f"q{o}") for o in range(ORDERS)]
-    asked = postings.groupBy("key").agg(F.count(F.lit(1)).alias("n"), *orders).where("n > 1").drop("n")
+    # Most keys have one document. They go before anything else is gathered.
+    repeated = postings.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
+    postings = stored(joined_spread(postings, repeated, ["key"], "doc_id"), "text-postings")
+    asked = postings.groupBy("key").agg(*orders)
     pairs = stored(joined_spread(postings, asked, ["key"], "doc_id")
                    .select("doc_id", F.explode(F.array(*[f"q{o}" for o in range(ORDERS)])).alias("query"))
                    .where("doc_id != query").distinct(), "text-candidates")
     involved = pairs.select("doc_id").union(pairs.select("query")).distinct()
-    texts = stored(texts.dropDuplicates(["doc_id"]).join(involved, "doc_id", "left_semi"), "text-involved")
+    texts = stored(texts.dropDuplicates(["doc_id"]).join(involved.hint("merge"), "doc_id", "left_semi"),
+                   "text-involved")
 
     # One comparison each joins most groups; only pairs that are still apart need another.
     links = verified(pairs.groupBy("doc_id").agg(F.min("query").alias("query")), texts, percent)
