@@ -31,7 +31,7 @@ from closeout_engine.llm.common import free_name, read_table, slices, text_of
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 NEVER = np.iinfo(np.int64).max
 # Words whose tokens a worker remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 300_000
 SLICE_BYTES = 2 << 20
 
 
@@ -210,17 +210,18 @@ def vocabulary(path: str) -> PairVocabulary:
 
 def _with_column(df: DataFrame, source: str, name: str, kind: T.DataType, limit: int, work) -> DataFrame:
     """Add a column that ``work`` makes from slices of the column ``source``."""
-    rest = df.drop(name) if name != source else df
-    schema = T.StructType([*[f for f in rest.schema.fields if f.name != name], T.StructField(name, kind)])
-    kept = [f.name for f in schema.fields[:-1]]
-    given = free_name(df, "given")
+    kept = [f for f in df.schema.fields if f.name != name]
+    names = [f.name for f in kept]
+    # The source travels once, also where it is kept or replaced.
+    given = source if source in names else free_name(df, "given")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, given, limit):
-            yield pa.RecordBatch.from_arrays([*[part.column(c) for c in kept], work(part.column(given))],
-                                             [*kept, name])
+            yield pa.RecordBatch.from_arrays([*[part.column(c) for c in names], work(part.column(given))],
+                                             [*names, name])
 
-    return df.select(*[df[c] for c in kept], df[source].alias(given)).mapInArrow(run, schema)
+    sent = df.select(*names) if given == source else df.select(*names, df[source].alias(given))
+    return sent.mapInArrow(run, T.StructType([*kept, T.StructField(name, kind)]))
 
 
 def encode_texts(docs: DataFrame, text_col: str = "text", ids_col: str = "token_ids",

@@ -81,9 +81,13 @@ class OrdinalModel:
 
 def fit(x: np.ndarray, grades: np.ndarray, n_grades: int, steps: int = 300, rate: float = 0.05,
         decay: float = 1e-3) -> OrdinalModel:
-    """Fit weights and thresholds by gradient steps on the likelihood of the grades."""
-    middle, spread = x.mean(axis=0), x.std(axis=0) + 1e-4
-    x = (x - middle) / spread
+    """Fit weights and thresholds by gradient steps on the likelihood of the grades.
+
+    ``x`` is scaled in place, as it is the largest thing in the task's memory.
+    """
+    middle, spread = x.mean(axis=0), x.std(axis=0) + np.float32(1e-4)
+    x -= middle
+    x /= spread
     shares = np.cumsum(np.bincount(grades, minlength=n_grades) + 1) / (len(grades) + n_grades)
     cuts = np.log(shares[:-1] / (1 - shares[:-1]))
     # The first threshold and the logarithms of the gaps keep the thresholds in order.
@@ -128,7 +132,8 @@ def fitted(docs: DataFrame, labels: DataFrame, n_grades: int, max_rows: int) ->
     return OrdinalModel(np.array(rows[0].weights), np.array(rows[0].thresholds))
 
 
-def quality(docs: DataFrame, labels: DataFrame, n_grades: int, wanted: int = 1, max_rows: int = 5_000) -> DataFrame:
+def quality(docs: DataFrame, labels: DataFrame, n_grades: int, wanted: int = 1, max_rows: int = 5_000,
+            grade_col: str = "expected_grade", chance_col: str = "tail_chance") -> DataFrame:
     """Add ``expected_grade`` and ``tail_chance`` to every document.
 
     ``labels`` has ``doc_id`` and ``label``, a grade from 0 to ``n_grades - 1``.
@@ -138,19 +143,18 @@ def quality(docs: DataFrame, labels: DataFrame, n_grades: int, wanted: int = 1,
     with these two names are replaced, all others and repeated rows pass through.
     """
     model = fitted(docs, labels.select("doc_id", F.col("label").cast("int")), n_grades, max_rows)
-    given = free_name(docs, "given")
-    kept = [c for c in docs.columns if c not in ("expected_grade", "tail_chance")]
+    kept = [c for c in docs.columns if c not in (grade_col, chance_col)]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, given, SLICE_BYTES):
-            tails = model.tails(part.column(given))
+        for part in slices(batches, "text", SLICE_BYTES):
+            tails = model.tails(part.column("text"))
             yield pa.RecordBatch.from_arrays(
                 [*[part.column(c) for c in kept], pa.array(tails.sum(axis=1)), pa.array(tails[:, wanted - 1])],
-                [*kept, "expected_grade", "tail_chance"])
+                [*kept, grade_col, chance_col])
 
-    schema = T.StructType([*docs.select(*kept).schema.fields, T.StructField("expected_grade", T.DoubleType()),
-                           T.StructField("tail_chance", T.DoubleType())])
-    return docs.select(*[docs[c] for c in kept], docs["text"].alias(given)).mapInArrow(score, schema)
+    schema = T.StructType([*docs.select(*kept).schema.fields, T.StructField(grade_col, T.DoubleType()),
+                           T.StructField(chance_col, T.DoubleType())])
+    return docs.select(*kept).mapInArrow(score, schema)
 
 
 def ratings(labels: DataFrame) -> DataFrame:
@@ -161,9 +165,9 @@ def ratings(labels: DataFrame) -> DataFrame:
 
 def accepted(docs: DataFrame, labels: DataFrame, least_chance: float = 0.5) -> DataFrame:
     """Keep the documents that are more likely well written than poor, with their columns."""
-    scored = quality(docs.select(docs["doc_id"], docs["text"], F.struct(*[docs[c] for c in docs.columns]).alias("row")),
-                     ratings(labels), 3)
-    return scored.where(F.col("tail_chance") >= least_chance).select("row.*")
+    chance_col = free_name(docs, "tail_chance")
+    scored = quality(docs, ratings(labels), 3, grade_col=free_name(docs, "expected_grade"), chance_col=chance_col)
+    return scored.where(F.col(chance_col) >= least_chance).select(*docs.columns)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

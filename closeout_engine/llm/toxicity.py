@@ -22,7 +22,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closeout_engine.llm.common import free_name, read_table, slices, text_of
+from closeout_engine.llm.common import read_table, slices, text_of
 from closeout_engine.llm.hashed_words import LETTERS, scrambled, word_hashes
 from closeout_engine.llm.labelled import labelled_sample
 
@@ -32,6 +32,8 @@ CLEAR_GAIN = 6
 # Window counts from here on are taken as one level.
 TOP_LEVEL = 4
 DICTIONARY_WORDS = 32
+# A word belongs to a dictionary only if its class has it this many times as often.
+TIMES_MORE = 3
 SLICE_BYTES = 2 << 20
 
 
@@ -47,14 +49,13 @@ def compressor(words: list[int]) -> zstandard.ZstdCompressor:
 
 
 def telling_windows(df: DataFrame, text_col: str, name: str, ordinary: list[int], toxic: list[int]) -> DataFrame:
-    """Add the number of windows that the toxic dictionary compresses clearly better."""
-    given = free_name(df, "given")
-    kept = [c for c in df.columns if c != name]
+    """Replace the text by how many windows the toxic dictionary compresses clearly better."""
+    kept = [c for c in df.columns if c not in (name, text_col)]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         plain, rude = compressor(ordinary), compressor(toxic)
-        for part in slices(batches, given, SLICE_BYTES):
-            hashes, texts = word_hashes(part.column(given), LETTERS)
+        for part in slices(batches, text_col, SLICE_BYTES):
+            hashes, texts = word_hashes(part.column(text_col), LETTERS)
             codes = memoryview(word_codes(hashes).tobytes())
             found = [sum(len(plain.compress(window)) - len(rude.compress(window)) >= CLEAR_GAIN
                          for start in range(a * 16, b * 16, WINDOW_WORDS * 16)
@@ -63,8 +64,8 @@ def telling_windows(df: DataFrame, text_col: str, name: str, ordinary: list[int]
             yield pa.RecordBatch.from_arrays([*[part.column(c) for c in kept], pa.array(found, pa.int64())],
                                              [*kept, name])
 
-    chosen = df.select(*[df[c] for c in kept], text_of(df[text_col]).alias(given))
-    return chosen.mapInArrow(count, df.select(*kept).withColumn(name, F.lit(0).cast("long")).schema)
+    schema = df.select(*kept).withColumn(name, F.lit(0).cast("long")).schema
+    return df.select(*kept, text_of(df[text_col]).alias(text_col)).mapInArrow(count, schema)
 
 
 def class_words(sample: DataFrame, n_words: int) -> tuple[list[int], list[int]]:
@@ -91,7 +92,8 @@ def class_words(sample: DataFrame, n_words: int) -> tuple[list[int], list[int]]:
 
     def strongest(own: str, other: str) -> list[int]:
         strength = F.col(own) * F.log((F.col(own) + 0.001) / (F.col(other) + 0.001))
-        rows = shares.where(strength > 0).orderBy(strength.desc(), "word").limit(n_words).collect()
+        apart = F.col(own) >= TIMES_MORE * F.col(other)
+        rows = shares.where(apart & (F.col(own) > 0)).orderBy(strength.desc(), "word").limit(n_words).collect()
         return [r.word for r in rows]
 
     found = strongest("ordinary", "toxic"), strongest("toxic", "ordinary")
