@@ -20,9 +20,6 @@ SPEC_COLUMNS = [
 # Alias slots of a specification line, in the order later slots win.
 SLOT_ORDER = ["cq", "es", "ex", "sp", "sp1", "sp2", "sp3"]
 
-# Largest alias table broadcast to the record join.
-BROADCAST_MAX_BYTES = 64 << 20
-
 
 def scan_contract_spec(spec: DataFrame) -> DataFrame:
     """Stripped specification lines (null read as ''), skipping lines without
@@ -96,19 +93,6 @@ def spec_alias_conflicts(aliases: DataFrame) -> DataFrame:
             .where(F.col("targets") >= 2))
 
 
-def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
-    """Mark ``df`` for broadcast only after measuring it.
-
-    The frame is cached, its text size summed in one small job, and the
-    broadcast hint applied only under ``max_bytes``; larger frames are
-    joined with a shuffle instead.
-    """
-    df = df.persist()
-    text = F.concat_ws("\u0001", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in df.columns])
-    size = df.agg(F.coalesce(F.sum(F.octet_length(text) + F.lit(16)), F.lit(0))).first()[0]
-    return F.broadcast(df) if size <= max_bytes else df
-
-
 def product_lookup(spec: DataFrame) -> DataFrame:
     """The alias-key lookup table built from raw specification lines."""
     return latest_alias(unpivot_aliases(scan_contract_spec(spec)))
@@ -130,7 +114,6 @@ def enrich_products(records: DataFrame, lookup: DataFrame) -> DataFrame:
     keys = lookup.select(
         F.col("alias_exchange").alias("__ex"), F.col("alias_code").alias("__code"),
         F.col("product_name").alias("__name"), F.col("cq_code").alias("__cq"))
-    keys = broadcast_if_small(keys)
     probe = records.withColumn("__pex", probe_key("exch_cd")).withColumn("__pcode", probe_key("com_cd"))
     joined = probe.join(keys, (F.col("__pex") == F.col("__ex")) & (F.col("__pcode") == F.col("__code")), "left")
     base = [c for c in records.columns if c not in ("product_name", "after_map_com_cd")]
@@ -142,11 +125,10 @@ def unreachable_spec_keys(lookup: DataFrame) -> DataFrame:
 
     Records are looked up with stripped, upper-cased exchange and product,
     while keys are used as written, so a key holding a lower-case letter is
-    dead; so is the ``SIMEX`` exchange once records are renamed to ``SGX``.
+    dead. Keys of the renamed ``SIMEX`` exchange are not: only that exact
+    spelling is renamed, and ``simex`` still reaches them.
     """
     lower = (F.col("alias_exchange") != F.upper("alias_exchange")) | (F.col("alias_code") != F.upper("alias_code"))
-    retired = F.col("alias_exchange") == F.lit("SIMEX")
-    reason = F.when(lower, F.lit("lower_case")).when(retired, F.lit("retired_exchange"))
-    return (lookup.select("alias_exchange", "alias_code", "cq_code", "product_name", "winning_spec_row",
-                          reason.alias("reason"))
-            .where(F.col("reason").isNotNull()))
+    return (lookup.where(lower)
+            .select("alias_exchange", "alias_code", "cq_code", "product_name", "winning_spec_row",
+                    F.lit("lower_case").alias("reason")))

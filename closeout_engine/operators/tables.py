@@ -80,24 +80,30 @@ def drop_empty_rows_and_tables(body: DataFrame, pdf_format: str = "pdf") -> Data
     return kept.withColumn("body_idx", F.when(is_pdf, renumbered).otherwise(F.col("row_idx")))
 
 
+def is_misspelt(header: F.Column) -> F.Column:
+    """Whether only the misspelt quantity name is there. Null header cells say
+    nothing about it, while ``array_contains`` alone gives null for them."""
+    def has(name: str) -> F.Column:
+        return F.coalesce(F.array_contains(header, name), F.lit(False))
+
+    return has(QUANTITY_HEADER_MISSPELT) & ~has(QUANTITY_HEADER)
+
+
 def resolved_header(header: str = "header") -> F.Column:
     """The header with ``closedout_qty`` read as ``closeout_qty`` when the
     correct name is absent."""
     h = F.col(header)
-    rename = F.array_contains(h, QUANTITY_HEADER_MISSPELT) & ~F.array_contains(h, QUANTITY_HEADER)
     return F.when(
-        rename,
+        is_misspelt(h),
         F.transform(h, lambda x: F.when(x == QUANTITY_HEADER_MISSPELT, F.lit(QUANTITY_HEADER)).otherwise(x)),
     ).otherwise(h)
 
 
 def resolve_column_aliases(body: DataFrame) -> DataFrame:
     """One row per table: its header after aliasing, and whether it changed."""
-    h = F.col("header")
-    renamed = F.array_contains(h, QUANTITY_HEADER_MISSPELT) & ~F.array_contains(h, QUANTITY_HEADER)
     tables = body.groupBy(*TABLE_KEY).agg(F.first("header").alias("header"))
     return tables.select(*TABLE_KEY, resolved_header().alias("header"),
-                         F.coalesce(renamed, F.lit(False)).alias("renamed"))
+                         F.coalesce(is_misspelt(F.col("header")), F.lit(False)).alias("renamed"))
 
 
 def has_headers(names: Sequence[str], header: str = "header") -> F.Column:

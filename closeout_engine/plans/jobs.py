@@ -466,7 +466,7 @@ def stream_feed_daily_totals(spark: SparkSession, folder: str, root: str | None
         spark, table_path(folder, CLOSEOUT_FEED), products.product_lookup(inp.contract_spec),
         root or scratch_folder(spark, "feed-daily-totals"))
     schema = "business_date date, exch_cd string, after_map_com_cd string, lines bigint, total_qty double"
-    return stream_statements.read_batches(spark, totals_path, schema).select(
+    return stream_statements.read_batches(spark, totals_path, schema).where("lines > 0").select(
         "business_date", "exch_cd", "after_map_com_cd", "lines", "total_qty")
 
 

@@ -289,10 +289,9 @@ FROM j GROUP BY feed_file, received_at
 
 UNREACHABLE_SPEC_KEYS_SQL = f"""
 SELECT alias_exchange, alias_code, cq_code, product_name, winning_spec_row,
-       CASE WHEN alias_exchange <> upper(alias_exchange) OR alias_code <> upper(alias_code) THEN 'lower_case'
-            ELSE 'retired_exchange' END AS reason
+       'lower_case' AS reason
 FROM ({_LATEST_ALIAS})
-WHERE alias_exchange <> upper(alias_exchange) OR alias_code <> upper(alias_code) OR alias_exchange = 'SIMEX'
+WHERE alias_exchange <> upper(alias_exchange) OR alias_code <> upper(alias_code)
 """
 
 # Reference SQL by job name.

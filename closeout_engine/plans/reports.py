@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closeout_engine.functions.codes import with_contract_month_code
-from closeout_engine.functions.text import strip
+from closeout_engine.functions.text import WHITESPACE, num, strip
 from closeout_engine.operators.feed import LINE_KEY
 from closeout_engine.operators.layouts import STANDARD_FIELDS
 from closeout_engine.sources.statements import BATCH_PATH_PATTERN
@@ -116,7 +116,7 @@ def top_clients_by_quantity(result: DataFrame, k: int = 10,
 def client_key(col: str = "client_no") -> Column:
     """Account number with case and every white-space character (spaces,
     tabs, line breaks from wrapped cells) removed."""
-    return F.upper(F.regexp_replace(F.col(col), r"\s+", ""))
+    return F.upper(F.translate(F.col(col), WHITESPACE, ""))
 
 
 def client_spelling_variants(result: DataFrame) -> DataFrame:
@@ -150,7 +150,7 @@ def option_strike_checks(result: DataFrame) -> DataFrame:
     cp = F.col("call_put")
     problems = F.filter(F.array(
         F.when(strike.isNull(), F.lit("strike_missing"))
-         .when(F.expr("try_cast(traded_strike_price AS DOUBLE)").isNull(), F.lit("strike_not_numeric")),
+         .when(num(strike).isNull(), F.lit("strike_not_numeric")),
         F.when(cp.isNull(), F.lit("call_put_missing"))
          .when(~cp.isin(*CALL_PUT_MARKERS), F.lit("call_put_not_c_or_p")),
     ), lambda p: p.isNotNull())

@@ -11,8 +11,8 @@ the batch with the one already stored:
 * older: nothing changes.
 
 Merging the same rows again changes nothing. A merge rewrites only the
-``business_date`` partitions its rows belong to: it reads those partitions
-(pruned by a semi-join on the partition column), stages the new content
+``business_date`` partitions its rows belong to: it reads only those
+partitions, stages the new content
 under the checkpoint folder and overwrites just those partitions
 (dynamic partition overwrite). Lines the consolidation drops are kept with
 a ``reason``, so the quarantine is read from the same table.
@@ -54,6 +54,17 @@ def process_lines(lines: DataFrame, lookup: DataFrame,
     return kept.unionByName(quarantined, allowMissingColumns=True).select(*STORED_COLUMNS, PARTITION)
 
 
+def dates_of(rows: DataFrame) -> list:
+    """The business dates of a batch. There are no more of them than days, and as
+    plain values they let Spark skip all other dates' folders."""
+    return [r[0] for r in rows.select(PARTITION).distinct().collect()]
+
+
+def by_date(rows: DataFrame, files_per_date: int = 4) -> DataFrame:
+    """Bring each date's lines together, so that a date gets few files, not one per task."""
+    return rows.repartition(PARTITION, F.pmod(F.hash("feed_file"), F.lit(files_per_date)))
+
+
 class DeliveryTable:
     """Feed lines of each file's latest merged delivery, with cleaned values."""
 
@@ -102,10 +113,9 @@ class DeliveryTable:
         newest = raw.groupBy("feed_file").agg(F.max("received_at").alias("batch_received"))
         raw = raw.join(newest, (raw["feed_file"] == newest["feed_file"])
                        & (raw["received_at"] == newest["batch_received"]), "left_semi")
-        dates = raw.select(PARTITION).distinct()
         stored = self.read()
         if stored is not None:
-            in_dates = stored.join(dates, PARTITION, "left_semi")
+            in_dates = stored.where(F.col(PARTITION).isin(dates_of(raw)))
             stored_latest = in_dates.groupBy("feed_file").agg(F.max("received_at").alias("stored_received"))
             decision = newest.join(stored_latest, "feed_file", "left")
         else:
@@ -115,14 +125,19 @@ class DeliveryTable:
                        F.lit("replace"))
                 .when(F.col("batch_received") == F.col("stored_received"), F.lit("extend")))
         decision = decision.select("feed_file", mode.alias("mode")).where(F.col("mode").isNotNull())
-        incoming = raw.join(decision, "feed_file").persist(StorageLevel.MEMORY_AND_DISK)
+        incoming = raw.join(decision, "feed_file")
+        if in_dates is not None:
+            # Lines of the stored delivery are there already; a replay brings nothing else.
+            incoming = incoming.join(in_dates.select("feed_file", "line_no", "received_at"),
+                                     ["feed_file", "line_no", "received_at"], "left_anti")
+        incoming = incoming.persist(StorageLevel.MEMORY_AND_DISK)
         if incoming.limit(1).count() == 0:
             incoming.unpersist()
             return
         processed = process_lines(incoming.drop("mode"), self.lookup, self.options)
         if in_dates is None:
             # An empty table has nothing to keep: write the batch directly.
-            processed.write.mode("append").partitionBy(PARTITION).parquet(self.path)
+            by_date(processed).write.mode("append").partitionBy(PARTITION).parquet(self.path)
             incoming.unpersist()
             return
         replaced = decision.where(F.col("mode") == "replace").select("feed_file")
@@ -132,7 +147,7 @@ class DeliveryTable:
         content = kept.unionByName(processed)
         staging = scratch_folder(self.spark, "delivery-merge")
         content.write.mode("overwrite").parquet(staging)
-        (self.spark.read.parquet(staging)
+        (by_date(self.spark.read.parquet(staging))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(PARTITION).parquet(self.path))
         files.remove_own_folder(self.spark, staging)

@@ -136,7 +136,9 @@ def _column_index(letters: str) -> int:
 
 
 def _text_of(node) -> str:
-    return "".join(t.text or "" for t in node.iter(f"{{{_MAIN_NS}}}t"))
+    """The text of a cell, without the reading aids that spreadsheets keep beside it."""
+    aids = {t for aid in node.iter(f"{{{_MAIN_NS}}}rPh") for t in aid.iter(f"{{{_MAIN_NS}}}t")}
+    return "".join(t.text or "" for t in node.iter(f"{{{_MAIN_NS}}}t") if t not in aids)
 
 
 def _first_sheet_path(zf: zipfile.ZipFile) -> str:

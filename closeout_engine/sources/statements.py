@@ -30,7 +30,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 STATEMENT_SUFFIXES = (".csv", ".xls", ".xlsx", ".pdf", ".PDF")
 
 # A batch folder ends in an eight-digit date folder; statements sit directly in it.
-BATCH_PATH_PATTERN = r"^(.*/[^/]+/[0-9]{8})/([^/]+)$"
+# A dated folder within a batch folder is a subfolder, not another batch.
+BATCH_PATH_PATTERN = r"^(.*/(?![0-9]{8}/)[^/]+/[0-9]{8})/([^/]+)$"
 
 CELL_ROW_FIELDS = [
     T.StructField("file_id", T.LongType()),

@@ -3,6 +3,8 @@ brute force over the consolidated sample folder."""
 
 import re
 
+import math
+
 from pyspark.sql import functions as F
 
 from closeout_engine.plans import jobs, reports
@@ -73,10 +75,9 @@ def test_option_checks_match_brute_force(spark, sf001):
 
     def is_number(text):
         try:
-            float(text)
+            return math.isfinite(float(text))
         except (TypeError, ValueError):
             return False
-        return True
 
     want = set()
     for r in result.where(F.col("com_type") == "O").select(
