@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 import pyarrow as pa
 
@@ -26,11 +24,17 @@ def scrambled(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@lru_cache(maxsize=4)
-def powers(base: int, bits: int) -> np.ndarray:
-    steps = np.full(1 << bits, base, np.uint64)
-    steps[0] = 1
-    return np.multiply.accumulate(steps)
+KNOWN_POWERS: dict[int, np.ndarray] = {}
+
+
+def powers(base: int, n: int) -> np.ndarray:
+    """The first ``n`` powers, from one list per base that grows as needed."""
+    known = KNOWN_POWERS.get(base)
+    if known is None or len(known) < n:
+        steps = np.full(n, base, np.uint64)
+        steps[0] = 1
+        known = KNOWN_POWERS[base] = np.multiply.accumulate(steps)
+    return known[:n]
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -55,8 +59,7 @@ def word_hashes(column: pa.Array, in_word: np.ndarray = NOT_SPACE) -> tuple[np.n
     first[texts] = True
     starts = np.flatnonzero(inside[1:-1] & (~inside[:-2] | first[:-1]))
     ends = np.flatnonzero(inside[1:-1] & (~inside[2:] | first[1:])) + 1
-    bits = max(16, int(len(data)).bit_length())
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(BYTE_CODES[data] * powers(BASE, bits)[:len(data)], out=sums[1:])
-    return (scrambled((sums[ends] - sums[starts]) * powers(BASE_INVERSE, bits)[starts]),
+    np.cumsum(BYTE_CODES[data] * powers(BASE, len(data)), out=sums[1:])
+    return (scrambled((sums[ends] - sums[starts]) * powers(BASE_INVERSE, len(data))[starts]),
             np.searchsorted(starts, texts))

@@ -23,7 +23,7 @@ from closeout_engine.llm.hashed_words import text_bytes, word_hashes
 from closeout_engine.llm.labelled import labelled_sample
 
 BITS = 12
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 
 def hashed_strings(data: np.ndarray) -> np.ndarray:
@@ -85,7 +85,8 @@ def fit(x: np.ndarray, grades: np.ndarray, n_grades: int, steps: int = 300, rate
 
     ``x`` is scaled in place, as it is the largest thing in the task's memory.
     """
-    middle, spread = x.mean(axis=0), x.std(axis=0) + np.float32(1e-4)
+    middle = x.mean(axis=0)
+    spread = np.sqrt(np.maximum(np.einsum("ij,ij->j", x, x) / len(x) - middle**2, 0)) + np.float32(1e-4)
     x -= middle
     x /= spread
     shares = np.cumsum(np.bincount(grades, minlength=n_grades) + 1) / (len(grades) + n_grades)
@@ -116,12 +117,18 @@ def fit(x: np.ndarray, grades: np.ndarray, n_grades: int, steps: int = 300, rate
 def fitted(docs: DataFrame, labels: DataFrame, n_grades: int, max_rows: int) -> OrdinalModel:
     """Fit a model in one task on at most ``max_rows`` labelled documents."""
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables, grades = [], []
+        table, grades = None, []
         for part in slices(batches, "text", SLICE_BYTES):
-            tables.append(features(part.column("text")))
-            grades.append(part.column("label").to_numpy().astype(np.int64))
+            if table is None:
+                table = np.zeros((max_rows, (1 << BITS) + 1), np.float32)
+            for some in np.array_split(np.arange(part.num_rows), part.num_rows // 200 + 1):
+                rows = part.slice(some[0], len(some))
+                if len(grades) + len(some) > len(table):
+                    table = np.concatenate([table, np.zeros_like(table)])
+                table[len(grades):len(grades) + len(some)] = features(rows.column("text"))
+                grades += rows.column("label").to_pylist()
         if grades:
-            model = fit(np.concatenate(tables), np.concatenate(grades), n_grades)
+            model = fit(table[:len(grades)], np.array(grades, np.int64), n_grades)
             yield pa.RecordBatch.from_pydict({"weights": [model.weights.tolist()],
                                               "thresholds": [model.thresholds.tolist()]})
 

@@ -56,10 +56,9 @@ def segments(data: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     none = np.empty(0, np.int64)
     if len(data) < LENGTH:
         return none, none, none, none, none.astype(np.uint64)
-    bits = max(16, int(len(data)).bit_length())
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(CODES[data] * powers(BASE, bits)[:len(data)], out=sums[1:])
-    back = powers(BASE_INVERSE, bits)
+    np.cumsum(CODES[data] * powers(BASE, len(data)), out=sums[1:])
+    back = powers(BASE_INVERSE, len(data))
     hashes = scrambled((sums[ANCHOR:] - sums[:-ANCHOR]) * back[:len(data) - ANCHOR + 1])
     # The smallest of CHOICES neighbours, the leftmost of equals: hash above, position below.
     least = (hashes >> np.uint64(32) << np.uint64(32)) | np.arange(len(hashes), dtype=np.uint64)
