@@ -76,3 +76,5 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int) -> It
             held += size
         if start < len(sizes):
             yield batch.slice(start)
+    # Python workers wait for later tasks; they should not hold this one's buffers meanwhile.
+    pa.default_memory_pool().release_unused()
