@@ -208,20 +208,20 @@ def vocabulary(path: str) -> PairVocabulary:
     return PairVocabulary(path)
 
 
-def _with_column(df: DataFrame, source: str, name: str, kind: T.DataType, limit: int, work) -> DataFrame:
-    """Add a column that ``work`` makes from slices of the column ``source``."""
-    kept = [f for f in df.schema.fields if f.name != name]
+def _with_columns(df: DataFrame, source: str, new: dict[str, T.DataType], limit: int, work) -> DataFrame:
+    """Add the columns that ``work`` makes from slices of the column ``source``."""
+    kept = [f for f in df.schema.fields if f.name not in new]
     names = [f.name for f in kept]
     # The source travels once, also where it is kept or replaced.
     given = source if source in names else free_name(df, "given")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, given, limit):
-            yield pa.RecordBatch.from_arrays([*[part.column(c) for c in names], work(part.column(given))],
-                                             [*names, name])
+            yield pa.RecordBatch.from_arrays([*[part.column(c) for c in names], *work(part.column(given))],
+                                             [*names, *new])
 
     sent = df.select(*names) if given == source else df.select(*names, df[source].alias(given))
-    return sent.mapInArrow(run, T.StructType([*kept, T.StructField(name, kind)]))
+    return sent.mapInArrow(run, T.StructType([*kept, *[T.StructField(name, kind) for name, kind in new.items()]]))
 
 
 def encode_texts(docs: DataFrame, text_col: str = "text", ids_col: str = "token_ids",
@@ -234,8 +234,8 @@ def encode_texts(docs: DataFrame, text_col: str = "text", ids_col: str = "token_
     named ``ids_col`` is replaced.
     """
     path = vocabulary_path or default_vocabulary()
-    return _with_column(docs, text_col, ids_col, T.ArrayType(T.IntegerType()), SLICE_BYTES,
-                        lambda column: vocabulary(path).encode(column.to_pylist()))
+    return _with_columns(docs, text_col, {ids_col: T.ArrayType(T.IntegerType())}, SLICE_BYTES,
+                         lambda column: [vocabulary(path).encode(column.to_pylist())])
 
 
 def decode_tokens(docs: DataFrame, ids_col: str = "token_ids", text_col: str = "text",
@@ -243,15 +243,32 @@ def decode_tokens(docs: DataFrame, ids_col: str = "token_ids", text_col: str = "
     """Add the text that token ids stand for as ``text_col``; the reverse of
     ``encode_texts``. Null gives null; ids outside the vocabulary give nothing."""
     path = vocabulary_path or default_vocabulary()
-    return _with_column(docs, ids_col, text_col, T.StringType(), SLICE_BYTES,
-                        lambda column: vocabulary(path).decode(column))
+    return _with_columns(docs, ids_col, {text_col: T.StringType()}, SLICE_BYTES,
+                         lambda column: [vocabulary(path).decode(column)])
+
+
+def encode_and_decode(docs: DataFrame, text_col: str = "text", ids_col: str = "token_ids",
+                      decoded_col: str = "decoded", vocabulary_path: str | None = None) -> DataFrame:
+    """Add the token ids of every text and, as ``decoded_col``, the text those ids stand for.
+
+    The same as ``encode_texts`` followed by ``decode_tokens``, in one pass, so
+    that a task needs one Python process and sends its ids only once.
+    ``decoded_col`` may be ``text_col``, which is then replaced.
+    """
+    path = vocabulary_path or default_vocabulary()
+
+    def work(column: pa.Array) -> list[pa.Array]:
+        ids = vocabulary(path).encode(column.to_pylist())
+        return [ids, vocabulary(path).decode(ids)]
+
+    return _with_columns(docs, text_col, {ids_col: T.ArrayType(T.IntegerType()), decoded_col: T.StringType()},
+                         SLICE_BYTES, work)
 
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Token count, ids and decoded text of every document, as digests."""
     docs = read_table(spark, folder, "documents").select("doc_id", text_of(F.col("text")).alias("text"))
-    encoded = (encode_texts(docs).drop("text")
-               .withColumn("n_tokens", F.size("token_ids").cast("long"))
-               .withColumn("ids_sha256", F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256)))
-    return (decode_tokens(encoded)
-            .select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256")))
+    return (encode_and_decode(docs)
+            .select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+                    F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                    F.sha2("decoded", 256).alias("decoded_sha256")))

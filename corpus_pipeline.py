@@ -35,7 +35,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Add ``token_ids``, and replace the text by what the tokens decode to."""
-    return pair_merging.decode_tokens(pair_merging.encode_texts(docs).drop("text"))
+    return pair_merging.encode_and_decode(docs, decoded_col="text")
 
 
 STAGES = [

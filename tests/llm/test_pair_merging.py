@@ -5,7 +5,7 @@ import pytest
 from rows import documents
 from tokenizers import Tokenizer
 
-from closeout_engine.llm.pair_merging import decode_tokens, default_vocabulary, encode_texts
+from closeout_engine.llm.pair_merging import decode_tokens, default_vocabulary, encode_and_decode, encode_texts
 
 # Invented texts: letters, spaces, marks and the special token's own string.
 PIECES = ["a", "the", " ", "  ", "\n", "\t", "er", "12", "'s", "!", "é", "中", " ", "<|endoftext|>", "aaaa", "\x1c"]
@@ -31,6 +31,14 @@ def test_same_ids_and_texts_as_the_tokenizer(spark, texts):
         assert rows[i].again == tokenizer.decode(ids, skip_special_tokens=False) == text
 
 
+def test_one_pass_gives_the_same_as_two(spark, texts):
+    docs = documents(spark, texts, extra=["given"]).repartition(3)
+    both = encode_and_decode(docs, decoded_col="text")
+    assert both.columns == [*(c for c in docs.columns if c != "text"), "token_ids", "text"]
+    ids = {r.doc_id: r.token_ids for r in encode_texts(docs).collect()}
+    assert {r.doc_id: (r.token_ids, r.text) for r in both.collect()} == {i: (ids[i], t) for i, t in enumerate(texts)}
+
+
 def test_no_rows_and_ids_outside_the_vocabulary(spark):
     assert encode_texts(documents(spark, [])).count() == 0
     odd = spark.createDataFrame([([64, None, -5, 10**6, 65],)], "token_ids array<int>")
