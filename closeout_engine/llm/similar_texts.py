@@ -31,6 +31,8 @@ BANDS, ROWS = 36, 3
 ORDERS = 3
 SLICE_BYTES = 1 << 20
 MEMBERS_PER_TASK = 1_000
+# A query with more members is compared with them in several parts.
+MEMBERS_PER_PART = 100
 FACTORS, SHIFTS = np.random.Generator(np.random.PCG64(7)).integers(
     1, 2**63, (2, BANDS * ROWS, 1), dtype=np.uint64) | np.uint64(1)
 
@@ -107,7 +109,9 @@ def verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The pairs (``doc_id``, ``query``) whose shingle sets are similar enough."""
     pairs = stored(pairs, "text-pairs")
     n = max(8, math.ceil(pairs.count() / MEMBERS_PER_TASK))
-    parted = pairs.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(64)))
+    parts = pairs.groupBy("query").agg(F.ceil(F.count(F.lit(1)) / MEMBERS_PER_PART).alias("parts"))
+    parted = (joined_spread(pairs, parts, ["query"], "doc_id")
+              .select("query", "doc_id", F.pmod(F.xxhash64("doc_id"), "parts").alias("part")))
     members = parted.join(texts, "doc_id").select("query", "part", F.col("doc_id").alias("member"), "text")
     # The query itself comes first in its group.
     queries = (parted.select("query", "part").distinct().join(texts.withColumnRenamed("doc_id", "query"), "query")
@@ -151,7 +155,7 @@ def similar_texts(docs: DataFrame, percent: int = 75) -> DataFrame:
                    .select("doc_id", F.explode(F.array(*[f"q{o}" for o in range(ORDERS)])).alias("query"))
                    .where("doc_id != query").distinct(), "text-candidates")
     involved = pairs.select("doc_id").union(pairs.select("query")).distinct()
-    texts = stored(texts.dropDuplicates(["doc_id"]).join(involved.hint("merge"), "doc_id", "left_semi"),
+    texts = stored(texts.join(involved.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"]),
                    "text-involved")
 
     # One comparison each joins most groups; only pairs that are still apart need another.
