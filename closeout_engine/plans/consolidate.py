@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from closeout_engine.operators import clean, feed as feed_ops, layouts, products, tables
 from closeout_engine.operators.tables import TABLE_KEY
-from closeout_engine.sources import statements
+from closeout_engine.sources import decoders, statements
 
 # Result columns in output order.
 RESULT_COLUMNS = (
@@ -42,6 +42,8 @@ class ConsolidateOptions:
     layout: layouts.LayoutOptions = field(default_factory=layouts.LayoutOptions)
     clean: clean.CleanOptions = field(default_factory=clean.CleanOptions)
     result_columns: tuple[str, ...] = RESULT_COLUMNS
+    # Encodings tried in turn for delimited files.
+    encodings: tuple[str, ...] = tuple(decoders.DEFAULT_ENCODINGS)
 
 
 def legacy_options() -> ConsolidateOptions:
@@ -74,13 +76,20 @@ class StatementRun:
         self.spec = spec
         self.options = options or ConsolidateOptions()
 
+    def release(self) -> None:
+        """Free the persisted frames. The run's frames stay usable, but decode again."""
+        for name in ("evaluated", "ingested"):
+            if name in self.__dict__:
+                self.__dict__[name].unpersist()
+
     @cached_property
     def listing(self) -> DataFrame:
         return statements.scan_statement_files(self.files)
 
     @cached_property
     def ingested(self) -> DataFrame:
-        return statements.ingest_statements(self.files, self.page_tables).persist(StorageLevel.MEMORY_AND_DISK)
+        return (statements.ingest_statements(self.files, self.page_tables, self.options.encodings)
+                .persist(StorageLevel.MEMORY_AND_DISK))
 
     @cached_property
     def cells(self) -> DataFrame:

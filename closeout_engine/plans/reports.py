@@ -354,6 +354,10 @@ def approx_heavy_products(result: DataFrame, share: float = 0.01) -> DataFrame:
     return counts.where(F.col("est_rows") >= total * F.lit(share))
 
 
+# Groups that the codes of one exchange are spread over when compared with its alias keys.
+CODE_GROUPS = 16
+
+
 def suggest_spec_matches(result: DataFrame, lookup: DataFrame) -> DataFrame:
     """Suggest a specification product for each unmatched exchange and code.
 
@@ -373,7 +377,10 @@ def suggest_spec_matches(result: DataFrame, lookup: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("records"), F.count_distinct("client_no").alias("clients"))
     keys = lookup.select(F.col("alias_exchange").alias("ex"), F.col("alias_code").alias("cand_code"),
                          "cq_code", "product_name")
-    candidates = pairs.join(keys, "ex")
+    # One exchange may have most of the codes, so its codes are spread over several groups.
+    spread_pairs = pairs.withColumn("part", F.pmod(F.xxhash64("code"), F.lit(CODE_GROUPS)).cast("int"))
+    spread_keys = keys.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(CODE_GROUPS - 1))))
+    candidates = spread_pairs.join(spread_keys, ["ex", "part"]).drop("part")
     longest = F.greatest(F.length("code"), F.length("cand_code"))
     similarity = F.lit(1.0) - F.levenshtein("code", "cand_code") / longest
     candidates = candidates.withColumn("name_similarity", similarity)
@@ -388,9 +395,11 @@ def suggest_spec_matches(result: DataFrame, lookup: DataFrame) -> DataFrame:
               .withColumn("client_overlap",
                           F.coalesce(F.col("shared_clients") / F.col("clients"), F.lit(0.0)))
               .withColumn("score", F.lit(0.5) * F.col("name_similarity") + F.lit(0.5) * F.col("client_overlap")))
-    best = Window.partitionBy("ex", "code").orderBy(F.col("score").desc(), F.col("cq_code"), F.col("cand_code"))
+    found = F.struct("cq_code", "product_name", "cand_code", "name_similarity", "client_overlap", "score")
+    first = F.struct((-F.col("score")).alias("below"), "cq_code", "cand_code")
     return (scored.where(F.col("score") > 0)
-            .withColumn("r", F.row_number().over(best)).where(F.col("r") == 1)
+            .groupBy("ex", "code", "records").agg(F.min_by(found, first).alias("best"))
+            .select("ex", "code", "records", "best.*")
             .select(F.col("ex").alias("exch_cd"), F.col("code").alias("com_cd"), "records",
                     F.col("cq_code").alias("suggested_cq_code"),
                     F.col("product_name").alias("suggested_product_name"),

@@ -11,6 +11,7 @@ from closeout_engine.sinks.delivery_table import DeliveryTable
 from closeout_engine.sources.decoders import _text_of
 from closeout_engine.sources.statements import BATCH_PATH_PATTERN
 from closeout_engine.streaming import feeds
+from closeout_engine.streaming.statements import needed_pages
 
 
 def test_long_chain_is_one_group(spark):
@@ -55,6 +56,25 @@ def test_reading_aids_are_no_text():
     assert _text_of(cell) == "市場"
 
 
+def test_best_alias_is_suggested_for_an_unmatched_code(spark):
+    result = spark.createDataFrame([("CME", "CLX", None, "a"), ("CME", "CLX", None, "b"), ("CME", "GC", "GC1", "a"),
+                                    ("ICE", "ZZ", None, "a")],
+                                   "exch_cd string, com_cd string, after_map_com_cd string, client_no string")
+    lookup = spark.createDataFrame([("CME", "CL", "CL1", "Crude"), ("CME", "GC", "GC1", "Gold"), ("LME", "ZZ", "Z", "Z")],
+                                   "alias_exchange string, alias_code string, cq_code string, product_name string")
+    found = reports.suggest_spec_matches(result, lookup).collect()
+    assert [(r.exch_cd, r.com_cd, r.records, r.suggested_cq_code, r.via_alias_code) for r in found] == [
+        ("CME", "CLX", 2, "CL1", "CL")]
+
+
+def test_page_tables_are_left_out_without_files_that_need_them(spark):
+    pages = spark.range(1)
+    for name, needed in (("x.csv", False), ("x.pdf", True), ("x.xls", True)):
+        listing = spark.createDataFrame([(1, f"/landing/d/20260101/{name}", None, b"")],
+                                        "file_id long, path string, modified_at timestamp, content binary")
+        assert (needed_pages(listing, pages) is pages) == needed
+
+
 LINE = DeliveryTable._raw_schema()
 
 
