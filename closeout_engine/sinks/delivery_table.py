@@ -10,27 +10,35 @@ the batch with the one already stored:
   lines already stored stay as they are;
 * older: nothing changes.
 
-Merging the same rows again changes nothing. A merge rewrites only the
-``business_date`` partitions its rows belong to: it reads only those
-partitions, stages the new content
-under the checkpoint folder and overwrites just those partitions
-(dynamic partition overwrite). Lines the consolidation drops are kept with
-a ``reason``, so the quarantine is read from the same table.
+Merging the same rows again changes nothing. A merge reads and rewrites only
+the business dates its rows belong to. It writes them to a new folder, together
+with a list of which folder holds each date, and moves that folder to its place
+as ``version=<n>`` in one step. Readers follow the newest list, so a merge that
+is stopped at any moment leaves the table as it was. Folders of earlier versions
+are left alone: queries that began before a merge still read them. One job at a
+time may merge into a table. Lines the consolidation drops are kept with a
+``reason``, so the quarantine is read from the same table.
 """
 
 from __future__ import annotations
 
+import uuid
+from functools import cached_property
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from closeout_engine.operators import feed as feed_ops
 from closeout_engine.plans import consolidate
-from closeout_engine.session import scratch_folder
 from closeout_engine.sinks import files
 
 PARTITION = "business_date"
 
+VERSION = "version"
+NO_DATE = "__HIVE_DEFAULT_PARTITION__"
+
 STORED_COLUMNS = (
     ["feed_file", "line_no", "received_at", "reason", "raw_qty"]
     + list(consolidate.RESULT_COLUMNS)
@@ -60,6 +68,11 @@ def dates_of(rows: DataFrame) -> list:
     return [r[0] for r in rows.select(PARTITION).distinct().collect()]
 
 
+def folder_of(date: object) -> str:
+    """The name Spark gives the folder of a business date."""
+    return f"{PARTITION}={NO_DATE if date is None else date}"
+
+
 def by_date(rows: DataFrame, files_per_date: int = 4) -> DataFrame:
     """Bring each date's lines together, so that a date gets few files, not one per task."""
     return rows.repartition(PARTITION, F.pmod(F.hash("feed_file"), F.lit(files_per_date)))
@@ -75,30 +88,49 @@ class DeliveryTable:
         self.lookup = lookup
         self.options = options or consolidate.ConsolidateOptions()
 
-    def exists(self) -> bool:
-        return files.exists(self.spark, self.path) and any(
-            n.startswith(f"{PARTITION}=") for n in files.list_names(self.spark, self.path))
+    def _newest_version(self) -> int:
+        """The number of the last finished merge, or 0 for a new table."""
+        names = files.list_names(self.spark, self.path)
+        return max((int(n.split("=")[1]) for n in names if n.startswith(f"{VERSION}=")), default=0)
+
+    def _date_folders(self, version: int) -> dict[str, int]:
+        """Each date's folder name and the version that holds it: one entry per day at most."""
+        if not version:
+            return {}
+        listed = self.spark.read.schema("folder string, held_by long").parquet(f"{self.path}/{VERSION}={version}/dates")
+        return {r.folder: r.held_by for r in listed.collect()}
 
-    def read(self) -> DataFrame | None:
-        if not self.exists():
+    def _read_folders(self, folders: dict[str, int]) -> DataFrame | None:
+        if not folders:
             return None
-        return self.spark.read.parquet(self.path)
+        schema = T.StructType([*self.schema, T.StructField(VERSION, T.LongType())])
+        return (self.spark.read.schema(schema).option("basePath", self.path)
+                .parquet(*[f"{self.path}/{VERSION}={v}/{name}" for name, v in sorted(folders.items())])
+                .drop(VERSION))
+
+    def read(self, dates: list | None = None) -> DataFrame | None:
+        """All stored lines, or those of some business dates; None if there are none."""
+        folders = self._date_folders(self._newest_version())
+        if dates is not None:
+            folders = {name: folders[name] for name in map(folder_of, dates) if name in folders}
+        return self._read_folders(folders)
 
     def current(self) -> DataFrame:
         """Kept lines in result layout (the consolidated feed)."""
         df = self.read()
         cols = ["feed_file", "line_no", "received_at"] + list(consolidate.RESULT_COLUMNS)
         if df is None:
-            return self.spark.createDataFrame([], self._empty_schema()).select(*cols)
+            return self.spark.createDataFrame([], self.schema).select(*cols)
         return df.where(F.col("reason").isNull()).select(*cols)
 
     def quarantine(self) -> DataFrame:
         df = self.read()
         if df is None:
-            return self.spark.createDataFrame([], self._empty_schema()).select("feed_file", "line_no", "reason", "raw_qty")
+            return self.spark.createDataFrame([], self.schema).select("feed_file", "line_no", "reason", "raw_qty")
         return df.where(F.col("reason").isNotNull()).select("feed_file", "line_no", "reason", "raw_qty")
 
-    def _empty_schema(self):
+    @cached_property
+    def schema(self) -> T.StructType:
         return process_lines(self.spark.createDataFrame([], self._raw_schema()), self.lookup, self.options).schema
 
     @staticmethod
@@ -113,13 +145,14 @@ class DeliveryTable:
         newest = raw.groupBy("feed_file").agg(F.max("received_at").alias("batch_received"))
         raw = raw.join(newest, (raw["feed_file"] == newest["feed_file"])
                        & (raw["received_at"] == newest["batch_received"]), "left_semi")
-        stored = self.read()
-        if stored is not None:
-            in_dates = stored.where(F.col(PARTITION).isin(dates_of(raw)))
+        version = self._newest_version()
+        folders = self._date_folders(version)
+        touched = [folder_of(d) for d in dates_of(raw)]
+        in_dates = self._read_folders({name: folders[name] for name in touched if name in folders})
+        if in_dates is not None:
             stored_latest = in_dates.groupBy("feed_file").agg(F.max("received_at").alias("stored_received"))
             decision = newest.join(stored_latest, "feed_file", "left")
         else:
-            in_dates = None
             decision = newest.withColumn("stored_received", F.lit(None).cast("timestamp"))
         mode = (F.when(F.col("stored_received").isNull() | (F.col("batch_received") > F.col("stored_received")),
                        F.lit("replace"))
@@ -134,21 +167,22 @@ class DeliveryTable:
         if incoming.limit(1).count() == 0:
             incoming.unpersist()
             return
-        processed = process_lines(incoming.drop("mode"), self.lookup, self.options)
-        if in_dates is None:
-            # An empty table has nothing to keep: write the batch directly.
-            by_date(processed).write.mode("append").partitionBy(PARTITION).parquet(self.path)
-            incoming.unpersist()
-            return
-        replaced = decision.where(F.col("mode") == "replace").select("feed_file")
-        kept = (in_dates.join(replaced, "feed_file", "left_anti")
-                .join(processed.select("feed_file", "line_no"), ["feed_file", "line_no"], "left_anti")
-                .select(*STORED_COLUMNS, PARTITION))
-        content = kept.unionByName(processed)
-        staging = scratch_folder(self.spark, "delivery-merge")
-        content.write.mode("overwrite").parquet(staging)
-        (by_date(self.spark.read.parquet(staging))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(PARTITION).parquet(self.path))
-        files.remove_own_folder(self.spark, staging)
+        content = process_lines(incoming.drop("mode"), self.lookup, self.options)
+        if in_dates is not None:
+            replaced = decision.where(F.col("mode") == "replace").select("feed_file")
+            kept = (in_dates.join(replaced, "feed_file", "left_anti")
+                    .join(incoming.select("feed_file", "line_no"), ["feed_file", "line_no"], "left_anti")
+                    .select(*STORED_COLUMNS, PARTITION))
+            content = kept.unionByName(content)
+        staging = f"{self.path}/_merging-{uuid.uuid4().hex}"
+        by_date(content).write.partitionBy(PARTITION).parquet(staging)
         incoming.unpersist()
+        self._commit(staging, version + 1, {n: v for n, v in folders.items() if n not in touched})
+
+    def _commit(self, staging: str, version: int, others: dict[str, int]) -> None:
+        """Make a finished merge the table's newest version, in one step."""
+        written = [n for n in files.list_names(self.spark, staging) if n.startswith(f"{PARTITION}=")]
+        held_by = others | dict.fromkeys(written, version)
+        (self.spark.createDataFrame(list(held_by.items()), "folder string, held_by long")
+         .coalesce(1).write.parquet(f"{staging}/dates"))
+        files.move_folder(self.spark, staging, f"{self.path}/{VERSION}={version}")

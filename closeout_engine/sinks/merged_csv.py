@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from closeout_engine.session import checkpoint_root
 from closeout_engine.sinks import files
 
 MERGED_FILE_NAME = "merged_result.csv"
@@ -37,14 +38,16 @@ def write_merged_csv(result: DataFrame, out_folder: str, columns: Sequence[str],
                      file_name: str = MERGED_FILE_NAME) -> str:
     """Write ``columns`` of ``result`` as one UTF-8 (with BOM) CSV file.
 
-    Rows are sorted by ``sort_by`` with a distributed sort; only the final
-    write runs as one task, streaming the sorted partitions in order. The
+    Rows are sorted by ``sort_by`` in parallel and checkpointed in that order.
+    Only the final write runs as one task, which reads the sorted parts one
+    after another; without the checkpoint it would do the whole sort too. The
     file replaces any earlier one of the same name. Returns its path.
     """
     spark = result.sparkSession
     out_folder = out_folder.rstrip("/")
     staging = f"{out_folder}/_staging-{uuid.uuid4().hex}"
-    ordered = result.orderBy(*sort_by).select(*columns)
+    checkpoint_root(spark)
+    ordered = result.orderBy(*sort_by).select(*columns).checkpoint()
     first, rest = columns[0], list(columns[1:])
     with_bom = ordered.select(F.col(first).alias(UTF8_BOM + first), *rest)
     as_text = with_bom.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in with_bom.columns])

@@ -3,10 +3,13 @@
 import datetime as dt
 from xml.etree import ElementTree
 
+import pytest
+
 from closeout_engine.operators.components import connected_components
 from closeout_engine.operators.products import unreachable_spec_keys
 from closeout_engine.operators.tables import resolve_column_aliases
 from closeout_engine.plans import reports
+from closeout_engine.sinks import files, merged_csv
 from closeout_engine.sinks.delivery_table import DeliveryTable
 from closeout_engine.sources.decoders import _text_of
 from closeout_engine.sources.statements import BATCH_PATH_PATTERN
@@ -101,3 +104,42 @@ def test_streams_over_several_batches(spark, sf001, tmp_path):
     path, out = land([feed_line("bad", 9), feed_line("5", 8)])
     assert spark.read.parquet(path).where("lines > 0").count() == 0
     assert spark.read.parquet(out).count() == 2
+
+
+def test_stopped_merge_leaves_the_table_as_it_was(spark, sf001, tmp_path, monkeypatch):
+    from closeout_engine.operators.products import product_lookup
+
+    table = DeliveryTable(spark, str(tmp_path / "table"),
+                          product_lookup(spark.read.parquet(f"{sf001}/contract_spec.parquet")))
+    undated = ("/feed/b.csv", 1, None, *feed_line("7", 8)[3:])
+
+    def merge(*rows):
+        table.merge(spark.createDataFrame(rows, LINE))
+
+    def stored():
+        return sorted((r.feed_file[-5], r.line_no, r.closeout_qty) for r in table.current().collect())
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    assert stored() == []
+    merge(feed_line("5", 8), feed_line("6", 8, line=2), undated)
+    before = [("a", 1, 5.0), ("a", 2, 6.0), ("b", 1, 7.0)]
+    assert stored() == before
+    with monkeypatch.context() as patched:
+        patched.setattr(files, "move_folder", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            merge(feed_line("9", 9))
+    assert stored() == before
+    merge(feed_line("9", 9))
+    assert stored() == [("a", 1, 9.0), ("b", 1, 7.0)]
+    merge(feed_line("5", 8), undated)
+    assert stored() == [("a", 1, 9.0), ("b", 1, 7.0)]
+    assert table.read([dt.date(2026, 1, 5)]).count() == 1 and table.read([dt.date(2026, 1, 6)]) is None
+
+
+def test_merged_file_keeps_the_order_of_many_partitions(spark, tmp_path):
+    rows = spark.range(5000, numPartitions=7).selectExpr("4999 - id AS id")
+    path = merged_csv.write_merged_csv(rows, str(tmp_path), ["id"], sort_by=["id"])
+    with open(path, encoding="utf-8-sig") as lines:
+        assert [line.strip() for line in lines] == ["id", *map(str, range(5000))]
