@@ -1,4 +1,4 @@
-"""The five statement layouts and the choice between them.
+"""The statement layouts, built in or given by options, and the choice between them.
 
 Each layout is data: a test for whether a body row yields a record, and the
 record fields it yields. ``evaluate_layouts`` computes every layout's test on
@@ -15,7 +15,7 @@ through to the next.
 from __future__ import annotations
 
 import functools
-
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -41,7 +41,7 @@ STANDARD_FIELDS = [
 # Candidate layouts in priority order.
 LAYOUT_PRIORITY = ["L3", "L4", "L1", "L2", "L5"]
 
-# Layouts read below a marker row.
+# Built-in layouts read below a marker row.
 MARKER_LAYOUTS = ["L1", "L2"]
 
 LINEAGE = ["file_id", "source_path", "table_idx", "row_idx", "body_idx"]
@@ -59,13 +59,46 @@ ACCOUNT_FIELDS = {
 }
 
 
+@dataclass(frozen=True)
+class MarkerSheet:
+    """A further statement format, whose records follow a row with all marker ``words``.
+
+    ``cells`` pairs record fields with cell positions counted from 0. A row is a
+    record when its exchange, product and quantity cells (those that are listed) are
+    filled and the quantity is a number. ``name`` is a plain word that no other
+    layout has.
+    """
+
+    name: str
+    words: tuple[str, ...]
+    cells: tuple[tuple[str, int], ...]
+
+
 @dataclass(frozen=True)
 class LayoutOptions:
-    """Switches between the current and the earlier extraction behaviour."""
+    """What statement tables may look like.
+
+    ``fill_columns`` are the account-sheet columns whose merged cells are filled,
+    ``header_spellings`` other names of standard columns, and ``marker_sheets``
+    formats tried after the built-in ones and before the standard layout.
+    """
 
     split_year_month: bool = True
     fill_merged_cells: bool = True
     max_rows: int | None = tables.DEFAULT_MAX_ROWS
+    fill_columns: tuple[str, ...] = tuple(ACCOUNT_FIELDS.values())
+    header_spellings: tuple[tuple[str, str], ...] = tables.HEADER_SPELLINGS
+    marker_sheets: tuple[MarkerSheet, ...] = ()
+
+    @property
+    def marker_words(self) -> dict[str, tuple[str, ...]]:
+        """The marker words of every layout that is read below a marker row."""
+        return tables.MARKER_WORDS | {sheet.name: sheet.words for sheet in self.marker_sheets}
+
+    @property
+    def priority(self) -> list[str]:
+        *first, standard = LAYOUT_PRIORITY
+        return [*first, *(sheet.name for sheet in self.marker_sheets), standard]
 
 
 @dataclass(frozen=True)
@@ -181,10 +214,20 @@ def exchange_sheet_layout(options: LayoutOptions) -> Layout:
     })
 
 
-def standard_layout() -> Layout:
-    """L5: the nine standard columns in any order (``closedout_qty``
+def marker_sheet_layout(sheet: MarkerSheet, options: LayoutOptions) -> Layout:
+    """A format given by options; see ``MarkerSheet``."""
+    fields = {name: cell("cells", position) for name, position in sheet.cells}
+    ok = after_marker(sheet.name, options.max_rows) & num(fields["closeout_qty"]).isNotNull()
+    for name in ("exch_cd", "com_cd"):
+        if name in fields:
+            ok = ok & fields[name].isNotNull()
+    return Layout(sheet.name, F.coalesce(ok, F.lit(False)), fields)
+
+
+def standard_layout(options: LayoutOptions) -> Layout:
+    """L5: the nine standard columns in any order (other spellings
     accepted), extra columns ignored, every body row kept."""
-    header = resolved_header()
+    header = resolved_header(spellings=options.header_spellings)
     ok = F.lit(True)
     for name in STANDARD_FIELDS:
         ok = ok & F.array_contains(header, name)
@@ -197,15 +240,15 @@ def standard_layout() -> Layout:
 
 @functools.cache
 def layouts_for(options: LayoutOptions) -> dict[str, Layout]:
-    """The five layouts for ``options``. Column expressions are immutable and
+    """All layouts for ``options``. Column expressions are immutable and
     name columns only, so each set is built once per process and shared."""
     return {
         "L3": product_qty_layout(),
         "L4": account_sheet_layout(),
         "L1": check_sheet_layout(options),
         "L2": exchange_sheet_layout(options),
-        "L5": standard_layout(),
-    }
+        "L5": standard_layout(options),
+    } | {sheet.name: marker_sheet_layout(sheet, options) for sheet in options.marker_sheets}
 
 
 def with_table_facts(body: DataFrame, options: LayoutOptions = LayoutOptions()) -> DataFrame:
@@ -220,7 +263,7 @@ def with_table_facts(body: DataFrame, options: LayoutOptions = LayoutOptions())
     running = table.orderBy("body_idx").rowsBetween(Window.unboundedPreceding, 0)
     joined = F.array_join("cells", " ")
     cols = []
-    for layout, words in tables.MARKER_WORDS.items():
+    for layout, words in options.marker_words.items():
         cond = F.lit(True)
         for w in words:
             cond = cond & joined.contains(w)
@@ -228,7 +271,7 @@ def with_table_facts(body: DataFrame, options: LayoutOptions = LayoutOptions())
     is_account = has_headers(tables.ACCOUNT_SHEET_HEADERS)
     for out, name in ACCOUNT_FIELDS.items():
         value = named("header", "cells", name)
-        if options.fill_merged_cells:
+        if options.fill_merged_cells and name in options.fill_columns:
             value = F.last(value, ignorenulls=True).over(running)
         cols.append(F.when(is_account, value).alias(out))
     return body.select("*", *cols)
@@ -242,14 +285,14 @@ def evaluate_layouts(body: DataFrame, options: LayoutOptions = LayoutOptions())
     """
     specs = layouts_for(options)
     facts = with_table_facts(body, options)
-    flagged = facts.select("*", *[specs[n].yields.alias(f"yields_{n}") for n in LAYOUT_PRIORITY])
+    flagged = facts.select("*", *[specs[n].yields.alias(f"yields_{n}") for n in options.priority])
     table = Window.partitionBy(*TABLE_KEY)
-    any_cols = [F.max(F.col(f"yields_{n}")).over(table).alias(f"any_{n}") for n in LAYOUT_PRIORITY]
+    any_cols = [F.max(F.col(f"yields_{n}")).over(table).alias(f"any_{n}") for n in options.priority]
     with_any = flagged.select("*", *any_cols)
-    winner = F.coalesce(*[F.when(F.col(f"any_{n}"), F.lit(n)) for n in LAYOUT_PRIORITY])
+    winner = F.coalesce(*[F.when(F.col(f"any_{n}"), F.lit(n)) for n in options.priority])
     with_winner = with_any.withColumn("winner", winner)
     is_record = F.lit(False)
-    for n in reversed(LAYOUT_PRIORITY):
+    for n in reversed(options.priority):
         is_record = F.when(F.col("winner") == n, F.col(f"yields_{n}")).otherwise(is_record)
     return with_winner.withColumn("is_record", is_record)
 
@@ -274,7 +317,7 @@ def chosen_records(evaluated: DataFrame, options: LayoutOptions = LayoutOptions(
     fields = {}
     for fname in RECORD_FIELDS:
         expr = F.lit(None).cast("string")
-        for n in reversed(LAYOUT_PRIORITY):
+        for n in reversed(options.priority):
             value = specs[n].fields.get(fname)
             if value is not None:
                 expr = F.when(F.col("winner") == n, value).otherwise(expr)
@@ -286,14 +329,12 @@ def chosen_records(evaluated: DataFrame, options: LayoutOptions = LayoutOptions(
 def rejected_rows(evaluated: DataFrame, options: LayoutOptions = LayoutOptions()) -> DataFrame:
     """Rows the winning layout read but skipped.
 
-    Candidates are the rows after the marker (within the cap) for L1 and L2,
-    and every body row for L3 and L4; L5 keeps every row.
+    Candidates are the rows after the marker (within the cap) for layouts with
+    one, and every body row for L3 and L4; L5 keeps every row.
     """
-    candidate = (
-        ((F.col("winner") == "L1") & after_marker("L1", options.max_rows))
-        | ((F.col("winner") == "L2") & after_marker("L2", options.max_rows))
-        | F.col("winner").isin("L3", "L4")
-    )
+    candidate = F.col("winner").isin("L3", "L4")
+    for n in options.marker_words:
+        candidate = candidate | ((F.col("winner") == n) & after_marker(n, options.max_rows))
     return (evaluated.where(candidate & ~F.col("is_record"))
             .select("file_id", "source_path", "table_idx", "row_idx", F.col("winner").alias("layout"),
                     "cells"))
@@ -305,20 +346,21 @@ def choose_layout(body: DataFrame, options: LayoutOptions = LayoutOptions()) ->
     return chosen_records(evaluate_layouts(body, options), options)
 
 
-def locate_marker_row(facts: DataFrame) -> DataFrame:
+def locate_marker_row(facts: DataFrame, names: Sequence[str] = MARKER_LAYOUTS) -> DataFrame:
     """Per table and marker layout, the first body row holding every marker
     word (null when none does). ``facts`` comes from ``with_table_facts``."""
     per_table = facts.groupBy(*TABLE_KEY).agg(
-        *[F.first(marker_column(n)).alias(n) for n in MARKER_LAYOUTS])
+        *[F.first(marker_column(n)).alias(n) for n in names])
     stacked = F.array(*[
         F.struct(F.lit(n).alias("layout"), F.col(n).cast("long").alias("marker_row"))
-        for n in MARKER_LAYOUTS
+        for n in names
     ])
     return per_table.select(*TABLE_KEY, F.inline(stacked))
 
 
-def rows_after_marker(facts: DataFrame, max_rows: int | None = tables.DEFAULT_MAX_ROWS) -> DataFrame:
+def rows_after_marker(facts: DataFrame, max_rows: int | None = tables.DEFAULT_MAX_ROWS,
+                      names: Sequence[str] = MARKER_LAYOUTS) -> DataFrame:
     """Body rows after each table's marker row, at most ``max_rows`` of them,
     one row per table, marker layout and body row."""
-    parts = [facts.where(after_marker(n, max_rows)).withColumn("layout", F.lit(n)) for n in MARKER_LAYOUTS]
-    return parts[0].unionByName(parts[1])
+    parts = [facts.where(after_marker(n, max_rows)).withColumn("layout", F.lit(n)) for n in names]
+    return functools.reduce(DataFrame.unionByName, parts)

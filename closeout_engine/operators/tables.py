@@ -14,6 +14,8 @@ file one decode task already held.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,8 +36,8 @@ DEFAULT_MAX_ROWS = 100
 # Header names of the account-sheet layout whose merged cells are filled.
 ACCOUNT_SHEET_HEADERS = ("Market", "Product Name", "Closeout Quantity")
 
-QUANTITY_HEADER = "closeout_qty"
-QUANTITY_HEADER_MISSPELT = "closedout_qty"
+# Other spellings of standard header names, each with the name it stands for.
+HEADER_SPELLINGS = (("closedout_qty", "closeout_qty"),)
 
 
 def blank_to_null(rows: DataFrame) -> DataFrame:
@@ -80,30 +82,48 @@ def drop_empty_rows_and_tables(body: DataFrame, pdf_format: str = "pdf") -> Data
     return kept.withColumn("body_idx", F.when(is_pdf, renumbered).otherwise(F.col("row_idx")))
 
 
-def is_misspelt(header: F.Column) -> F.Column:
-    """Whether only the misspelt quantity name is there. Null header cells say
-    nothing about it, while ``array_contains`` alone gives null for them."""
+def used_spellings(header: F.Column, spellings: Sequence[tuple[str, str]]) -> list[F.Column]:
+    """For each spelling, whether it stands for its name in this header.
+
+    It does when the name itself and all spellings of it listed earlier are absent.
+    Null header cells say nothing about it, while ``array_contains`` alone gives
+    null for them.
+    """
     def has(name: str) -> F.Column:
         return F.coalesce(F.array_contains(header, name), F.lit(False))
 
-    return has(QUANTITY_HEADER_MISSPELT) & ~has(QUANTITY_HEADER)
+    used = []
+    for i, (spelling, name) in enumerate(spellings):
+        condition = has(spelling) & ~has(name)
+        for earlier, same in spellings[:i]:
+            if same == name:
+                condition = condition & ~has(earlier)
+        used.append(condition)
+    return used
+
 
+def is_renamed(header: F.Column, spellings: Sequence[tuple[str, str]]) -> F.Column:
+    return F.coalesce(reduce(or_, used_spellings(header, spellings), F.lit(False)), F.lit(False))
 
-def resolved_header(header: str = "header") -> F.Column:
-    """The header with ``closedout_qty`` read as ``closeout_qty`` when the
-    correct name is absent."""
+
+def resolved_header(header: str = "header", spellings: Sequence[tuple[str, str]] = HEADER_SPELLINGS) -> F.Column:
+    """The header with other spellings replaced by the names they stand for."""
     h = F.col(header)
-    return F.when(
-        is_misspelt(h),
-        F.transform(h, lambda x: F.when(x == QUANTITY_HEADER_MISSPELT, F.lit(QUANTITY_HEADER)).otherwise(x)),
-    ).otherwise(h)
+
+    def name_of(x: F.Column) -> F.Column:
+        out = x
+        for (spelling, name), used in zip(spellings, used_spellings(h, spellings)):
+            out = F.when((x == spelling) & used, F.lit(name)).otherwise(out)
+        return out
+
+    return F.when(is_renamed(h, spellings), F.transform(h, name_of)).otherwise(h)
 
 
-def resolve_column_aliases(body: DataFrame) -> DataFrame:
+def resolve_column_aliases(body: DataFrame, spellings: Sequence[tuple[str, str]] = HEADER_SPELLINGS) -> DataFrame:
     """One row per table: its header after aliasing, and whether it changed."""
     tables = body.groupBy(*TABLE_KEY).agg(F.first("header").alias("header"))
-    return tables.select(*TABLE_KEY, resolved_header().alias("header"),
-                         F.coalesce(is_misspelt(F.col("header")), F.lit(False)).alias("renamed"))
+    return tables.select(*TABLE_KEY, resolved_header(spellings=spellings).alias("header"),
+                         is_renamed(F.col("header"), spellings).alias("renamed"))
 
 
 def has_headers(names: Sequence[str], header: str = "header") -> F.Column:

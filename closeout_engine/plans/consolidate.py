@@ -106,7 +106,7 @@ class StatementRun:
 
     @cached_property
     def markers(self) -> DataFrame:
-        return layouts.locate_marker_row(self.evaluated)
+        return layouts.locate_marker_row(self.evaluated, list(self.options.layout.marker_words))
 
     @cached_property
     def records(self) -> DataFrame:
@@ -133,9 +133,9 @@ class StatementRun:
     def table_outcomes(self) -> DataFrame:
         """Per table: winning layout and record count, or unrecognised, and
         rows lost past the marker-layout row cap."""
-        max_rows = self.options.layout.max_rows
-        cut = (((F.col("winner") == "L1") & layouts.beyond_cap("L1", max_rows))
-               | ((F.col("winner") == "L2") & layouts.beyond_cap("L2", max_rows)))
+        cut = F.lit(False)
+        for name in self.options.layout.marker_words:
+            cut = cut | ((F.col("winner") == name) & layouts.beyond_cap(name, self.options.layout.max_rows))
         return (self.evaluated.groupBy(*TABLE_KEY)
                 .agg(F.first("source_path").alias("source_path"),
                      F.first("winner").alias("winner"),

@@ -39,6 +39,11 @@ def _outcome(run):
             for r in run.table_outcomes.collect()}
 
 
+def _rejected(run):
+    rows = consolidate.layouts.rejected_rows(run.evaluated, run.options.layout).collect()
+    return sorted((r.source_path.rsplit("/", 1)[1], r.row_idx) for r in rows)
+
+
 def test_row_cap_after_marker(consolidate_files):
     rows = "".join(f"{i},CME,ES,2026,06,,1\n" for i in range(1, 102))
     bad_first = "".join(f"{i},CME,ES,2026,06,,{'x' if i == 1 else 1}\n" for i in range(1, 102))
@@ -159,3 +164,26 @@ def test_out_of_scope_files_are_skipped(consolidate_files, spark, tmp_path):
     from closeout_engine.sources.statements import scan_statement_files
     names = sorted(r.source_file for r in scan_statement_files(files).collect())
     assert names == ["a.csv"]
+
+
+def test_new_formats_by_options_alone(spark, spec, tmp_path):
+    sheet = consolidate.layouts.MarkerSheet(
+        "desk_note", ("Venue", "Lots"), (("exch_cd", 0), ("com_cd", 1), ("contract_date", 2), ("closeout_qty", 3)))
+    standard = "client_no,com_type,exch_cd,com_cd,contract_date,counter_party,traded_strike_price,call_put,"
+    landing = write_landing(tmp_path, {
+        "note.csv": "Desk note,,,\nVenue,Contract,Month,Lots\nCME,ES,2026-06,4\nCME,,2026-06,5\nCME,ES,2026-06,x\n",
+        "respelt.csv": standard + "lots_closed,\nA1,F,CME,ES,2026-06,B,,,6,\n",
+        "both.csv": standard + "lots_closed,closeout_qty\nA1,F,CME,ES,2026-06,B,,,7,8\n",
+        "account.csv": "Account Number,Market,Product Name,Closeout Quantity\nA1,CME,ES,1\n,CME,ES,2\n,,ES,3\n",
+    })
+    options = consolidate.ConsolidateOptions(layout=consolidate.layouts.LayoutOptions(
+        marker_sheets=(sheet,), fill_columns=("Account Number",),
+        header_spellings=(("closedout_qty", "closeout_qty"), ("lots_closed", "closeout_qty"))))
+    run = consolidate.StatementRun(read_landing_folder(spark, str(landing)), None, spec, options)
+    assert _outcome(run) == {"note.csv": ("desk_note", 1, 0), "respelt.csv": ("L5", 1, 0), "both.csv": ("L5", 1, 0),
+                             "account.csv": ("L4", 2, 0)}
+    assert sorted((r.source_file, r.client_no, r.closeout_qty) for r in run.result.collect()) == [
+        ("account.csv", "A1", 1.0), ("account.csv", "A1", 2.0), ("both.csv", "A1", 8.0), ("note.csv", None, 4.0),
+        ("respelt.csv", "A1", 6.0)]
+    assert {r.marker_row for r in run.markers.where("layout = 'desk_note'").collect()} == {1, None}
+    assert _rejected(run) == [("account.csv", 3), ("note.csv", 3), ("note.csv", 4)]
