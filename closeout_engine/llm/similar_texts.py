@@ -30,6 +30,7 @@ BANDS, ROWS = 36, 3
 # Each key's documents are compared with the first of them in so many random orders.
 ORDERS = 3
 SLICE_BYTES = 1 << 20
+SKETCH = "doc_id long, n_shingles long, mark binary, keys array<long>"
 MEMBERS_PER_TASK = 1_000
 # A query with more members is compared with them in several parts.
 MEMBERS_PER_PART = 100
@@ -138,8 +139,7 @@ def similar_texts(docs: DataFrame, percent: int = 75) -> DataFrame:
     """
     texts = docs.where(docs["doc_id"].isNotNull()).select(docs["doc_id"].cast("long").alias("doc_id"),
                                                           text_of(docs["text"]).alias("text"))
-    sets = stored(texts.mapInArrow(sketched, "doc_id long, n_shingles long, mark binary, keys array<long>"),
-                  "text-sketches")
+    sets = stored(texts.mapInArrow(sketched, SKETCH), "text-sketches")
     filled = sets.where("n_shingles > 0")
     same = ["n_shingles", "mark"]
     firsts = stored(filled.groupBy(*same).agg(F.min("doc_id").alias("first_id"), F.first("keys").alias("keys")),

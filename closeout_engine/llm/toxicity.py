@@ -8,8 +8,9 @@ documents.
 
 Words are compressed as fixed 16-byte codes, not as letters. A word that a
 dictionary knows is then one long match, and words that only share letters
-don't match at all. Each dictionary is made of the words that set its class
-apart, with the strongest last, where matches cost least.
+don't match at all. Each dictionary is made of all the words that surely set its
+class apart, with the strongest last, where matches cost least. Copies of a text,
+also slightly changed ones, say no more about a word than one of them.
 """
 
 from __future__ import annotations
@@ -25,15 +26,21 @@ from pyspark.sql import functions as F
 from closeout_engine.llm.common import read_table, slices, text_of
 from closeout_engine.llm.hashed_words import LETTERS, scrambled, word_hashes
 from closeout_engine.llm.labelled import labelled_sample
+from closeout_engine.llm.similar_texts import SKETCH, sketched
 
 WINDOW_WORDS = 8
 # Bytes by which the toxic dictionary must win for a window to count.
 CLEAR_GAIN = 6
 # Window counts from here on are taken as one level.
 TOP_LEVEL = 4
-DICTIONARY_WORDS = 32
-# A word belongs to a dictionary only if its class has it this many times as often.
+# The usual size of a zstandard dictionary, 110 KB, in words.
+DICTIONARY_WORDS = 7_040
+# A word belongs to a dictionary only if its class has it this many times as often,
+# also if it was found in so many standard deviations fewer texts.
 TIMES_MORE = 3
+DEVIATIONS = 2
+# Texts that share one of their least hashes in so many keys at once are copies.
+KEYS_JOINED = 3
 SLICE_BYTES = 1 << 20
 
 
@@ -68,36 +75,62 @@ def telling_windows(df: DataFrame, text_col: str, name: str, ordinary: list[int]
     return df.select(*kept, text_of(df[text_col]).alias(text_col)).mapInArrow(count, schema)
 
 
+def copy_groups(sample: DataFrame) -> dict[int, int]:
+    """The group of near copies that each text belongs to, by the hashes of the texts."""
+    texts = sample.select(F.xxhash64("text").alias("doc_id"), "text").dropDuplicates(["doc_id"])
+    rows = texts.mapInArrow(sketched, SKETCH).select("doc_id", "keys").toArrow()
+    parent: dict[int, int] = {}
+
+    def root(item: int) -> int:
+        while parent.setdefault(item, item) != item:
+            parent[item] = item = parent[parent[item]]
+        return item
+
+    first_of: dict[tuple, int] = {}
+    for text, keys in zip(rows.column("doc_id").to_pylist(), rows.column("keys").to_pylist()):
+        for at in range(0, len(keys), KEYS_JOINED):
+            parent[root(text)] = root(first_of.setdefault((at, *keys[at:at + KEYS_JOINED]), text))
+    return {text: root(text) for text in list(parent)}
+
+
 def class_words(sample: DataFrame, n_words: int) -> tuple[list[int], list[int]]:
     """The words that set ordinary and toxic documents apart, strongest first.
 
-    A word's strength in a class is the share of the class's documents that
-    have it, times the logarithm of how much larger that share is than in the
-    other class.
+    A word's strength in a class is the share of the class's texts that have it,
+    times the logarithm of how much larger that share is than in the other class.
+    Near copies count as one text.
     """
+    group_of = copy_groups(sample)
+
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text", SLICE_BYTES):
             hashes, texts = word_hashes(part.column("text"), LETTERS)
             own = [np.unique(hashes[a:b]).view(np.int64) for a, b in zip(texts, texts[1:])]
-            labels = np.repeat(part.column("label").to_numpy(), [len(w) for w in own])
-            yield pa.RecordBatch.from_arrays([pa.array(labels, pa.int32()), pa.array(np.concatenate(own), pa.int64())],
-                                             ["label", "word"])
-
-    totals = {r.label: r["count"] for r in sample.groupBy("label").count().collect()}
-    with_word = (sample.mapInArrow(words, "label int, word long").groupBy("word")
+            counts = [len(w) for w in own]
+            groups = [group_of.get(t, t) for t in part.column("text_hash").to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.repeat(part.column("label").to_numpy(), counts), pa.int32()),
+                 pa.array(np.repeat(np.array(groups, np.int64), counts), pa.int64()),
+                 pa.array(np.concatenate(own), pa.int64())], ["label", "copies", "word"])
+
+    hashed = sample.withColumn("text_hash", F.xxhash64("text"))
+    groups = {label: {group_of.get(r.text_hash, r.text_hash) for r in rows} for label, rows in
+              ((n, hashed.where(F.col("label") == n).select("text_hash").distinct().collect()) for n in (0, 1))}
+    n_ordinary, n_toxic = (max(1, len(groups[n])) for n in (0, 1))
+    with_word = (hashed.mapInArrow(words, "label int, copies long, word long").distinct().groupBy("word")
                  .agg(F.count(F.when(F.col("label") == 0, 1)).alias("ordinary"),
-                      F.count(F.when(F.col("label") == 1, 1)).alias("toxic")))
-    shares = with_word.select("word", (F.col("ordinary") / max(1, totals.get(0, 0))).alias("ordinary"),
-                              (F.col("toxic") / max(1, totals.get(1, 0))).alias("toxic")).cache()
-
-    def strongest(own: str, other: str) -> list[int]:
-        strength = F.col(own) * F.log((F.col(own) + 0.001) / (F.col(other) + 0.001))
-        apart = F.col(own) >= TIMES_MORE * F.col(other)
-        rows = shares.where(apart & (F.col(own) > 0)).orderBy(strength.desc(), "word").limit(n_words).collect()
+                      F.count(F.when(F.col("label") == 1, 1)).alias("toxic")).cache())
+
+    def strongest(own: str, n_own: int, other: str, n_other: int) -> list[int]:
+        share, elsewhere = F.col(own) / n_own, F.col(other) / n_other
+        surely = (F.col(own) - DEVIATIONS * F.sqrt(own)) / n_own
+        strength = share * F.log((share + 0.001) / (elsewhere + 0.001))
+        rows = (with_word.where(surely >= TIMES_MORE * (F.col(other) + 1) / n_other)
+                .orderBy(strength.desc(), "word").limit(n_words).collect())
         return [r.word for r in rows]
 
-    found = strongest("ordinary", "toxic"), strongest("toxic", "ordinary")
-    shares.unpersist()
+    found = (strongest("ordinary", n_ordinary, "toxic", n_toxic), strongest("toxic", n_toxic, "ordinary", n_ordinary))
+    with_word.unpersist()
     return found
 
 

@@ -1,4 +1,5 @@
 import random
+import re
 
 import pytest
 from rows import documents
@@ -55,6 +56,22 @@ def test_toxicity_of_held_out_documents(spark, corpus):
     assert rows[600].score == min(r.score for r in rows.values())
 
 
+def test_many_insults_and_a_copied_toxic_text(spark):
+    # Made-up texts: 50 invented insults, and copies of one toxic text with 60 words of its own.
+    texts, _, _ = invented(3, 1000)
+    rng, insults = random.Random(5), [f"in{a}{b}sult" for a in "abcdefghij" for b in "vwxyz"]
+    texts = [re.sub("fool|rotten|liar", "mumu", t) for t in texts]
+    rude = [int(i % 3 == 0) for i in range(len(texts))]
+    own = " ".join(f"own{a}{b}" for a in "abcdefghij" for b in "klmnop")
+    for i, toxic in enumerate(rude):
+        if toxic:
+            texts[i] += " " + " ".join(rng.sample(insults, 3))
+        if toxic and i < 800 and i % 2:
+            texts[i] = f"{own} number {'x' * (i % 7)}"
+    rows = {r.doc_id: r.score for r in toxicity(documents(spark, texts), labels(spark, rude, 800)).collect()}
+    assert sum((rows[i] >= 0.5) == (rude[i] == 1) for i in range(800, 1000)) >= 190
+
+
 def test_no_rows_and_no_labels(spark, corpus):
     docs, grades, _ = corpus
     none, few = labels(spark, [], 0), docs.limit(3)
