@@ -5,7 +5,9 @@ likely similar. They are dealt into groups around a few of them, the group's
 queries. For each group a matrix holds which shingle belongs to which member. Its
 union bounds what a query can have in common with any member, and only a group
 whose bound reaches the wanted similarity is opened, with exact counts for every
-member. Equal shingle sets are taken as one document from the start.
+member. Where a key's documents are still in several components after that, all
+that may link two components are compared, block by block. Equal shingle sets are
+taken as one document from the start.
 
 With BANDS keys of ROWS hashes, two texts of similarity 0.75 share no key once in
 300 million such pairs, and of 0.8 once in 10**12.
@@ -27,13 +29,15 @@ from closeout_engine.operators.components import connected_components
 
 WORDS = 5
 BANDS, ROWS = 36, 3
-# Each key's documents are compared with the first of them in so many random orders.
+# Each key's documents are first compared with the first of them in so many random orders.
 ORDERS = 3
 SLICE_BYTES = 1 << 20
 SKETCH = "doc_id long, n_shingles long, mark binary, keys array<long>"
 MEMBERS_PER_TASK = 1_000
 # A query with more members is compared with them in several parts.
 MEMBERS_PER_PART = 100
+# Two blocks of documents are compared through a table of their shingles, a stretch at a time.
+BLOCK, STRETCH = 250, 4096
 FACTORS, SHIFTS = np.random.Generator(np.random.PCG64(7)).integers(
     1, 2**63, (2, BANDS * ROWS, 1), dtype=np.uint64) | np.uint64(1)
 
@@ -121,6 +125,66 @@ def verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
                   .groupBy("task").applyInArrow(opened_groups(percent), "query long, doc_id long"), "text-links")
 
 
+def linked_labels(percent: int):
+    """Compare all askers of each meeting with its other documents; link the labels of those alike."""
+    def run(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks().sort_by([(c, "ascending") for c in ("key", "ask_part", "part")])
+        place = np.stack([table.column(c).to_numpy() for c in ("key", "ask_part", "part")])
+        label, asks = table.column("label").to_numpy(), table.column("asks").to_numpy()
+        cuts = np.flatnonzero(np.concatenate([[True], (np.diff(place) != 0).any(axis=0), [True]]))
+        links = set()
+        for a, b in zip(cuts.tolist(), cuts[1:].tolist()):
+            sets = list(shingle_sets(table.column("text").slice(a, b - a).combine_chunks()))
+            sizes, asking, labels = np.array([len(s) for s in sets]), asks[a:b], label[a:b]
+            _, at, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+            owner, several = np.repeat(np.arange(len(sets)), sizes), times > 1
+            owner, at = owner[several[at]], (np.cumsum(several) - 1)[at[several[at]]]
+            order = np.argsort(at, kind="stable")
+            owner, at = owner[order], at[order]
+            common = np.zeros((asking.sum(), (~asking).sum()), np.float32)
+            for start in range(0, int(several.sum()), STRETCH):
+                low, high = np.searchsorted(at, [start, start + STRETCH])
+                has = np.zeros((len(sets), STRETCH), np.float32)
+                has[owner[low:high], at[low:high] - start] = 1
+                common += has[asking] @ has[~asking].T
+            alike = 100 * common >= percent * (sizes[asking][:, None] + sizes[~asking] - common)
+            i, j = np.nonzero(alike & (labels[asking][:, None] != labels[~asking]))
+            links.update(zip(labels[asking][i].tolist(), labels[~asking][j].tolist()))
+        return pa.table([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], ["query", "doc_id"])
+    return run
+
+
+def links_between(postings: DataFrame, joined: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Links between components (``query``, ``doc_id``) whose documents share a key.
+
+    In every key, the documents outside its most frequent component ask all others.
+    """
+    labelled = stored(postings.join(joined, "doc_id", "left")
+                      .select("key", "doc_id", F.coalesce("component", "doc_id").alias("label")), "text-labels")
+    # Of two documents, one has been compared with the other already.
+    mixed = (labelled.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("label").alias("low"),
+                                         F.max("label").alias("high"), F.mode("label", True).alias("main"))
+             .where("n > 2 and low != high").select("key", "main"))
+    members = stored(joined_spread(labelled, mixed, ["key"], "doc_id")
+                     .select("key", "doc_id", "label", (F.col("label") != F.col("main")).alias("asks")), "text-mixed")
+    parts = members.groupBy("key").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("parts"),
+                                       F.ceil(F.count_if("asks") / BLOCK).alias("ask_parts"))
+    dealt = joined_spread(members, parts, ["key"], "doc_id")
+
+    def sent(rows: DataFrame, asks: bool, own: str, other: str) -> DataFrame:
+        place = {own: F.pmod(F.xxhash64("doc_id"), f"{own}s"),
+                 other: F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"{other}s") - 1))}
+        return rows.select("key", "doc_id", "label", F.lit(asks).alias("asks"),
+                           *[place[c].alias(c) for c in ("ask_part", "part")])
+
+    meetings = stored(sent(dealt.where("asks"), True, "ask_part", "part")
+                      .union(sent(dealt, False, "part", "ask_part")), "text-meetings")
+    n = max(8, math.ceil(meetings.count() / MEMBERS_PER_TASK))
+    return stored(meetings.join(texts, "doc_id")
+                  .withColumn("task", F.pmod(F.xxhash64("key", "ask_part", "part"), F.lit(n)))
+                  .groupBy("task").applyInArrow(linked_labels(percent), "query long, doc_id long"), "text-more-links")
+
+
 def component_of(links: DataFrame) -> DataFrame:
     """``doc_id`` and ``component`` of all documents that have a link."""
     both = links.select("doc_id", "query").union(links.select(F.col("query").alias("doc_id"), "query"))
@@ -166,7 +230,11 @@ def similar_texts(docs: DataFrame, percent: int = 75) -> DataFrame:
              .join(joined.select(F.col("doc_id").alias("query"), F.col("component").alias("other")), "query", "left")
              .where(F.col("own") != F.coalesce("other", "query")).select("doc_id", "query"))
     links = links.union(verified(apart, texts, percent).select("query", "doc_id"))
-    found = (firsts.join(component_of(links), F.col("first_id") == F.col("doc_id"), "left")
+    joined = component_of(links)
+    more = links_between(postings, joined, texts, percent)
+    if not more.isEmpty():
+        joined = component_of(links.union(more))
+    found = (firsts.join(joined, F.col("first_id") == F.col("doc_id"), "left")
              .select(*same, F.coalesce("component", "first_id").alias("component_id")))
     return (joined_spread(filled.select("doc_id", *same), found, same, "doc_id")
             .select("doc_id", "n_shingles", "component_id")

@@ -48,5 +48,18 @@ def test_same_groups_as_comparing_all_pairs(spark):
     assert {r.doc_id for r in kept.collect()} == {i for i, row in by_hand(texts).items() if row[1] == i}
 
 
+def test_links_within_a_large_family_of_one_template(spark):
+    # Invented texts: one template with four words changed in each, mostly just too different to link.
+    rng, texts = random.Random(8), []
+    for i in range(400):
+        words = [f"w{j}" for j in range(200)]
+        for place in rng.sample(range(5, 195, 5), 4):
+            words[place] = f"own{i}at{place}"
+        texts.append(" ".join(words))
+    expected = by_hand(texts)
+    assert 100 < len({group for _, group in expected.values()}) < 400
+    assert found(similar_texts(documents(spark, texts))) == expected
+
+
 def test_no_rows(spark):
     assert similar_texts(documents(spark, [])).count() == 0
