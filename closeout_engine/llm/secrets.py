@@ -3,8 +3,9 @@
 Patterns find assignments to secret names, access keys and long hexadecimal
 strings. Other long strings of mixed letters and digits may be keys as well,
 or examples that everybody copies. That shows only over the whole corpus: each
-candidate is counted by the documents and the owners that have it. Strings of
-a single owner are reported too; those that many owners share are examples.
+candidate is counted by the different texts and the owners that have it, where
+copies of a text count once, for one owner. Strings that many texts or owners
+share are examples; all others are reported too.
 Only built-in column functions are used.
 """
 
@@ -24,8 +25,9 @@ KINDS = {
     "key": (r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{24,}", 0, 24),
 }
 ADDED = "key"
-# From this many owners on, a string is a widely copied example.
+# From this many owners or different texts on, a string is a widely copied example.
 EXAMPLE_OWNERS = 3
+EXAMPLE_TEXTS = 10
 
 
 def spans(matches: Column, gaps: Column, kind: str) -> Column:
@@ -56,9 +58,9 @@ def find_secrets(docs: DataFrame, owner_col: str = "source") -> DataFrame:
     """Find secrets in every whole text of ``docs``.
 
     Returns one row per row of ``docs``: ``doc_id``; ``base``, the spans of the
-    three fixed kinds; ``spans``, which adds long mixed strings that only one
-    owner has; and ``examples``, how many of the spans found are strings shared
-    by at least three owners. A span has ``start`` and ``end`` (code points, end
+    three fixed kinds; ``spans``, which adds long mixed strings that are no
+    examples; and ``examples``, how many of the spans found are strings shared by
+    at least three owners or ten different texts. A span has ``start`` and ``end`` (code points, end
     exclusive) and ``order``, its kind's place in ``KINDS``. Null texts count as
     empty, and a null owner is an owner. Rows that repeat an id are expected to
     repeat the text. Other columns are not read.
@@ -68,26 +70,28 @@ def find_secrets(docs: DataFrame, owner_col: str = "source") -> DataFrame:
                         text_of(docs["text"]).alias("text"))
     matched = texts.select("*", *[F.regexp_extract_all("text", F.lit(KINDS[k][0]), F.lit(0)).alias(k) for k in KINDS])
     none = F.array().cast("array<struct<start:int,order:int,end:int,size:int,value:bigint>>")
-    found = stored(matched.select("doc_id", "owner", F.array_sort(F.concat(*[
+    found = stored(matched.select("doc_id", "owner", F.xxhash64("text").alias("text_hash"), F.array_sort(F.concat(*[
         F.when(F.size(k) > 0, spans(F.col(k), F.split("text", KINDS[k][0], -1), k)).otherwise(none)
         for k in KINDS])).alias("all")), "secret-spans")
 
     strings = (found.where(F.size("all") > 0).dropDuplicates(["doc_id"])
-               .select("doc_id", "owner", F.explode("all").alias("span"))
+               .select("doc_id", "owner", "text_hash", F.explode("all").alias("span"))
                .withColumn("value", F.col("span.value")))
-    owners = (strings.groupBy("value", "owner").agg(F.lit(1).alias("one"))
-              .groupBy("value").agg(F.count(F.lit(1)).alias("owners")))
+    spread = (strings.groupBy("value", "text_hash").agg(F.min("owner").alias("owner"))
+              .groupBy("value", "owner").agg(F.count(F.lit(1)).alias("texts"))
+              .groupBy("value").agg(((F.count(F.lit(1)) >= EXAMPLE_OWNERS) | (F.sum("texts") >= EXAMPLE_TEXTS))
+                                    .alias("example")))
     added = list(KINDS).index(ADDED)
-    per_doc = (joined_spread(strings, owners, ["value"], "doc_id")
-               .groupBy("doc_id").agg(F.collect_list(F.struct("span", "owners")).alias("counted")))
+    per_doc = (joined_spread(strings, spread, ["value"], "doc_id")
+               .groupBy("doc_id").agg(F.collect_list(F.struct("span", "example")).alias("counted")))
     base = F.filter("all", lambda s: s["order"] != added)
     own = F.transform(F.filter(F.coalesce("counted", F.array()), lambda c: (c["span"]["order"] == added)
-                               & (c["owners"] == 1)), lambda c: c["span"])
+                               & ~c["example"]), lambda c: c["span"])
     # What a base span covers already isn't added again.
     fresh = F.filter(own, lambda s: ~F.exists(base, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
     return (found.join(per_doc, "doc_id", "left")
             .select("doc_id", base.alias("base"), F.array_sort(F.concat(base, fresh)).alias("spans"),
-                    F.size(F.filter(F.coalesce("counted", F.array()), lambda c: c["owners"] >= EXAMPLE_OWNERS))
+                    F.size(F.filter(F.coalesce("counted", F.array()), lambda c: c["example"]))
                     .alias("examples")))
 
 

@@ -34,6 +34,15 @@ def test_base_spans_and_owners(spark):
     assert find_secrets(documents(spark, [])).count() == 0
 
 
+def test_copied_texts_and_examples_of_one_owner(spark):
+    # Invented keys: one in a text that four owners copied, one in two owners' texts, one all over a single owner's.
+    copied, two, example = (f"{name}0123456789abcdefghXYZ" for name in ("copied", "shared", "sample"))
+    texts = [copied] * 4 + [f"{two} a", f"{two} b"] + [f"{example} {i}" for i in range(12)]
+    docs = documents(spark, texts, sources=[*"abcd", *"ab", *"a" * 12])
+    rows = {r.doc_id: (len(r.spans), r.examples) for r in find_secrets(docs).collect()}
+    assert rows == {i: (1, 0) if i < 6 else (0, 1) for i in range(18)}
+
+
 def pairs(line):
     words = [w for w in re.split(r"[\W_]+", line.lower()) if w]
     return set(zip(words, words[1:]))
