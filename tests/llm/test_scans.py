@@ -4,7 +4,7 @@ import re
 from pyspark.sql import functions as F
 from rows import documents
 
-from closeout_engine.llm.licences import NOTICES, find_licences
+from closeout_engine.llm.licences import LONG_NOTICES, NOTICES, find_licences
 from closeout_engine.llm.secrets import KINDS, find_secrets, written
 from closeout_engine.llm.vector_search import nearest
 
@@ -63,6 +63,16 @@ def test_licence_lines(spark):
     assert find_licences(documents(spark, [])).count() == 0
 
 
+def test_notices_within_and_across_lines(spark):
+    texts = ["It was late. Licensed under the Apache License, Version 2.0. They went home then.",
+             "first\nThis work is licensed under the GNU General\nPublic License, version 3. And so on, for long.",
+             "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
+             "The MIT License (MIT)\n\nCopyright (c) someone\n\n" + LONG_NOTICES["MIT"],
+             "/*\n * " + LONG_NOTICES["GPL-3.0"].replace("\n", "\n * ") + "\n */", "no licence is under the sun"]
+    found = sorted((r.doc_id, r.line, r.licence) for r in find_licences(documents(spark, texts)).collect())
+    assert found == [(0, 1, "Apache-2.0"), (1, 2, "GPL-3.0"), (2, 1, "BSD-3-Clause"), (3, 5, "MIT"), (4, 2, "GPL-3.0")]
+
+
 def test_nearest_vectors(spark):
     rows = [(i, [math.sin(i * j % 97) / (1 + j % 5) for j in range(1, 41)]) for i in range(500)]
     rows += [(500, None), (501, [1.0, None] * 20), (502, [float("nan")] * 40), (503, [float("inf")] * 40), (504, rows[7][1])]
