@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closeout_engine.llm.common import SPACES, read_table, text_of
+from closeout_engine.llm.common import SPACES, free_name, read_table, text_of
 
 # Salt groups per digest. They are kept as the bits of one long, so 64 at most.
 SALTS = 64
@@ -66,9 +66,17 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 
 def without_copies(docs: DataFrame) -> DataFrame:
-    """Keep the first document of every group of exact copies, with all its columns."""
-    kept = exact_copies(docs).where("kept").select(F.col("id").alias("doc_id"))
-    return docs.join(kept.distinct(), "doc_id", "left_semi")
+    """Keep one row of every group of exact copies, with all its columns.
+
+    It is a row of the smallest id. Rows without an id stay if no row with an id
+    has their text, one for each text.
+    """
+    id_hash, digest = free_name(docs, "id_hash"), free_name(docs, "text_digest")
+    # The hash of a missing id is a number too, so those rows find their match.
+    kept = exact_copies(docs).where("kept").select(F.xxhash64("id").alias(id_hash), F.col("digest").alias(digest))
+    return (docs.withColumn(id_hash, F.xxhash64("doc_id")).withColumn(digest, F.sha2(normalised(docs["text"]), 256))
+            .join(kept.distinct(), [id_hash, digest], "left_semi")
+            .dropDuplicates([id_hash, digest]).select(*docs.columns))
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -50,3 +50,9 @@ def test_first_copies_keep_all_columns(spark):
     kept = without_copies(docs)
     assert kept.columns == docs.columns
     assert {r.doc_id for r in kept.collect()} == {i for i, row in expected(TEXTS).items() if row[2]}
+
+
+def test_repeated_rows_and_missing_ids(spark):
+    rows = [(1, "a"), (1, "a"), (1, "own"), (2, "a"), (None, "a"), (None, "b"), (None, "b"), (None, "c"), (3, "c")]
+    kept = without_copies(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(kept.collect(), key=lambda r: r.text) == [(1, "a"), (None, "b"), (3, "c"), (1, "own")]
