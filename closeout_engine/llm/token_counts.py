@@ -1,9 +1,10 @@
 """Token counts of texts, without their tokens.
 
-Batches of whole texts are encoded on the executors, and only their lengths come
-back. A batch holds about as many bytes as any other, whatever the number of its
-texts. Long texts are cut where no token can lie across the cut, so a task never
-holds the tokens of more than a batch.
+Texts are encoded in batches on the executors, and only their lengths come back.
+They are cut where no token can lie across the cut: at white space and, in long
+stretches without any, at some other places. Equal pieces of a batch of texts are
+encoded once. Batches are balanced by bytes, whatever the number of texts or
+pieces, so a task never holds the tokens of more than a batch.
 """
 
 from __future__ import annotations
@@ -23,13 +24,13 @@ from tokenizers import Tokenizer
 
 from closeout_engine.llm.common import free_name, read_table, slices, text_of
 
-SLICE_BYTES = 4 << 20
-# Characters encoded at once, and in a piece of a long text.
+SLICE_BYTES = 8 << 20
+# Characters encoded at once, and in a piece of a long stretch without white space.
 BATCH_CHARACTERS = 256 << 10
 PIECE_CHARACTERS = 32 << 10
-# Word vocabularies join neither what white space parts, nor a digit and a letter,
-# nor a mark of Chinese text and what follows it.
-SAFE_END = re.compile(r"\S(?=[ \t\n\r])|[0-9](?=[A-Za-z])|[、。，](?=[^\W_])")
+# Besides what white space parts, word vocabularies join neither a digit and a
+# letter, nor a mark of Chinese text and what follows it.
+SAFE_END = re.compile(r"[0-9](?=[A-Za-z])|[、。，](?=[^\W_])")
 
 
 def default_vocabulary() -> str:
@@ -55,7 +56,7 @@ def pieces(text: str, size: int = PIECE_CHARACTERS) -> Iterator[str]:
     yield text[start:]
 
 
-def token_counts(texts: list[str], encoder: Tokenizer) -> np.ndarray:
+def encoded_lengths(texts: list[str], encoder: Tokenizer) -> np.ndarray:
     """The number of tokens of every text, encoded in batches of about equal size."""
     counts = np.zeros(len(texts), np.int64)
     waiting, owners, held = [], [], 0
@@ -76,6 +77,15 @@ def token_counts(texts: list[str], encoder: Tokenizer) -> np.ndarray:
     return counts
 
 
+def token_counts(texts: pa.Array, encoder: Tokenizer) -> np.ndarray:
+    """The number of tokens of every text of a column without nulls."""
+    lists = pc.ascii_split_whitespace(texts)
+    coded = pc.list_flatten(lists).dictionary_encode()
+    lengths = encoded_lengths(coded.dictionary.to_pylist(), encoder)[coded.indices.to_numpy()]
+    # Sums of whole numbers below 2**53 are exact in doubles.
+    return np.bincount(pc.list_parent_indices(lists).to_numpy(), lengths, len(texts)).astype(np.int64)
+
+
 def with_token_counts(docs: DataFrame, text_col: str = "text", vocabulary_path: str | None = None) -> DataFrame:
     """Replace the text by its size: ``n_bytes`` in UTF-8 and ``n_tokens``.
 
@@ -92,7 +102,7 @@ def with_token_counts(docs: DataFrame, text_col: str = "text", vocabulary_path:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, given, SLICE_BYTES):
             texts = part.column(given)
-            counts = token_counts(texts.to_pylist(), tokenizer(path))
+            counts = token_counts(texts, tokenizer(path))
             yield pa.RecordBatch.from_arrays(
                 [*[part.column(c) for c in names], pc.binary_length(texts).cast(pa.int64()), pa.array(counts)],
                 [*names, "n_bytes", "n_tokens"])

@@ -8,7 +8,7 @@ from closeout_engine.llm import token_counts
 from closeout_engine.llm.token_counts import default_vocabulary, with_token_counts
 
 # Invented text: words, digits, marks, several kinds of white space and special strings.
-PIECES = ["The", "end", "ing", " ", " ", "\n", "\t", " ", "　", "12", "'s", "'S", "!", "é", "é", "中文",
+PIECES = ["The", "end", "ing", " ", " ", "\n", "\t", "\x0b", "\x0c\r", "\x1c", "\x85", " ", "　", "12", "'s", "'S", "!", "é", "é", "中文",
           "。", "，", "Σ", "½", "_", "<|endoftext|>", "<|startoftext|>", "aaaa"]
 
 
