@@ -5,24 +5,20 @@ The table is Parquet partitioned by ``business_date`` and keyed by
 the batch with the one already stored:
 
 * newer: the file's stored lines are replaced by the batch's lines, so lines
-  the new delivery lacks disappear;
+  the new delivery lacks disappear, whatever business dates they had;
 * equal: the batch's lines are added (a delivery may arrive in pieces), and
   lines already stored stay as they are;
 * older: nothing changes.
 
-Merging the same rows again changes nothing. A merge reads and rewrites only
-the business dates its rows belong to. It writes them to a new folder, together
-with a list of which folder holds each date, and moves that folder to its place
-as ``version=<n>`` in one step. Readers follow the newest list, so a merge that
-is stopped at any moment leaves the table as it was. Folders of earlier versions
-are left alone: queries that began before a merge still read them. One job at a
-time may merge into a table. Lines the consolidation drops are kept with a
+Merging the same rows again changes nothing. Beside its lines, the table records
+which deliveries were merged and their business dates. A merge reads and rewrites
+only the dates that its files have or had lines on, and becomes visible in one
+step (see ``versioned_folders``). Lines the consolidation drops are kept with a
 ``reason``, so the quarantine is read from the same table.
 """
 
 from __future__ import annotations
 
-import uuid
 from functools import cached_property
 
 from pyspark import StorageLevel
@@ -32,18 +28,21 @@ from pyspark.sql import types as T
 
 from closeout_engine.operators import feed as feed_ops
 from closeout_engine.plans import consolidate
-from closeout_engine.sinks import files
+from closeout_engine.sinks.versioned_folders import VersionedFolders
 
 PARTITION = "business_date"
 
-VERSION = "version"
-NO_DATE = "__HIVE_DEFAULT_PARTITION__"
-
 STORED_COLUMNS = (
     ["feed_file", "line_no", "received_at", "reason", "raw_qty"]
     + list(consolidate.RESULT_COLUMNS)
 )
 
+# The side table of merged deliveries. Every so many versions it is written whole,
+# in between only with what a merge adds.
+DELIVERIES = "deliveries"
+DELIVERIES_SCHEMA = "feed_file string, received_at timestamp, business_date date"
+WHOLE_EVERY = 20
+
 
 def process_lines(lines: DataFrame, lookup: DataFrame,
                   options: consolidate.ConsolidateOptions | None = None) -> DataFrame:
@@ -63,57 +62,24 @@ def process_lines(lines: DataFrame, lookup: DataFrame,
 
 
 def dates_of(rows: DataFrame) -> list:
-    """The business dates of a batch. There are no more of them than days, and as
+    """The business dates of some rows. There are no more of them than days, and as
     plain values they let Spark skip all other dates' folders."""
     return [r[0] for r in rows.select(PARTITION).distinct().collect()]
 
 
-def folder_of(date: object) -> str:
-    """The name Spark gives the folder of a business date."""
-    return f"{PARTITION}={NO_DATE if date is None else date}"
-
-
-def by_date(rows: DataFrame, files_per_date: int = 4) -> DataFrame:
-    """Bring each date's lines together, so that a date gets few files, not one per task."""
-    return rows.repartition(PARTITION, F.pmod(F.hash("feed_file"), F.lit(files_per_date)))
-
-
 class DeliveryTable:
     """Feed lines of each file's latest merged delivery, with cleaned values."""
 
     def __init__(self, spark: SparkSession, path: str, lookup: DataFrame,
                  options: consolidate.ConsolidateOptions | None = None):
         self.spark = spark
-        self.path = path.rstrip("/")
+        self.folders = VersionedFolders(spark, path, PARTITION)
         self.lookup = lookup
         self.options = options or consolidate.ConsolidateOptions()
 
-    def _newest_version(self) -> int:
-        """The number of the last finished merge, or 0 for a new table."""
-        names = files.list_names(self.spark, self.path)
-        return max((int(n.split("=")[1]) for n in names if n.startswith(f"{VERSION}=")), default=0)
-
-    def _date_folders(self, version: int) -> dict[str, int]:
-        """Each date's folder name and the version that holds it: one entry per day at most."""
-        if not version:
-            return {}
-        listed = self.spark.read.schema("folder string, held_by long").parquet(f"{self.path}/{VERSION}={version}/dates")
-        return {r.folder: r.held_by for r in listed.collect()}
-
-    def _read_folders(self, folders: dict[str, int]) -> DataFrame | None:
-        if not folders:
-            return None
-        schema = T.StructType([*self.schema, T.StructField(VERSION, T.LongType())])
-        return (self.spark.read.schema(schema).option("basePath", self.path)
-                .parquet(*[f"{self.path}/{VERSION}={v}/{name}" for name, v in sorted(folders.items())])
-                .drop(VERSION))
-
     def read(self, dates: list | None = None) -> DataFrame | None:
         """All stored lines, or those of some business dates; None if there are none."""
-        folders = self._date_folders(self._newest_version())
-        if dates is not None:
-            folders = {name: folders[name] for name in map(folder_of, dates) if name in folders}
-        return self._read_folders(folders)
+        return self.folders.read(self.schema, dates)
 
     def current(self) -> DataFrame:
         """Kept lines in result layout (the consolidated feed)."""
@@ -139,50 +105,48 @@ class DeliveryTable:
                 "client_no string, com_type string, exch_cd string, com_cd string, contract_date string, "
                 "counter_party string, traded_strike_price string, call_put string, closeout_qty string")
 
-    def merge(self, batch: DataFrame) -> None:
-        """Merge raw feed rows (any deliveries, any order) into the table."""
+    def deliveries(self) -> DataFrame:
+        """Every merged delivery with each business date it has or had lines on."""
+        newest = self.folders.newest()
+        paths = [self.folders.side_path(DELIVERIES, v)
+                 for v in range(max(1, newest - newest % WHOLE_EVERY), newest + 1)]
+        reader = self.spark.read.schema(DELIVERIES_SCHEMA)
+        return reader.parquet(*paths) if paths else self.spark.createDataFrame([], DELIVERIES_SCHEMA)
+
+    def merge(self, batch: DataFrame) -> list:
+        """Merge raw feed rows (any deliveries, any order) into the table.
+
+        Returns the business dates that the batch's files have or ever had lines on.
+        Only those can have changed.
+        """
         raw = feed_ops.distinct_lines(batch)
         newest = raw.groupBy("feed_file").agg(F.max("received_at").alias("batch_received"))
         raw = raw.join(newest, (raw["feed_file"] == newest["feed_file"])
                        & (raw["received_at"] == newest["batch_received"]), "left_semi")
-        version = self._newest_version()
-        folders = self._date_folders(version)
-        touched = [folder_of(d) for d in dates_of(raw)]
-        in_dates = self._read_folders({name: folders[name] for name in touched if name in folders})
-        if in_dates is not None:
-            stored_latest = in_dates.groupBy("feed_file").agg(F.max("received_at").alias("stored_received"))
-            decision = newest.join(stored_latest, "feed_file", "left")
-        else:
-            decision = newest.withColumn("stored_received", F.lit(None).cast("timestamp"))
+        merged = self.deliveries().join(newest, "feed_file", "left_semi")
+        dates = dates_of(raw.select(PARTITION).unionByName(merged.select(PARTITION)))
+        stored_latest = merged.groupBy("feed_file").agg(F.max("received_at").alias("stored_received"))
         mode = (F.when(F.col("stored_received").isNull() | (F.col("batch_received") > F.col("stored_received")),
                        F.lit("replace"))
                 .when(F.col("batch_received") == F.col("stored_received"), F.lit("extend")))
-        decision = decision.select("feed_file", mode.alias("mode")).where(F.col("mode").isNotNull())
+        decision = (newest.join(stored_latest, "feed_file", "left")
+                    .select("feed_file", mode.alias("mode")).where(F.col("mode").isNotNull()))
         incoming = raw.join(decision, "feed_file")
+        in_dates = self.read(dates)
         if in_dates is not None:
             # Lines of the stored delivery are there already; a replay brings nothing else.
             incoming = incoming.join(in_dates.select("feed_file", "line_no", "received_at"),
                                      ["feed_file", "line_no", "received_at"], "left_anti")
         incoming = incoming.persist(StorageLevel.MEMORY_AND_DISK)
-        if incoming.limit(1).count() == 0:
-            incoming.unpersist()
-            return
-        content = process_lines(incoming.drop("mode"), self.lookup, self.options)
-        if in_dates is not None:
-            replaced = decision.where(F.col("mode") == "replace").select("feed_file")
-            kept = (in_dates.join(replaced, "feed_file", "left_anti")
-                    .join(incoming.select("feed_file", "line_no"), ["feed_file", "line_no"], "left_anti")
-                    .select(*STORED_COLUMNS, PARTITION))
-            content = kept.unionByName(content)
-        staging = f"{self.path}/_merging-{uuid.uuid4().hex}"
-        by_date(content).write.partitionBy(PARTITION).parquet(staging)
+        if not incoming.isEmpty():
+            content = process_lines(incoming.drop("mode"), self.lookup, self.options)
+            if in_dates is not None:
+                replaced = decision.where(F.col("mode") == "replace").select("feed_file")
+                kept = in_dates.join(replaced, "feed_file", "left_anti").select(*STORED_COLUMNS, PARTITION)
+                content = kept.unionByName(content)
+            added = incoming.select("feed_file", "received_at", PARTITION)
+            if (self.folders.newest() + 1) % WHOLE_EVERY == 0:
+                added = added.unionByName(self.deliveries())
+            self.folders.replace(content, dates, {DELIVERIES: added.distinct()})
         incoming.unpersist()
-        self._commit(staging, version + 1, {n: v for n, v in folders.items() if n not in touched})
-
-    def _commit(self, staging: str, version: int, others: dict[str, int]) -> None:
-        """Make a finished merge the table's newest version, in one step."""
-        written = [n for n in files.list_names(self.spark, staging) if n.startswith(f"{PARTITION}=")]
-        held_by = others | dict.fromkeys(written, version)
-        (self.spark.createDataFrame(list(held_by.items()), "folder string, held_by long")
-         .coalesce(1).write.parquet(f"{staging}/dates"))
-        files.move_folder(self.spark, staging, f"{self.path}/{VERSION}={version}")
+        return dates
