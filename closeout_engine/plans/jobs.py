@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from closeout_engine.functions.codes import with_contract_month_code, with_product_root
 from closeout_engine.operators import clean, components, feed as feed_ops, layouts, products, tables
-from closeout_engine.plans import consolidate, reports
+from closeout_engine.plans import consolidate, controls, reports
 from closeout_engine.plans.inputs import CLOSEOUT_FEED, STATEMENT_FILES, Inputs, table_path
 from closeout_engine.session import scratch_folder
 from closeout_engine.sinks import merged_csv
@@ -385,6 +385,31 @@ def suggest_spec_matches(spark: SparkSession, folder: str) -> DataFrame:
                                         products.product_lookup(Inputs(spark, folder).contract_spec))
 
 
+# --------------------------------------------------------------------------- controls
+
+def feed_totals_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    return controls.feed_totals_as_of(Inputs(spark, folder).closeout_feed)
+
+
+def reconcile_statements_with_feeds(spark: SparkSession, folder: str) -> DataFrame:
+    return controls.reconcile_statements_with_feeds(statement_run(spark, folder).result,
+                                                    feed_run(spark, folder).enriched)
+
+
+def resent_statement_tables(spark: SparkSession, folder: str) -> DataFrame:
+    run = statement_run(spark, folder)
+    return controls.resent_statement_tables(run.result, run.files)
+
+
+def statement_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    run = statement_run(spark, folder)
+    return controls.statement_gaps(run.listing, run.failed_files)
+
+
+def account_sheet_false_trades(spark: SparkSession, folder: str) -> DataFrame:
+    return controls.account_sheet_false_trades(statement_run(spark, folder).evaluated)
+
+
 # --------------------------------------------------------------------------- outputs and streams
 
 def write_merged_csv(spark: SparkSession, folder: str, out_folder: str | None = None) -> DataFrame:
