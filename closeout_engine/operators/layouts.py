@@ -74,13 +74,25 @@ class MarkerSheet:
     cells: tuple[tuple[str, int], ...]
 
 
+@dataclass(frozen=True)
+class HeaderSheet:
+    """A check sheet with its marker ``words`` in the header instead of a body row.
+
+    Its body rows are read as those below the marker row of a check sheet.
+    """
+
+    name: str
+    words: tuple[str, ...]
+
+
 @dataclass(frozen=True)
 class LayoutOptions:
     """What statement tables may look like.
 
-    ``fill_columns`` are the account-sheet columns whose merged cells are filled,
-    ``header_spellings`` other names of standard columns, and ``marker_sheets``
-    formats tried after the built-in ones and before the standard layout.
+    ``fill_columns`` are the account-sheet columns whose merged cells are filled, and
+    ``header_spellings`` other names of columns, which all layouts accept.
+    ``marker_sheets`` are formats tried after the built-in ones and before the standard
+    layout, ``header_sheets`` formats tried last.
     """
 
     split_year_month: bool = True
@@ -89,6 +101,7 @@ class LayoutOptions:
     fill_columns: tuple[str, ...] = tuple(ACCOUNT_FIELDS.values())
     header_spellings: tuple[tuple[str, str], ...] = tables.HEADER_SPELLINGS
     marker_sheets: tuple[MarkerSheet, ...] = ()
+    header_sheets: tuple[HeaderSheet, ...] = ()
 
     @property
     def marker_words(self) -> dict[str, tuple[str, ...]]:
@@ -98,7 +111,8 @@ class LayoutOptions:
     @property
     def priority(self) -> list[str]:
         *first, standard = LAYOUT_PRIORITY
-        return [*first, *(sheet.name for sheet in self.marker_sheets), standard]
+        return [*first, *(sheet.name for sheet in self.marker_sheets), standard,
+                *(sheet.name for sheet in self.header_sheets)]
 
 
 @dataclass(frozen=True)
@@ -143,14 +157,22 @@ def beyond_cap(layout: str, max_rows: int | None) -> Column:
     return F.coalesce(m.isNotNull() & (F.col("body_idx") > m + F.lit(max_rows)), F.lit(False))
 
 
+def rows_read(options: LayoutOptions) -> dict[str, tuple[Column, Column]]:
+    """For every layout with a row cap, which body rows it reads and which lie past the cap."""
+    reach = {name: (after_marker(name, options.max_rows), beyond_cap(name, options.max_rows))
+             for name in options.marker_words}
+    within = F.lit(True) if options.max_rows is None else F.col("body_idx") <= options.max_rows
+    return reach | {sheet.name: (within, ~within) for sheet in options.header_sheets}
+
+
 def product_qty_layout() -> Layout:
     """L3: headers ``PRODUCT`` and ``QTY``; no exchange. Needs a parseable
     quantity; the client is ``ACCOUNT``, else ``CLIENT``."""
-    qty = named("header", "cells", "QTY")
-    return Layout("L3", has_headers(["QTY", "PRODUCT"]) & qty.isNotNull() & num(qty).isNotNull(), {
-        "client_no": F.coalesce(named("header", "cells", "ACCOUNT"), named("header", "cells", "CLIENT")),
-        "com_cd": named("header", "cells", "PRODUCT"),
-        "month": named("header", "cells", "MONTH"),
+    qty = named("names", "cells", "QTY")
+    return Layout("L3", has_headers(["QTY", "PRODUCT"], "names") & qty.isNotNull() & num(qty).isNotNull(), {
+        "client_no": F.coalesce(named("names", "cells", "ACCOUNT"), named("names", "cells", "CLIENT")),
+        "com_cd": named("names", "cells", "PRODUCT"),
+        "month": named("names", "cells", "MONTH"),
         "closeout_qty": qty,
     })
 
@@ -158,7 +180,7 @@ def product_qty_layout() -> Layout:
 def account_sheet_layout() -> Layout:
     """L4: account sheets, read from the merged-cell-filled columns."""
     c = {k: F.col(k) for k in ACCOUNT_FIELDS}
-    ok = (has_headers(tables.ACCOUNT_SHEET_HEADERS) & c["acct_market"].isNotNull()
+    ok = (has_headers(tables.ACCOUNT_SHEET_HEADERS, "names") & c["acct_market"].isNotNull()
           & c["acct_product"].isNotNull() & num(c["acct_qty"]).isNotNull())
     return Layout("L4", ok, {
         "client_no": c["acct_client"],
@@ -169,15 +191,17 @@ def account_sheet_layout() -> Layout:
     })
 
 
-def check_sheet_layout(options: LayoutOptions) -> Layout:
-    """L1: rows below the 市场/商品/平仓量 marker of a 7+ column table.
+def check_sheet_layout(options: LayoutOptions, name: str = "L1", is_read: Column | None = None) -> Layout:
+    """L1: rows below the 市场/商品/平仓量 marker of a 7+ column table, or those that ``is_read`` tells.
 
     Exchange cell 1, product cell 2, quantity cell 6; the month joins year
     cell 3 and month cell 4 (or is cell 3 alone without ``split_year_month``).
     A stored-number zero quantity is rejected; text ``0`` is kept.
     """
     qty = cell("cells", 6)
-    ok = (after_marker("L1", options.max_rows) & (F.size("cells") >= MARKER_LAYOUT_WIDTH)
+    if is_read is None:
+        is_read = after_marker(name, options.max_rows)
+    ok = (is_read & (F.size("cells") >= MARKER_LAYOUT_WIDTH)
           & cell("cells", 1).isNotNull() & cell("cells", 2).isNotNull() & qty.isNotNull()
           & ~qty.isin("nan", "-") & ~_stored_zero(6) & num(qty).isNotNull())
     if options.split_year_month:
@@ -186,7 +210,7 @@ def check_sheet_layout(options: LayoutOptions) -> Layout:
         contract_date = year_month
     else:
         contract_date = cell("cells", 3)
-    return Layout("L1", F.coalesce(ok, F.lit(False)), {
+    return Layout(name, F.coalesce(ok, F.lit(False)), {
         "exch_cd": cell("cells", 1),
         "com_cd": cell("cells", 2),
         "contract_date": contract_date,
@@ -224,18 +248,16 @@ def marker_sheet_layout(sheet: MarkerSheet, options: LayoutOptions) -> Layout:
     return Layout(sheet.name, F.coalesce(ok, F.lit(False)), fields)
 
 
-def standard_layout(options: LayoutOptions) -> Layout:
-    """L5: the nine standard columns in any order (other spellings
-    accepted), extra columns ignored, every body row kept."""
-    header = resolved_header(spellings=options.header_spellings)
-    ok = F.lit(True)
-    for name in STANDARD_FIELDS:
-        ok = ok & F.array_contains(header, name)
-    fields = {}
-    for name in STANDARD_FIELDS:
-        pos = F.array_position(header, F.lit(name)).cast("int")
-        fields[name] = F.get(F.col("cells"), pos - F.lit(1))
-    return Layout("L5", F.coalesce(ok, F.lit(False)), fields)
+def header_sheet_layout(sheet: HeaderSheet, options: LayoutOptions) -> Layout:
+    """A check sheet without a marker row; see ``HeaderSheet``."""
+    is_read, _ = rows_read(options)[sheet.name]
+    return check_sheet_layout(options, sheet.name, is_read & holds_words("names", sheet.words))
+
+
+def standard_layout() -> Layout:
+    """L5: the nine standard columns in any order, extra columns ignored, every body row kept."""
+    return Layout("L5", has_headers(STANDARD_FIELDS, "names"),
+                  {name: named("names", "cells", name) for name in STANDARD_FIELDS})
 
 
 @functools.cache
@@ -247,30 +269,33 @@ def layouts_for(options: LayoutOptions) -> dict[str, Layout]:
         "L4": account_sheet_layout(),
         "L1": check_sheet_layout(options),
         "L2": exchange_sheet_layout(options),
-        "L5": standard_layout(options),
-    } | {sheet.name: marker_sheet_layout(sheet, options) for sheet in options.marker_sheets}
+        "L5": standard_layout(),
+    } | {sheet.name: marker_sheet_layout(sheet, options) for sheet in options.marker_sheets
+         } | {sheet.name: header_sheet_layout(sheet, options) for sheet in options.header_sheets}
+
+
+def holds_words(cells: str, words: Sequence[str]) -> Column:
+    """Whether the non-null cells, joined with spaces, hold every word."""
+    joined = F.array_join(cells, " ")
+    return functools.reduce(Column.__and__, [joined.contains(w) for w in words], F.lit(True))
 
 
 def with_table_facts(body: DataFrame, options: LayoutOptions = LayoutOptions()) -> DataFrame:
-    """Add marker rows and the (filled) account-sheet columns to body rows.
+    """Add column names, marker rows and the (filled) account-sheet columns to body rows.
 
-    Marker rows are the first body row per table holding every marker word,
+    ``names`` is the header with other spellings replaced. Marker rows are the first body row per table holding every marker word,
     searching the row's non-null cells joined with spaces. Account-sheet
     columns take, when filling is on, the last non-null value at or above
     each row in the same table (a forward fill for merged cells).
     """
     table = Window.partitionBy(*TABLE_KEY)
     running = table.orderBy("body_idx").rowsBetween(Window.unboundedPreceding, 0)
-    joined = F.array_join("cells", " ")
-    cols = []
-    for layout, words in options.marker_words.items():
-        cond = F.lit(True)
-        for w in words:
-            cond = cond & joined.contains(w)
-        cols.append(F.min(F.when(cond, F.col("body_idx"))).over(table).alias(marker_column(layout)))
-    is_account = has_headers(tables.ACCOUNT_SHEET_HEADERS)
+    body = body.withColumn("names", resolved_header(spellings=options.header_spellings))
+    cols = [F.min(F.when(holds_words("cells", words), F.col("body_idx"))).over(table).alias(marker_column(layout))
+            for layout, words in options.marker_words.items()]
+    is_account = has_headers(tables.ACCOUNT_SHEET_HEADERS, "names")
     for out, name in ACCOUNT_FIELDS.items():
-        value = named("header", "cells", name)
+        value = named("names", "cells", name)
         if options.fill_merged_cells and name in options.fill_columns:
             value = F.last(value, ignorenulls=True).over(running)
         cols.append(F.when(is_account, value).alias(out))
@@ -333,8 +358,8 @@ def rejected_rows(evaluated: DataFrame, options: LayoutOptions = LayoutOptions()
     one, and every body row for L3 and L4; L5 keeps every row.
     """
     candidate = F.col("winner").isin("L3", "L4")
-    for n in options.marker_words:
-        candidate = candidate | ((F.col("winner") == n) & after_marker(n, options.max_rows))
+    for n, (is_read, _) in rows_read(options).items():
+        candidate = candidate | ((F.col("winner") == n) & is_read)
     return (evaluated.where(candidate & ~F.col("is_record"))
             .select("file_id", "source_path", "table_idx", "row_idx", F.col("winner").alias("layout"),
                     "cells"))

@@ -134,8 +134,8 @@ class StatementRun:
         """Per table: winning layout and record count, or unrecognised, and
         rows lost past the marker-layout row cap."""
         cut = F.lit(False)
-        for name in self.options.layout.marker_words:
-            cut = cut | ((F.col("winner") == name) & layouts.beyond_cap(name, self.options.layout.max_rows))
+        for name, (_, is_cut) in layouts.rows_read(self.options.layout).items():
+            cut = cut | ((F.col("winner") == name) & is_cut)
         return (self.evaluated.groupBy(*TABLE_KEY)
                 .agg(F.first("source_path").alias("source_path"),
                      F.first("winner").alias("winner"),

@@ -10,6 +10,7 @@ from closeout_engine.functions.codes import with_contract_month_code
 from closeout_engine.functions.text import named, num
 from closeout_engine.operators.feed import distinct_lines, drop_reason
 from closeout_engine.operators.tables import TABLE_KEY, has_headers
+from closeout_engine.plans.consolidate import LINEAGE_COLUMNS, RESULT_COLUMNS
 
 # What makes two close-out records the same apart from their quantity.
 RECORD_CONTENT = ["client_no", "com_type", "exch_cd", "com_cd", "contract_date", "traded_strike_price", "call_put"]
@@ -212,10 +213,10 @@ def account_sheet_false_trades(evaluated: DataFrame) -> DataFrame:
     such number of trades. All others are trades with merged cells.
     """
     def own(name: str) -> Column:
-        return named("header", "cells", name)
+        return named("names", "cells", name)
 
     no_place = own("Market").isNull(), own("Product Name").isNull()
-    judged = F.when(has_headers(["Month/Value Date"]), own("Month/Value Date").isNull() & (no_place[0] | no_place[1])
+    judged = F.when(has_headers(["Month/Value Date"], "names"), own("Month/Value Date").isNull() & (no_place[0] | no_place[1])
                     ).otherwise(no_place[0] & no_place[1])
     says_total = F.exists("cells", lambda c: F.coalesce(F.lower(c).rlike("total|合计|合計"), F.lit(False)))
     rows = evaluated.where((F.col("winner") == "L4") & F.col("is_record")).select(
@@ -224,3 +225,21 @@ def account_sheet_false_trades(evaluated: DataFrame) -> DataFrame:
     # A table comes from one file, so its rows fit in one task.
     return rows.groupBy(*TABLE_KEY).applyInPandas(
         judged_trades, "source_path string, table_idx int, row_idx long, kind string, qty double, summed long")
+
+
+def changed_records(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Consolidated records that differ between two results of the same files.
+
+    One row per record that only one of them has (``added``, ``removed``) or whose
+    result columns differ (``changed``), with its quantity in both. Equal results
+    give no rows.
+    """
+    def side(result: DataFrame, name: str) -> DataFrame:
+        return result.select(*LINEAGE_COLUMNS, F.struct(*RESULT_COLUMNS).alias(name))
+
+    change = (F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed")
+              .when(~F.col("old").eqNullSafe(F.col("new")), "changed"))
+    return (side(before, "old").join(side(after, "new"), list(LINEAGE_COLUMNS), "full")
+            .withColumn("change", change).where(F.col("change").isNotNull())
+            .select(*LINEAGE_COLUMNS, "change", F.col("old.closeout_qty").alias("old_qty"),
+                    F.col("new.closeout_qty").alias("new_qty")))

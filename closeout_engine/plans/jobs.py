@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closeout_engine.functions.codes import with_contract_month_code, with_product_root
-from closeout_engine.operators import clean, components, feed as feed_ops, layouts, products, tables
+from closeout_engine.operators import clean, column_roles, components, feed as feed_ops, layouts, products, tables
 from closeout_engine.plans import consolidate, controls, reports
 from closeout_engine.plans.inputs import CLOSEOUT_FEED, STATEMENT_FILES, Inputs, table_path
 from closeout_engine.session import scratch_folder
@@ -33,6 +33,16 @@ def feed_run(spark: SparkSession, folder: str) -> consolidate.FeedRun:
     return consolidate.consolidate_standard_feed(inp.closeout_feed, inp.contract_spec)
 
 
+# Reading settings that are considered but not in use: Big5 before GBK, lower-case headers,
+# less filling of merged cells, and check sheets without a marker row.
+PROPOSED_SETTINGS = consolidate.ConsolidateOptions(
+    encodings=("utf-8", "big5", "gbk", "gb2312", "latin1"),
+    layout=layouts.LayoutOptions(
+        header_spellings=(*tables.HEADER_SPELLINGS, ("qty", "QTY"), ("product", "PRODUCT"), ("month", "MONTH")),
+        fill_columns=("Account Number", "Market"),
+        header_sheets=(layouts.HeaderSheet("check_header", tables.MARKER_WORDS["L1"]),)))
+
+
 # --------------------------------------------------------------------------- whole pipelines
 
 def consolidate_statements(spark: SparkSession, folder: str) -> DataFrame:
@@ -410,6 +420,16 @@ def account_sheet_false_trades(spark: SparkSession, folder: str) -> DataFrame:
     return controls.account_sheet_false_trades(statement_run(spark, folder).evaluated)
 
 
+def preview_settings_change(spark: SparkSession, folder: str,
+                            settings: consolidate.ConsolidateOptions = PROPOSED_SETTINGS) -> DataFrame:
+    """Every statement record that other reading settings would add, remove or change."""
+    return controls.changed_records(statement_run(spark, folder).result, statement_run(spark, folder, settings).result)
+
+
+def learn_column_roles(spark: SparkSession, folder: str) -> DataFrame:
+    return column_roles.learn_column_roles(statement_run(spark, folder).evaluated)
+
+
 # --------------------------------------------------------------------------- outputs and streams
 
 def write_merged_csv(spark: SparkSession, folder: str, out_folder: str | None = None) -> DataFrame:
