@@ -7,6 +7,10 @@ wanted coefficient, so only templates within those bounds are compared. Notices
 within longer lines or across lines, whole licence texts and file headers are
 found by comparing stretches of a template's number of words. Only built-in
 column functions are used.
+
+Licences of one family differ by a word or a version number, and their notices are
+otherwise alike. A match therefore only tells the family, and the words that set its
+licences apart name the licence. Where they name none, nothing is reported.
 """
 
 from __future__ import annotations
@@ -59,6 +63,46 @@ copyright notice and this permission notice shall be included in all copies or s
 }
 
 
+# Words that set the licences of a family apart, in the form used below.
+TELLING = {
+    "noncommercial": "nc", "nc": "nc", "sharealike": "sa", "sa": "sa", "noderivatives": "nd", "noderivs": "nd", "nd": "nd",
+    "affero": "affero", "lesser": "lesser", "library": "library", "1": "1", "2": "2", "3": "3", "4": "4", "5": "5",
+}
+# How the licences of each family begin.
+FAMILIES = {"CC": ("CC-BY",), "GNU": ("GPL", "LGPL", "AGPL"), "Apache": ("Apache",), "MPL": ("MPL",)}
+
+
+def licences_by_words() -> dict[str, str]:
+    """The licence for each family and its telling words, in order."""
+    members = [("CC", "-".join(["CC-BY", *terms, version]), [t.lower() for t in terms], version)
+               for terms in ([], ["NC"], ["SA"], ["ND"], ["NC", "SA"], ["NC", "ND"])
+               for version in ("1.0", "2.0", "2.5", "3.0", "4.0")]
+    members += [("GNU", f"{name}-{version}", words, version) for name, words, versions in (
+        ("GPL", [], ("1.0", "2.0", "3.0")), ("LGPL", ["library"], ("2.0",)), ("LGPL", ["lesser"], ("2.1", "3.0")),
+        ("AGPL", ["affero"], ("1.0", "3.0"))) for version in versions]
+    members += [(name, f"{name}-{version}", [], version) for name, version in (("Apache", "2.0"), ("MPL", "2.0"))]
+    return {" ".join([family, *sorted({*words, *version.split(".")} - {"0"})]): licence
+            for family, licence, words, version in members}
+
+
+def telling_words(pairs: Column) -> Column:
+    """The telling words among word pairs, in order."""
+    forms = F.create_map(*[F.lit(x) for item in TELLING.items() for x in item])
+    words = F.flatten(F.transform(pairs, lambda p: F.split(p, " ")))
+    return F.array_sort(F.array_distinct(F.filter(F.transform(words, lambda w: F.try_element_at(forms, w)),
+                                                  lambda w: w.isNotNull())))
+
+
+def exact_licence(licence: Column, telling: Column) -> Column:
+    """The member of the matched licence's family that the telling words name, or null."""
+    names = F.create_map(*[F.lit(x) for item in licences_by_words().items() for x in item])
+    found = licence
+    for family, starts in FAMILIES.items():
+        is_member = licence.rlike("^(" + "|".join(starts) + ")-")
+        found = F.when(is_member, F.try_element_at(names, F.concat_ws(" ", F.lit(family), telling))).otherwise(found)
+    return found
+
+
 def words_of(line: Column) -> Column:
     return F.filter(F.split(F.lower(line), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
@@ -105,7 +149,9 @@ def notices_in_stretches(docs: DataFrame, notices: list[tuple[str, str]], by_lin
         dice = 2 * F.size(F.array_intersect(own, "wanted")) / (F.size(own) + F.size("wanted"))
         end = F.least(i + F.col("n"), F.size("lines"))
         return F.struct((-dice).alias("minus"), F.col("licence").alias("licence"), i.alias("start"), end.alias("end"),
-                        F.element_at("lines", i).alias("line"), F.element_at("lines", end).alias("last"))
+                        F.element_at("lines", i).alias("line"), F.element_at("lines", end).alias("last"),
+                        # One more word, since a version like 2.1 may go on after the stretch.
+                        F.when(dice >= least, telling_words(F.slice("pairs", i, F.col("n") + 1))).alias("telling"))
 
     starts = F.filter(F.sequence(F.lit(1), F.size("pairs")),
                       lambda i: F.array_contains("wanted", F.element_at("pairs", i)))
@@ -118,7 +164,8 @@ def notices_in_stretches(docs: DataFrame, notices: list[tuple[str, str]], by_lin
         F.exists(done, lambda d: (d["start"] <= s["end"]) & (s["start"] <= d["end"])), done)
         .otherwise(F.concat(done, F.array(s))))
     return (close.join(taken, "doc_id", "left").select("doc_id", F.explode(kept).alias("s"))
-            .select("doc_id", "s.line", "s.licence", (-F.col("s.minus")).alias("dice")))
+            .select("doc_id", "s.line", exact_licence(F.col("s.licence"), F.col("s.telling")).alias("licence"),
+                    (-F.col("s.minus")).alias("dice")))
 
 
 def find_licences(docs: DataFrame, notices: dict[str, str] | None = None, least: float = 0.8) -> DataFrame:
@@ -127,7 +174,7 @@ def find_licences(docs: DataFrame, notices: dict[str, str] | None = None, least:
     Returns one row per notice: ``doc_id``, ``line`` (from 1) where it starts,
     ``licence`` and ``dice``, at least ``least``. Whole licence texts and file
     headers are looked for unless ``notices`` gives other templates. Of several matching templates the closest
-    counts, then the first by name. Null and empty texts, and those of fewer than
+    counts, then the first by name; its family's licence with the words of the notice is reported. Null and empty texts, and those of fewer than
     two words, have no notice. Repeated rows repeat their notices. Other columns
     are not read.
     """
@@ -150,9 +197,10 @@ def find_licences(docs: DataFrame, notices: dict[str, str] | None = None, least:
 
     scores = F.array(*[F.struct((-dice(t)).alias("minus"), F.lit(t.licence).alias("licence")) for t in templates])
     by_line = stored(pairs.where(F.arrays_overlap("pairs", known)).withColumn("best", F.array_min(scores))
-                     .select("doc_id", "line", "best.licence", (-F.col("best.minus")).alias("dice"))
-                     .where(F.col("dice") >= least), "licence-lines")
-    return by_line.union(notices_in_stretches(docs, stretches, by_line, least))
+                     .where(F.col("best.minus") <= -least)
+                     .select("doc_id", "line", exact_licence(F.col("best.licence"), telling_words(F.col("pairs"))).alias("licence"),
+                             (-F.col("best.minus")).alias("dice")), "licence-lines")
+    return by_line.union(notices_in_stretches(docs, stretches, by_line, least)).where(F.col("licence").isNotNull())
 
 
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,7 @@
 import math
 import re
 
+import pytest
 from pyspark.sql import functions as F
 from rows import documents
 
@@ -73,6 +74,29 @@ def test_notices_within_and_across_lines(spark):
     assert found == [(0, 1, "Apache-2.0"), (1, 2, "GPL-3.0"), (2, 1, "BSD-3-Clause"), (3, 5, "MIT"), (4, 2, "GPL-3.0")]
 
 
+CREATIVE = "This work is licensed under a Creative Commons Attribution{} {} International License."
+GNU = "This work is licensed under the GNU {}General Public License, version {}."
+
+
+@pytest.mark.parametrize("before", ["", "It was late. "])
+def test_similar_licences_are_told_apart(spark, before):
+    """Every notice is reported as what it is, or not at all."""
+    notices = [(CREATIVE.format(terms, version), f"CC-BY{short}-{version}") for version in ("4.0", "3.0")
+               for terms, short in (("", ""), ("-NonCommercial", "-NC"), ("-ShareAlike", "-SA"), ("-NoDerivatives", "-ND"),
+                                    ("-NonCommercial-ShareAlike", "-NC-SA"), ("-NonCommercial-NoDerivatives", "-NC-ND"))]
+    notices += [(GNU.format(kind, version), name) for kind, version, name in (
+        ("", "1", "GPL-1.0"), ("", "2", "GPL-2.0"), ("", "3", "GPL-3.0"), ("Affero ", "3", "AGPL-3.0"),
+        ("Lesser ", "2.1", "LGPL-2.1"), ("Lesser ", "3", "LGPL-3.0"), ("Library ", "2", "LGPL-2.0"), ("", "9", None))]
+    notices += [("Licensed under the Apache License, Version 1.1.", None), ("Licensed under CC BY-NC-ND 4.0.", "CC-BY-NC-ND-4.0"),
+                ("Licensed under CC BY-ND 4.0.", "CC-BY-ND-4.0"),
+                ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 1.1.", None)]
+    found = {r.doc_id: r.licence for r in find_licences(documents(spark, [before + text for text, _ in notices])).collect()}
+    for i, (text, name) in enumerate(notices):
+        assert found.get(i) in (name, None), text
+    must = {"CC-BY-NC-4.0", "CC-BY-SA-4.0", "CC-BY-ND-4.0", "AGPL-3.0", "LGPL-2.1", "GPL-1.0", "GPL-2.0"}
+    assert must <= set(found.values())
+
+
 def test_nearest_vectors(spark):
     rows = [(i, [math.sin(i * j % 97) / (1 + j % 5) for j in range(1, 41)]) for i in range(500)]
     rows += [(500, None), (501, [1.0, None] * 20), (502, [float("nan")] * 40), (503, [float("inf")] * 40), (504, rows[7][1])]
