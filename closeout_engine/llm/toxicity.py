@@ -23,7 +23,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closeout_engine.llm.common import read_table, slices, text_of
+from closeout_engine.llm.common import read_table, slices, stored, text_of
 from closeout_engine.llm.hashed_words import LETTERS, scrambled, word_hashes
 from closeout_engine.llm.labelled import labelled_sample
 from closeout_engine.llm.similar_texts import SKETCH, sketched
@@ -32,7 +32,7 @@ WINDOW_WORDS = 8
 # Bytes by which the toxic dictionary must win for a window to count.
 CLEAR_GAIN = 6
 # Window counts from here on are taken as one level.
-TOP_LEVEL = 4
+TOP_LEVEL = 16
 # The usual size of a zstandard dictionary, 110 KB, in words.
 DICTIONARY_WORDS = 7_040
 # A word belongs to a dictionary only if its class has it this many times as often,
@@ -50,7 +50,9 @@ def word_codes(hashes: np.ndarray) -> np.ndarray:
 
 def compressor(words: list[int]) -> zstandard.ZstdCompressor:
     content = word_codes(np.array(words[::-1], np.int64).view(np.uint64)).tobytes()
-    settings = zstandard.ZstdCompressionParameters.from_level(1, write_content_size=False, write_dict_id=False)
+    # The index needs room for every byte of the dictionary, or it forgets words.
+    settings = zstandard.ZstdCompressionParameters.from_level(
+        1, hash_log=max(12, len(content).bit_length()), write_content_size=False, write_dict_id=False)
     known = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT) if words else None
     return zstandard.ZstdCompressor(compression_params=settings, dict_data=known)
 
@@ -135,7 +137,7 @@ def class_words(sample: DataFrame, n_words: int) -> tuple[list[int], list[int]]:
 
 
 def level_scores(sample: DataFrame, ordinary: list[int], toxic: list[int]) -> list[float]:
-    """The share of toxic documents for each number of telling windows, never falling."""
+    """The share of toxic documents for each number of telling windows, always rising."""
     level = F.least(F.lit(TOP_LEVEL), "windows").alias("level")
     rows = telling_windows(sample, "text", "windows", ordinary, toxic).groupBy(level, "label").count().collect()
     counts = np.zeros((TOP_LEVEL + 1, 2))
@@ -143,7 +145,10 @@ def level_scores(sample: DataFrame, ordinary: list[int], toxic: list[int]) -> li
         counts[r.level, int(r.label == 1)] += r["count"]
     base = (counts[:, 1].sum() + 0.5) / (counts.sum() + 1)
     shares = (counts[:, 1] + base) / (counts.sum(axis=1) + 1)
-    return np.maximum.accumulate(shares).tolist()
+    for level in range(1, TOP_LEVEL + 1):
+        # Where examples show no rise, a further window still counts for a little.
+        shares[level] = max(shares[level], shares[level - 1] + (1 - shares[level - 1]) / 100)
+    return shares.tolist()
 
 
 def toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 16_000,
@@ -157,7 +162,7 @@ def toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 16_000,
     labels every score is the same. Repeated rows are scored alike; other
     columns of ``docs`` are not read.
     """
-    sample = labelled_sample(docs, labels.select("doc_id", F.col("label").cast("int")), max_rows)
+    sample = stored(labelled_sample(docs, labels.select("doc_id", F.col("label").cast("int")), max_rows), "labelled")
     ordinary, toxic = class_words(sample, n_words)
     scores = level_scores(sample, ordinary, toxic)
     counted = telling_windows(docs.select(docs["doc_id"].alias("doc_id"), docs["text"].alias("text")),

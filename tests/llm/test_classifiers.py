@@ -1,11 +1,12 @@
 import random
 import re
 
+import numpy as np
 import pytest
 from rows import documents
 
 from closeout_engine.llm.quality import accepted, quality
-from closeout_engine.llm.toxicity import toxicity
+from closeout_engine.llm.toxicity import DICTIONARY_WORDS, compressor, toxicity, word_codes
 
 
 def invented(seed, n):
@@ -89,3 +90,14 @@ def test_selection_keeps_all_columns(spark, corpus):
     assert kept.columns == wide.columns
     found = {r.doc_id for r in kept.collect()}
     assert sum((i in found) == (grades[i] > 0) for i in range(600)) >= 590
+
+
+@pytest.mark.parametrize("n_words", [30, DICTIONARY_WORDS, 50_000])
+def test_full_dictionaries_know_all_their_words(n_words):
+    rng = np.random.default_rng(7)
+    words, others = (rng.integers(-2**63, 2**63, n) for n in (n_words, 8))
+    full, empty = compressor(words.tolist()), compressor([])
+    # The weakest words come last. Each stands between made-up words that no dictionary has.
+    for word in words[-400:]:
+        window = word_codes(np.array([*others[:4], word, *others[4:]]).view(np.uint64)).tobytes()
+        assert len(full.compress(window)) < len(empty.compress(window))
