@@ -29,7 +29,9 @@ from closeout_engine.llm.hashed_words import scrambled, word_hashes
 LONGEST = 3
 # Where phrases end, besides the end of a text.
 ENDS = r"[.,;:!?\n-\r]"
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 1 << 20
+# Rows sent back at once.
+ROWS_AT_ONCE = 1 << 15
 SAMPLE_DOCUMENTS = 10_000
 # Bits in the table of proposed phrases: 8 MB.
 TABLE_BITS = 1 << 26
@@ -119,7 +121,9 @@ def count_phrases(docs: DataFrame, proposed: np.ndarray, earlier: np.ndarray, wi
     """One pass over ``lang`` and ``text``: phrases found ``at_least`` so often, and the totals."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text", SLICE_BYTES):
-            yield from slice_phrases(part.column("text"), part.column("lang"), proposed, earlier, with_words)
+            for found in slice_phrases(part.column("text"), part.column("lang"), proposed, earlier, with_words):
+                for start in range(0, found.num_rows, ROWS_AT_ONCE):
+                    yield found.slice(start, ROWS_AT_ONCE)
 
     counted = (docs.mapInArrow(count, PHRASES).groupBy("lang", "words", "phrase").agg(F.sum("times").alias("times"))
                .where((F.col("times") >= at_least) | (F.col("words") == 0)))
