@@ -44,6 +44,8 @@ class ConsolidateOptions:
     result_columns: tuple[str, ...] = RESULT_COLUMNS
     # Encodings tried in turn for delimited files.
     encodings: tuple[str, ...] = tuple(decoders.DEFAULT_ENCODINGS)
+    # Paths of statement files: the batch folder, then the file name.
+    batch_pattern: str = statements.BATCH_PATH_PATTERN
 
 
 def legacy_options() -> ConsolidateOptions:
@@ -84,11 +86,12 @@ class StatementRun:
 
     @cached_property
     def listing(self) -> DataFrame:
-        return statements.scan_statement_files(self.files)
+        return statements.scan_statement_files(self.files, self.options.batch_pattern)
 
     @cached_property
     def ingested(self) -> DataFrame:
-        return (statements.ingest_statements(self.files, self.page_tables, self.options.encodings)
+        return (statements.ingest_statements(self.files, self.page_tables, self.options.encodings,
+                                             self.options.batch_pattern)
                 .persist(StorageLevel.MEMORY_AND_DISK))
 
     @cached_property

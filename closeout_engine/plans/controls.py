@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from closeout_engine.functions.codes import with_contract_month_code
 from closeout_engine.functions.text import named, num
+from closeout_engine.operators import layouts
 from closeout_engine.operators.feed import distinct_lines, drop_reason
 from closeout_engine.operators.tables import TABLE_KEY, has_headers
-from closeout_engine.plans.consolidate import LINEAGE_COLUMNS, RESULT_COLUMNS
+from closeout_engine.plans.consolidate import LINEAGE_COLUMNS, RESULT_COLUMNS, StatementRun
 
 # What makes two close-out records the same apart from their quantity.
 RECORD_CONTENT = ["client_no", "com_type", "exch_cd", "com_cd", "contract_date", "traded_strike_price", "call_put"]
@@ -243,3 +244,40 @@ def changed_records(before: DataFrame, after: DataFrame) -> DataFrame:
             .withColumn("change", change).where(F.col("change").isNotNull())
             .select(*LINEAGE_COLUMNS, "change", F.col("old.closeout_qty").alias("old_qty"),
                     F.col("new.closeout_qty").alias("new_qty")))
+
+
+def judged_records(records: DataFrame, files: DataFrame, false_trades: DataFrame) -> DataFrame:
+    """Consolidated records with the ``reason`` why they must not count; null for those that do.
+
+    Of copies of a table in one batch folder only the latest counts, and the others'
+    records are ``resent``. False trades of account sheets have their kind as reason.
+    """
+    table = ["source_path", "table_idx"]
+    copies = table_copies(records, files).withColumn("batch", F.regexp_extract("source_path", "^(.*)/", 1))
+    latest = copies.groupBy("batch", "content").agg(F.max("sent").alias("latest"))
+    resent = (copies.join(latest, ["batch", "content"]).where(F.col("sent") != F.col("latest"))
+              .select(*table, F.lit("resent").alias("resent")))
+    kinds = false_trades.select(*LINEAGE_COLUMNS, "kind")
+    return (records.join(resent, table, "left").join(kinds, list(LINEAGE_COLUMNS), "left")
+            .withColumn("reason", F.coalesce("resent", "kind")).drop("resent", "kind"))
+
+
+def row_fates(run: StatementRun) -> DataFrame:
+    """Every decoded statement row with what became of it.
+
+    ``header``; ``skipped`` (an empty row or table); ``unrecognised``; ``result``;
+    ``dropped`` while records were cleaned; ``rejected`` by the layout that read its
+    table; ``over_cap``; or ``above`` the first row that the layout reads.
+    """
+    is_read, is_cut = F.col("winner").isin("L3", "L4"), F.lit(False)
+    for name, (reads, cuts) in layouts.rows_read(run.options.layout).items():
+        is_read = is_read | ((F.col("winner") == name) & reads)
+        is_cut = is_cut | ((F.col("winner") == name) & cuts)
+    fate = (F.when(F.col("winner").isNull(), "unrecognised").when(F.col("is_record"), "dropped")
+            .when(is_read, "rejected").when(is_cut, "over_cap").otherwise("above"))
+    key = [*TABLE_KEY, "row_idx"]
+    body = run.evaluated.select(*key, fate.alias("body_fate"))
+    kept = run.result.select(*LINEAGE_COLUMNS, F.lit("result").alias("kept"))
+    whole = F.when(F.col("row_idx") == 0, "header").otherwise(F.coalesce("kept", "body_fate", F.lit("skipped")))
+    return (run.ingested.where(F.col("status") == "ok").join(body, key, "left").join(kept, list(LINEAGE_COLUMNS), "left")
+            .select("source_path", "table_idx", "row_idx", "cells", whole.alias("fate")))

@@ -18,7 +18,7 @@ from closeout_engine.plans.inputs import CLOSEOUT_FEED, STATEMENT_FILES, Inputs,
 from closeout_engine.session import scratch_folder
 from closeout_engine.sinks import merged_csv
 from closeout_engine.sinks.delivery_table import DeliveryTable
-from closeout_engine.sources import statements
+from closeout_engine.sources import encodings, statements
 from closeout_engine.streaming import feeds as stream_feeds, statements as stream_statements
 
 
@@ -420,6 +420,35 @@ def account_sheet_false_trades(spark: SparkSession, folder: str) -> DataFrame:
     return controls.account_sheet_false_trades(statement_run(spark, folder).evaluated)
 
 
+def closeouts_counted_once(spark: SparkSession, folder: str, out_folder: str | None = None) -> DataFrame:
+    """Write the statement close-outs with every trade counted once to ``closeouts``.
+
+    The records left out go to ``taken_out``, with their reason, and are returned.
+    """
+    out = out_folder or scratch_folder(spark, "counted-once")
+    run = statement_run(spark, folder)
+    judged = controls.judged_records(run.result, run.files, controls.account_sheet_false_trades(run.evaluated)).persist()
+    judged.where(F.col("reason").isNull()).drop("reason").write.parquet(f"{out}/closeouts")
+    judged.where(F.col("reason").isNotNull()).write.parquet(f"{out}/taken_out")
+    judged.unpersist()
+    return spark.read.parquet(f"{out}/taken_out").select(*consolidate.LINEAGE_COLUMNS, "reason", "closeout_qty")
+
+
+def statement_row_ledger(spark: SparkSession, folder: str, out_folder: str | None = None) -> DataFrame:
+    """How many decoded rows of each statement table met which fate.
+
+    Rows that didn't reach the result are written to ``lost_rows`` with their cells.
+    """
+    out = out_folder or scratch_folder(spark, "row-ledger")
+    fates = controls.row_fates(statement_run(spark, folder)).persist()
+    fates.where(~F.col("fate").isin("result", "header")).write.parquet(f"{out}/lost_rows")
+    return fates.groupBy("source_path", "table_idx", "fate").agg(F.count(F.lit(1)).alias("row_count"))
+
+
+def misread_encodings(spark: SparkSession, folder: str) -> DataFrame:
+    return encodings.misread_encodings(Inputs(spark, folder).statement_files)
+
+
 def preview_settings_change(spark: SparkSession, folder: str,
                             settings: consolidate.ConsolidateOptions = PROPOSED_SETTINGS) -> DataFrame:
     """Every statement record that other reading settings would add, remove or change."""

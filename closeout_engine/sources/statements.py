@@ -29,9 +29,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Suffixes of statement files, compared case-sensitively.
 STATEMENT_SUFFIXES = (".csv", ".xls", ".xlsx", ".pdf", ".PDF")
 
-# A batch folder ends in an eight-digit date folder; statements sit directly in it.
-# A dated folder within a batch folder is a subfolder, not another batch.
-BATCH_PATH_PATTERN = r"^(.*/(?![0-9]{8}/)[^/]+/[0-9]{8})/([^/]+)$"
+# A batch folder is <landing folder>/<desk>/<eight digits>; statements sit directly in it.
+# The landing folder is the first one of that name in a path.
+BATCH_PATH_PATTERN = r"^((?:(?!/landing/).)*/landing/[^/]+/[0-9]{8})/([^/]+)$"
 
 CELL_ROW_FIELDS = [
     T.StructField("file_id", T.LongType()),
