@@ -357,6 +357,16 @@ def contract_date_parse_failures(spark: SparkSession, folder: str) -> DataFrame:
         records.withColumnRenamed("contract_date", "raw_date"))
 
 
+def misread_contract_months(spark: SparkSession, folder: str) -> DataFrame:
+    columns = ["statement_date", "com_cd", "closeout_qty", "contract_date", "month", "month_value_date"]
+    stmt = statement_run(spark, folder).records.withColumn("statement_date", controls.folder_date("source_path"))
+    feed = feed_run(spark, folder).records.withColumn("statement_date", F.col("business_date"))
+    records = clean.coerce_quantity(clean.drop_blank_records(
+        clean.union_statements(stmt.select(columns), feed.select(columns))))
+    records = clean.coalesce_contract_date(clean.classify_instrument(records))
+    return reports.misread_contract_months(records.withColumnRenamed("contract_date", "raw_date"))
+
+
 def late_feed_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return reports.late_feed_deliveries(Inputs(spark, folder).closeout_feed)
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from closeout_engine.functions.codes import with_contract_month_code
+from closeout_engine.functions.codes import MONTH_LETTERS, with_contract_month_code
 from closeout_engine.functions.text import WHITESPACE, num, strip
 from closeout_engine.operators.feed import LINE_KEY
 from closeout_engine.operators.layouts import STANDARD_FIELDS
@@ -214,6 +214,33 @@ def contract_date_parse_failures(records: DataFrame) -> DataFrame:
     return coded.where(F.col("__code").isNull()).select("raw_date", "records")
 
 
+def misread_contract_months(records: DataFrame) -> DataFrame:
+    """Spellings of futures' contract dates by what they look like, with impossible and expired months.
+
+    ``records`` are as for ``contract_date_parse_failures``, with the date of their
+    statement (``statement_date``). ``pattern`` is the spelling with every ASCII letter
+    as ``A`` and every digit as ``9``. ``invalid`` counts records whose contract month
+    is no month letter and year, ``expired`` those whose month lies before their
+    statement's. ``example`` is the first such spelling, ``example_code`` how it was read.
+    Spellings without a contract month are left out.
+    """
+    futures = records.where((F.col("com_type") == "F") & F.col("raw_date").isNotNull())
+    spellings = futures.groupBy("raw_date", F.trunc("statement_date", "month").alias("stated")).agg(_count())
+    coded = with_contract_month_code(spellings, "raw_date", "__code")
+    # As above, the explode keeps the date rules a projection of their own.
+    coded = coded.select("raw_date", "stated", "records", F.explode_outer(F.array("__code")).alias("code"))
+    valid = F.col("code").rlike(rf"^[{MONTH_LETTERS}][0-9]{{4}}\z")
+    months = F.substring("code", 2, 4).try_cast("int") * 12 + F.instr(F.lit(MONTH_LETTERS), F.substring("code", 1, 1))
+    expired = valid & F.coalesce(months < F.year("stated") * 12 + F.month("stated"), F.lit(False))
+    pattern = F.regexp_replace(F.regexp_replace("raw_date", "[A-Za-z]", "A"), "[0-9]", "9")
+    example = F.min(F.when(~valid | expired, F.struct("raw_date", "code")))
+    return (coded.where(F.col("code").isNotNull()).groupBy(pattern.alias("pattern"))
+            .agg(F.sum("records").alias("records"), F.sum(F.when(valid, 0).otherwise(F.col("records"))).alias("invalid"),
+                 F.sum(F.when(expired, F.col("records")).otherwise(0)).alias("expired"), example.alias("first"))
+            .select("pattern", "records", "invalid", "expired", F.col("first.raw_date").alias("example"),
+                    F.col("first.code").alias("example_code")))
+
+
 def utc_date(ts: str) -> Column:
     """Calendar date of a timestamp in UTC, whatever the session time zone."""
     days = F.floor(F.unix_micros(F.col(ts)) / F.lit(86_400_000_000)).cast("int")

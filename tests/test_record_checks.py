@@ -89,13 +89,13 @@ def test_option_checks_match_brute_force(spark, sf001):
 
 def test_layout_drift_on_built_outcomes(spark):
     outcomes = spark.createDataFrame([
-        ("/in/deskA/20260105/a.csv", "L1"),
-        ("/in/deskA/20260120/b.xlsx", "L1"),
-        ("/in/deskA/20260120/b.xlsx", "unrecognised"),
-        ("/in/deskA/20260120/b.xlsx", "L3"),
-        ("/in/deskA/20260203/c.csv", "L3"),
-        ("/in/deskB/20260105/d.csv", "L1"),
-        ("/in/deskB/20260105/nested/e.csv", "L1"),
+        ("/landing/deskA/20260105/a.csv", "L1"),
+        ("/landing/deskA/20260120/b.xlsx", "L1"),
+        ("/landing/deskA/20260120/b.xlsx", "unrecognised"),
+        ("/landing/deskA/20260120/b.xlsx", "L3"),
+        ("/landing/deskA/20260203/c.csv", "L3"),
+        ("/landing/deskB/20260105/d.csv", "L1"),
+        ("/landing/deskB/20260105/nested/e.csv", "L1"),
     ], "source_path string, layout string")
     got = {(r.desk, str(r.month), r.layout): (r.tables, r.share)
            for r in reports.layout_drift_by_desk(outcomes).collect()}
@@ -135,3 +135,21 @@ def test_feed_line_history_on_built_deliveries(spark):
         (2, 1): (t2, None, "new", []),
         (2, 2): (t3, t2, "unchanged", []),
     }
+
+
+def test_misread_months_on_built_rows(spark):
+    rows = [("17-Apr-2026", "F", "2026-04-20"), ("17-Apr-2026", "F", "2026-04-20"), ("30-Apr-2026", "F", "2026-04-20"),
+            ("2613", "F", "2026-04-20"), ("2604", "F", "2026-04-20"), ("2603", "F", "2026-04-20"),
+            ("2601", "F", None), ("A2026", "F", "2026-04-20"), ("no date", "F", "2026-04-20"),
+            (None, "F", "2026-04-20"), ("2501", "O", "2026-04-20")]
+    records = spark.createDataFrame(rows, "raw_date string, com_type string, statement_date string").withColumn(
+        "statement_date", F.to_date("statement_date"))
+    assert sorted(map(tuple, reports.misread_contract_months(records).collect())) == [
+        ("99-AAA-9999", 3, 0, 2, "17-Apr-2026", "J2017"), ("9999", 4, 1, 1, "2603", "H2026"),
+        ("A9999", 1, 1, 0, "A2026", "A2026")]
+
+
+def test_misread_months_count_every_dated_future(spark, sf001):
+    found = jobs.misread_contract_months(spark, sf001).agg(F.sum("records")).first()[0]
+    result = jobs.project_result(spark, sf001)
+    assert found == result.where("com_type = 'F' and contract_date is not null").count()
