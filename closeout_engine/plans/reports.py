@@ -15,6 +15,7 @@ from closeout_engine.functions.codes import MONTH_LETTERS, with_contract_month_c
 from closeout_engine.functions.text import WHITESPACE, num, strip
 from closeout_engine.operators.feed import LINE_KEY
 from closeout_engine.operators.layouts import STANDARD_FIELDS
+from closeout_engine.session import checkpoint_root
 from closeout_engine.sources.statements import BATCH_PATH_PATTERN
 
 # Salt buckets for the first ranking pass of per-group top-k lists.
@@ -393,15 +394,21 @@ def suggest_spec_matches(result: DataFrame, lookup: DataFrame) -> DataFrame:
     and by what matched records teach: the share of the unmatched pair's
     clients who also closed out the candidate product on that exchange. The
     best-scoring candidate per pair is returned.
+
+    ``result`` is read once. What clients closed out is kept as a checkpoint, with
+    one row per exchange, client and product or unmatched code.
     """
     def probe(c):
         return F.upper(strip(c))
 
-    unmatched = (result.where(F.col("after_map_com_cd").isNull() & F.col("exch_cd").isNotNull()
-                              & F.col("com_cd").isNotNull())
-                 .select(probe("exch_cd").alias("ex"), probe("com_cd").alias("code"), "client_no"))
-    pairs = unmatched.groupBy("ex", "code").agg(
-        F.count(F.lit(1)).alias("records"), F.count_distinct("client_no").alias("clients"))
+    checkpoint_root(result.sparkSession)
+    product = F.col("after_map_com_cd")
+    facts = (result.where(F.col("exch_cd").isNotNull() & (product.isNotNull() | F.col("com_cd").isNotNull()))
+             .groupBy(probe("exch_cd").alias("ex"), "client_no", product.alias("cq_code"),
+                      F.when(product.isNull(), probe("com_cd")).alias("code"))
+             .agg(F.count(F.lit(1)).alias("records")).checkpoint())
+    unmatched = facts.where(F.col("cq_code").isNull())
+    pairs = unmatched.groupBy("ex", "code").agg(F.sum("records").alias("records"), F.count("client_no").alias("clients"))
     keys = lookup.select(F.col("alias_exchange").alias("ex"), F.col("alias_code").alias("cand_code"),
                          "cq_code", "product_name")
     # One exchange may have most of the codes, so its codes are spread over several groups.
@@ -412,11 +419,15 @@ def suggest_spec_matches(result: DataFrame, lookup: DataFrame) -> DataFrame:
     similarity = F.lit(1.0) - F.levenshtein("code", "cand_code") / longest
     candidates = candidates.withColumn("name_similarity", similarity)
 
-    matched_clients = (result.where(F.col("after_map_com_cd").isNotNull() & F.col("client_no").isNotNull())
-                       .select(probe("exch_cd").alias("ex"), "client_no", F.col("after_map_com_cd").alias("cq_code"))
-                       .distinct())
-    unmatched_clients = unmatched.where(F.col("client_no").isNotNull()).distinct()
-    shared = (unmatched_clients.join(matched_clients, ["ex", "client_no"])
+    # A client has no more products than the specification, but may have any number of
+    # unmatched codes. These travel in CODE_GROUPS parts, each of which is compared on its own.
+    client = ["ex", "client_no"]
+    part = F.pmod(F.xxhash64("code"), F.lit(CODE_GROUPS)).alias("part")
+    products_of = facts.where(F.col("cq_code").isNotNull()).groupBy(*client).agg(F.collect_list("cq_code").alias("cq_codes"))
+    shared = (unmatched.groupBy(*client, part).agg(F.collect_list("code").alias("codes"))
+              .join(products_of, client).repartition(*client, "part")
+              .select("ex", "cq_codes", F.explode("codes").alias("code"))
+              .select("ex", "code", F.explode("cq_codes").alias("cq_code"))
               .groupBy("ex", "code", "cq_code").agg(F.count(F.lit(1)).alias("shared_clients")))
     scored = (candidates.join(shared, ["ex", "code", "cq_code"], "left")
               .withColumn("client_overlap",

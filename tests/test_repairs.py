@@ -70,6 +70,17 @@ def test_best_alias_is_suggested_for_an_unmatched_code(spark):
         ("CME", "CLX", 2, "CL1", "CL")]
 
 
+def test_shared_clients_of_many_codes_are_counted_once(spark):
+    codes = [f"QQ{i}" for i in range(60)]
+    rows = [("CME", code, None, client) for code in codes for client in ("a", "a", "b", None)]
+    rows += [("CME", "GC", "GC1", "a")] * 3 + [("CME", "GCZ", "GC1", "a"), ("ICE", "GC", "GC1", "b")]
+    result = spark.createDataFrame(rows, "exch_cd string, com_cd string, after_map_com_cd string, client_no string")
+    lookup = spark.createDataFrame([("CME", "GC", "GC1", "Gold")],
+                                   "alias_exchange string, alias_code string, cq_code string, product_name string")
+    found = reports.suggest_spec_matches(result, lookup).collect()
+    assert sorted((r.com_cd, r.records, r.client_overlap) for r in found) == sorted((code, 4, 0.5) for code in codes)
+
+
 def test_page_tables_are_left_out_without_files_that_need_them(spark):
     pages = spark.range(1)
     for name, needed in (("x.csv", False), ("x.pdf", True), ("x.xls", True)):
