@@ -5,8 +5,9 @@ own id. Each round spreads labels item -> key -> item as minima and then lets
 every item take over the label that its own label has reached, which halves
 long chains. Each step is an aggregation or a join on ids; no pair of items
 sharing a key is ever materialised, so a key shared by very many items costs
-one partial minimum per task. Labels are checkpointed to the shared checkpoint
-folder every round, which keeps the plan short and survives lost executors.
+one partial minimum per task, and joins on keys and labels spread frequent ones
+over several tasks. Labels are checkpointed to the shared checkpoint folder every
+round, which keeps the plan short and survives lost executors.
 """
 
 from __future__ import annotations
@@ -14,15 +15,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from closeout_engine.operators.skew import joined_spread
 from closeout_engine.session import checkpoint_root
 
 
-def connected_components(links: DataFrame, item: str, key: str) -> DataFrame:
+def component_labels(links: DataFrame, item: str, key: str) -> DataFrame:
     """Label each item with the smallest item id in its component.
 
     ``links`` has one row per (item, key) membership; ``key`` may be any
     comparable column, such as a struct. Rounds go on until no label moves.
-    Returns ``item``, ``component`` and ``component_size``.
+    Returns ``item`` and ``component``.
     """
     spark = links.sparkSession
     checkpoint_root(spark)
@@ -32,20 +34,25 @@ def connected_components(links: DataFrame, item: str, key: str) -> DataFrame:
     moved = True
     while moved:
         key_label = edges.join(labels, "item").groupBy("key").agg(F.min("label").alias("key_label"))
-        reached = edges.join(key_label, "key").groupBy("item").agg(F.min("key_label").alias("reached"))
+        reached = joined_spread(edges, key_label, ["key"], "item").groupBy("item").agg(F.min("key_label").alias("reached"))
         spread = (labels.join(reached, "item")
                   .select("item", F.col("label").alias("before"), F.least("label", "reached").alias("label"))
                   .checkpoint())
         further = spread.select(F.col("item").alias("label"), F.col("label").alias("further"))
-        updated = (spread.join(further, "label")
+        updated = (joined_spread(spread, further, ["label"], "item")
                    .select("item", F.least("label", "further").alias("label"),
                            (F.least("label", "further") < F.col("before")).alias("moved"))
                    .checkpoint())
         moved = not updated.where("moved").isEmpty()
         labels = updated.select("item", "label")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return (labels.join(sizes, "label")
-            .select(F.col("item").alias(item), F.col("label").alias("component"), "component_size"))
+    return labels.select(F.col("item").alias(item), F.col("label").alias("component"))
+
+
+def connected_components(links: DataFrame, item: str, key: str) -> DataFrame:
+    """``component_labels`` with the number of items in each component (``component_size``)."""
+    labels = component_labels(links, item, key)
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return joined_spread(labels, sizes, ["component"], item).select(item, "component", "component_size")
 
 
 def spec_alias_groups(clean_spec: DataFrame, aliases: DataFrame) -> DataFrame:
