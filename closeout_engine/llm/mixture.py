@@ -98,13 +98,16 @@ def mixed(docs: DataFrame) -> DataFrame:
     """The mixed corpus itself: every document as often as the mix takes it.
 
     Texts stay whole, so the document at a source's cut is included once more
-    if at least half of it still fits.
+    if at least half of it still fits. A row without an id is known by its text,
+    and rows that share an id or such a text are taken equally often.
     """
-    times = free_name(docs, "times")
-    copies = (mix_sources(docs).where("taken > 0")
-              .select("doc_id", F.round(F.col("taken") / F.col("size")).cast("int").alias(times))
-              .where(F.col(times) > 0).dropDuplicates(["doc_id"]))
-    return (docs.join(copies, "doc_id").withColumn(times, F.explode(F.sequence(F.lit(1), times)))
+    times, row_id = free_name(docs, "times"), free_name(docs, "row_id")
+    known_by = F.coalesce(docs["doc_id"].cast("string"), F.concat(F.lit("text "), F.sha2(text_of(docs["text"]), 256)))
+    known = docs.withColumn(row_id, known_by)
+    copies = (mix_sources(known.select(F.col(row_id).alias("doc_id"), "source", "text")).where("taken > 0")
+              .select(F.col("doc_id").alias(row_id), F.round(F.col("taken") / F.col("size")).cast("int").alias(times))
+              .where(F.col(times) > 0).dropDuplicates([row_id]))
+    return (known.join(copies, row_id).withColumn(times, F.explode(F.sequence(F.lit(1), times)))
             .select(*docs.columns))
 
 

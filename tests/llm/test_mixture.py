@@ -67,3 +67,11 @@ def test_mixed_corpus_repeats_whole_documents(spark):
     texts = {r.doc_id: r.text for r in docs.collect()}
     assert all(r.text == texts[r.doc_id] for r in rows)
     assert abs(sum(len((r.text or "").split()) for r in rows) - sum(taken.values())) < 17 * 7
+
+
+def test_rows_without_an_id_stay_in_the_mixed_corpus(spark):
+    docs = spark.createDataFrame([(None, "a b c", "s"), (None, "d e f", "s"), (1, "g h i", "s"), (None, None, "s")],
+                                 "doc_id long, text string, source string")
+    rows = mixed(docs).collect()
+    assert {(r.doc_id, r.text) for r in rows} == {(None, "a b c"), (None, "d e f"), (1, "g h i")}
+    assert len(rows) in (4, 5)
