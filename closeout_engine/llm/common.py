@@ -45,18 +45,6 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
-def joined_spread(rows: DataFrame, facts: DataFrame, keys: list[str], id_col: str, salts: int = 64) -> DataFrame:
-    """Inner join of ``rows`` with one row of ``facts`` per key, safe for very frequent keys.
-
-    A key's rows are spread over ``salts`` groups by their id. The facts are sent
-    only to the groups that exist, so rare keys cost one copy for each row at most.
-    """
-    salt = free_name(rows, "salt")
-    salted = rows.withColumn(salt, F.pmod(F.xxhash64(id_col), F.lit(salts)).cast("int"))
-    sent = salted.select(*keys, salt).distinct().join(facts, keys)
-    return salted.join(sent, [*keys, salt]).drop(salt)
-
-
 def slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that each piece holds about ``max_bytes`` of ``column``.
 

@@ -23,9 +23,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closeout_engine.llm.common import joined_spread, read_table, slices, stored, text_of
+from closeout_engine.llm.common import read_table, slices, stored, text_of
 from closeout_engine.llm.hashed_words import scrambled, word_hashes
-from closeout_engine.operators.components import connected_components
+from closeout_engine.operators.components import component_labels
+from closeout_engine.operators.skew import joined_spread
 
 WORDS = 5
 BANDS, ROWS = 36, 3
@@ -162,9 +163,10 @@ def links_between(postings: DataFrame, joined: DataFrame, texts: DataFrame, perc
     labelled = stored(postings.join(joined, "doc_id", "left")
                       .select("key", "doc_id", F.coalesce("component", "doc_id").alias("label")), "text-labels")
     # Of two documents, one has been compared with the other already.
-    mixed = (labelled.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("label").alias("low"),
-                                         F.max("label").alias("high"), F.mode("label", True).alias("main"))
-             .where("n > 2 and low != high").select("key", "main"))
+    mixed = (labelled.groupBy("key", "label").agg(F.count(F.lit(1)).alias("n"))
+             .groupBy("key").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("labels"),
+                                 F.max_by("label", F.struct("n", -F.col("label"))).alias("main"))
+             .where("n > 2 and labels > 1").select("key", "main"))
     members = stored(joined_spread(labelled, mixed, ["key"], "doc_id")
                      .select("key", "doc_id", "label", (F.col("label") != F.col("main")).alias("asks")), "text-mixed")
     parts = members.groupBy("key").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("parts"),
@@ -188,7 +190,7 @@ def links_between(postings: DataFrame, joined: DataFrame, texts: DataFrame, perc
 def component_of(links: DataFrame) -> DataFrame:
     """``doc_id`` and ``component`` of all documents that have a link."""
     both = links.select("doc_id", "query").union(links.select(F.col("query").alias("doc_id"), "query"))
-    return connected_components(both, "doc_id", "query").select("doc_id", "component")
+    return component_labels(both, "doc_id", "query")
 
 
 def similar_texts(docs: DataFrame, percent: int = 75) -> DataFrame:
