@@ -5,9 +5,9 @@ likely similar. They are dealt into groups around a few of them, the group's
 queries. For each group a matrix holds which shingle belongs to which member. Its
 union bounds what a query can have in common with any member, and only a group
 whose bound reaches the wanted similarity is opened, with exact counts for every
-member. Where a key's documents are still in several components after that, all
-that may link two components are compared, block by block. Equal shingle sets are
-taken as one document from the start.
+member. Where a key's documents are still in several components after that, those
+whose rarest shingles allow a link between two components are compared, block by
+block. Equal shingle sets are taken as one document from the start.
 
 With BANDS keys of ROWS hashes, two texts of similarity 0.75 share no key once in
 300 million such pairs, and of 0.8 once in 10**12.
@@ -126,16 +126,50 @@ def verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
                   .groupBy("task").applyInArrow(opened_groups(percent), "query long, doc_id long"), "text-links")
 
 
+def with_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace every text by its shingle set."""
+    with np.errstate(over="ignore"):
+        for part in slices(batches, "text", SLICE_BYTES):
+            sets = pa.array([s.view(np.int64) for s in shingle_sets(part.column("text"))], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("label"), sets],
+                                             ["doc_id", "label", "shingles"])
+
+
+def linkable(sets: DataFrame, percent: int) -> DataFrame:
+    """The ``doc_id`` of every document that may link to one with another label.
+
+    A set that links has ``percent`` of its shingles in common with the other. With
+    all shingles in one order, the first common one is then among the first of both
+    sets, the rest of ``percent`` and one more. Rare shingles come first in the order,
+    so a passage that many texts quote makes none of them linkable.
+    """
+    size = F.size("shingles")
+    first = size - F.ceil(size * percent / 100) + 1
+    rows = sets.select("doc_id", "label", size.alias("size"), first.alias("first"), F.explode("shingles").alias("shingle"))
+    repeated = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    # Shingles of one document alone come before all others.
+    begins = (joined_spread(rows, repeated, ["shingle"], "doc_id").groupBy("doc_id", "label", "size", "first")
+              .agg(F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("common"))
+              .withColumn("left", F.col("first") - F.col("size") + F.size("common")).where("left > 0")
+              .select("doc_id", "label", F.explode(F.slice("common", F.lit(1), F.col("left").cast("int"))["shingle"])
+                      .alias("shingle")))
+    begins = stored(begins, "text-first-shingles")
+    crossing = (begins.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high"))
+                .where("low < high").select("shingle"))
+    return joined_spread(begins, crossing, ["shingle"], "doc_id").select("doc_id").distinct()
+
+
 def linked_labels(percent: int):
     """Compare all askers of each meeting with its other documents; link the labels of those alike."""
     def run(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks().sort_by([(c, "ascending") for c in ("key", "ask_part", "part")])
-        place = np.stack([table.column(c).to_numpy() for c in ("key", "ask_part", "part")])
+        table = table.combine_chunks().sort_by([(c, "ascending") for c in ("first", "ask_part", "part")])
+        place = np.stack([table.column(c).to_numpy() for c in ("first", "ask_part", "part")])
         label, asks = table.column("label").to_numpy(), table.column("asks").to_numpy()
         cuts = np.flatnonzero(np.concatenate([[True], (np.diff(place) != 0).any(axis=0), [True]]))
         links = set()
         for a, b in zip(cuts.tolist(), cuts[1:].tolist()):
-            sets = list(shingle_sets(table.column("text").slice(a, b - a).combine_chunks()))
+            column = table.column("shingles").slice(a, b - a).combine_chunks()
+            sets = np.split(column.flatten().to_numpy(), np.cumsum(column.value_lengths().to_numpy())[:-1])
             sizes, asking, labels = np.array([len(s) for s in sets]), asks[a:b], label[a:b]
             _, at, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
             owner, several = np.repeat(np.arange(len(sets)), sizes), times > 1
@@ -158,32 +192,42 @@ def linked_labels(percent: int):
 def links_between(postings: DataFrame, joined: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """Links between components (``query``, ``doc_id``) whose documents share a key.
 
-    In every key, the documents outside its most frequent component ask all others.
+    Only documents whose shingles allow such a link take part. Keys of one family of
+    texts hold nearly the same documents, so all keys with one first document, at most
+    BANDS, are compared together. There, the documents outside the most frequent
+    component ask all others.
     """
     labelled = stored(postings.join(joined, "doc_id", "left")
                       .select("key", "doc_id", F.coalesce("component", "doc_id").alias("label")), "text-labels")
     # Of two documents, one has been compared with the other already.
-    mixed = (labelled.groupBy("key", "label").agg(F.count(F.lit(1)).alias("n"))
-             .groupBy("key").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("labels"),
-                                 F.max_by("label", F.struct("n", -F.col("label"))).alias("main"))
-             .where("n > 2 and labels > 1").select("key", "main"))
-    members = stored(joined_spread(labelled, mixed, ["key"], "doc_id")
-                     .select("key", "doc_id", "label", (F.col("label") != F.col("main")).alias("asks")), "text-mixed")
-    parts = members.groupBy("key").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("parts"),
-                                       F.ceil(F.count_if("asks") / BLOCK).alias("ask_parts"))
-    dealt = joined_spread(members, parts, ["key"], "doc_id")
+    mixed = (labelled.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("label").alias("low"),
+                                         F.max("label").alias("high"))
+             .where("n > 2 and low < high").select("key"))
+    members = stored(joined_spread(labelled, mixed, ["key"], "doc_id"), "text-mixed")
+    sets = stored(members.select("doc_id", "label").distinct().join(texts, "doc_id")
+                  .mapInArrow(with_shingles, "doc_id long, label long, shingles array<long>"), "text-shingles")
+    members = stored(members.join(linkable(sets, percent), "doc_id"), "text-linkable")
+    firsts = members.groupBy("key").agg(F.min("doc_id").alias("first"))
+    members = stored(joined_spread(members, firsts, ["key"], "doc_id").select("first", "doc_id", "label").distinct(),
+                     "text-families")
+    parts = (members.groupBy("first", "label").agg(F.count(F.lit(1)).alias("n"))
+             .groupBy("first").agg(F.sum("n").alias("n"), F.max(F.struct("n", "label")).alias("main"))
+             .where("n > main.n")
+             .select("first", F.col("main.label").alias("main"), F.ceil(F.col("n") / BLOCK).alias("parts"),
+                     F.ceil((F.col("n") - F.col("main.n")) / BLOCK).alias("ask_parts")))
+    dealt = joined_spread(members, parts, ["first"], "doc_id")
 
     def sent(rows: DataFrame, asks: bool, own: str, other: str) -> DataFrame:
         place = {own: F.pmod(F.xxhash64("doc_id"), f"{own}s"),
                  other: F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"{other}s") - 1))}
-        return rows.select("key", "doc_id", "label", F.lit(asks).alias("asks"),
+        return rows.select("first", "doc_id", "label", F.lit(asks).alias("asks"),
                            *[place[c].alias(c) for c in ("ask_part", "part")])
 
-    meetings = stored(sent(dealt.where("asks"), True, "ask_part", "part")
+    meetings = stored(sent(dealt.where("label != main"), True, "ask_part", "part")
                       .union(sent(dealt, False, "part", "ask_part")), "text-meetings")
     n = max(8, math.ceil(meetings.count() / MEMBERS_PER_TASK))
-    return stored(meetings.join(texts, "doc_id")
-                  .withColumn("task", F.pmod(F.xxhash64("key", "ask_part", "part"), F.lit(n)))
+    return stored(meetings.join(sets.select("doc_id", "shingles"), "doc_id")
+                  .withColumn("task", F.pmod(F.xxhash64("first", "ask_part", "part"), F.lit(n)))
                   .groupBy("task").applyInArrow(linked_labels(percent), "query long, doc_id long"), "text-more-links")
 
 

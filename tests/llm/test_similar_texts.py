@@ -3,7 +3,7 @@ import re
 
 from rows import documents
 
-from closeout_engine.llm.similar_texts import similar_texts, without_similar
+from closeout_engine.llm.similar_texts import linkable, similar_texts, without_similar
 
 
 def by_hand(texts):
@@ -61,5 +61,20 @@ def test_links_within_a_large_family_of_one_template(spark):
     assert found(similar_texts(documents(spark, texts))) == expected
 
 
+def test_only_documents_that_cannot_link_are_left_out_of_comparisons(spark):
+    # Invented sets: pairs that share exactly 75 or 74 % of their union, and sets that share half of their members.
+    def pair(common, own, start):
+        a = list(range(start, start + common))
+        return [a + [start + 1000 + i for i in range(own)], a + [start + 2000 + i for i in range(own)]]
+
+    sets = pair(150, 25, 0) + pair(148, 26, 10_000)
+    sets += [list(range(50_000, 50_060)) + [60_000 + 100 * i + j for j in range(60)] for i in range(20)]
+    df = spark.createDataFrame([(i, i, s) for i, s in enumerate(sets)], "doc_id long, label long, shingles array<long>")
+    found = {r.doc_id for r in linkable(df, 75).collect()}
+    assert {0, 1} <= found <= {0, 1, 2, 3}
+    one_label = df.withColumn("label", df["label"] * 0)
+    assert linkable(one_label, 75).count() == 0
+
+
 def test_no_rows(spark):
     assert similar_texts(documents(spark, [])).count() == 0
