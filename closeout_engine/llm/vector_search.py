@@ -6,6 +6,9 @@ A query adds up its scores a few columns at a time. After each step, what the
 remaining columns can still add is at most the product of the remaining
 lengths of the two vectors. Candidates that can no longer reach the query's
 best scores are dropped, and the rest are moved together.
+
+Every query first meets one block. The scores found there are a bound for all
+other blocks, which give back only candidates that reach it.
 """
 
 from __future__ import annotations
@@ -30,19 +33,20 @@ def remaining_lengths(columns: np.ndarray, cuts: range) -> list[np.ndarray]:
 
 
 def best_in_block(query: np.ndarray, query_rest: list[float], columns: np.ndarray, rest: list[np.ndarray],
-                  allowed: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Candidates that may be among the query's ``k`` best, and their full scores."""
+                  allowed: np.ndarray, k: int, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Candidates that score ``least`` and may be among the query's ``k`` best, and their full scores."""
     alive, scores = allowed, np.zeros(len(allowed))
     for step, start in enumerate(range(0, len(query), COLUMNS_AT_ONCE)):
         block = columns[start:start + COLUMNS_AT_ONCE]
         scores += query[start:start + COLUMNS_AT_ONCE] @ (block if len(alive) == block.shape[1] else block[:, alive])
+        # The small excess covers the rounding of the lengths.
+        room = query_rest[step] * rest[step][alive] * (1 + 1e-9)
+        enough = least
         if len(alive) > k:
-            # The small excess covers the rounding of the lengths.
-            room = query_rest[step] * rest[step][alive] * (1 + 1e-9)
-            enough = np.partition(scores - room, len(alive) - k)[len(alive) - k]
-            keep = scores + room >= enough
-            if not keep.all():
-                alive, scores = alive[keep], scores[keep]
+            enough = max(enough, np.partition(scores - room, len(alive) - k)[len(alive) - k])
+        keep = scores + room >= enough
+        if not keep.all():
+            alive, scores = alive[keep], scores[keep]
     return alive, scores
 
 
@@ -74,32 +78,43 @@ def nearest(vectors: DataFrame, is_query, k: int = 20, scale: float = 64.0) -> D
         return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
 
     keys = ["width", "query_block", "block"]
-    queries = rows.where("is_query").select("vec_id", "v", "width", block(n_query_blocks).alias("query_block"),
-                                            every(n_blocks).alias("block"))
+    queries = rows.where("is_query").select(
+        F.col("vec_id").alias("query_id"), F.col("v").alias("asked"), F.col("width").alias("width"),
+        block(n_query_blocks).alias("query_block"), every(n_blocks).alias("block"))
     candidates = rows.select("vec_id", "v", "width", block(n_blocks).alias("block"),
                              every(n_query_blocks).alias("query_block"))
 
     def compare(left: pa.Table, right: pa.Table) -> pa.Table:
         found = []
         if left.num_rows and right.num_rows:
-            ids, asked = (t.column("vec_id").to_numpy() for t in (right, left))
-            table, asking = (t.column("v").combine_chunks().flatten().to_numpy().reshape(t.num_rows, -1)
-                             for t in (right, left))
+            ids, asked = right.column("vec_id").to_numpy(), left.column("query_id").to_numpy()
+            table, asking = (t.column(c).combine_chunks().flatten().to_numpy().reshape(t.num_rows, -1)
+                             for t, c in ((right, "v"), (left, "asked")))
             columns = np.ascontiguousarray(table.T)
             cuts = range(0, columns.shape[0], COLUMNS_AT_ONCE)
             rest, asking_rest = remaining_lengths(columns, cuts), remaining_lengths(asking.T, cuts)
+            least = left.column("least").to_numpy()
             for i, query_id in enumerate(asked):
                 alive, scores = best_in_block(asking[i], [r[i] for r in asking_rest], columns, rest,
-                                              np.flatnonzero(ids != query_id), k)
+                                              np.flatnonzero(ids != query_id), k, least[i])
                 best = np.lexsort((ids[alive], -scores))[:k]
                 found.append((np.full(len(best), query_id), ids[alive][best], scores[best]))
         columns = [np.concatenate(c) for c in zip(*found)] if found else [np.empty(0)] * 3
         return pa.table([pa.array(c.astype(np.int64)) for c in columns], ["query_id", "vec_id", "score"])
 
-    pairs = (queries.groupBy(*keys).cogroup(candidates.groupBy(*keys))
-             .applyInArrow(compare, "query_id long, vec_id long, score long"))
+    def met(asking: DataFrame, blocks) -> DataFrame:
+        return (asking.where(blocks).groupBy(*keys).cogroup(candidates.where(blocks).groupBy(*keys))
+                .applyInArrow(compare, "query_id long, vec_id long, score long"))
+
+    first = F.col("block") == F.col("query_block") % n_blocks
+    found = stored(met(queries.withColumn("least", F.lit(float("-inf"))), first), "vectors-first-block")
+    # With k scores at hand, the k best of all are no lower than the lowest of them.
+    bounds = (found.groupBy("query_id").agg(F.count(F.lit(1)).alias("n"), F.min("score").cast("double").alias("least"))
+              .where(F.col("n") >= k).select("query_id", "least"))
+    bounded = queries.join(bounds, "query_id", "left").withColumn("least", F.coalesce("least", F.lit(float("-inf"))))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return pairs.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    return (found.union(met(bounded, ~first)).withColumn("rank", rank).where(F.col("rank") <= k)
+            .select("query_id", "rank", "vec_id", "score"))
 
 
 def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:

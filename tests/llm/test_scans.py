@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 from rows import documents
 
+from closeout_engine.llm import vector_search
 from closeout_engine.llm.licences import LONG_NOTICES, NOTICES, find_licences
 from closeout_engine.llm.secrets import KINDS, find_secrets, written
 from closeout_engine.llm.vector_search import nearest
@@ -97,7 +98,10 @@ def test_similar_licences_are_told_apart(spark, before):
     assert must <= set(found.values())
 
 
-def test_nearest_vectors(spark):
+@pytest.mark.parametrize("candidates, queries", [(8_192, 4_096), (60, 4)])
+def test_nearest_vectors(spark, monkeypatch, candidates, queries):
+    monkeypatch.setattr(vector_search, "CANDIDATES_PER_BLOCK", candidates)
+    monkeypatch.setattr(vector_search, "QUERIES_PER_BLOCK", queries)
     rows = [(i, [math.sin(i * j % 97) / (1 + j % 5) for j in range(1, 41)]) for i in range(500)]
     rows += [(500, None), (501, [1.0, None] * 20), (502, [float("nan")] * 40), (503, [float("inf")] * 40), (504, rows[7][1])]
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>").withColumn("rank", F.lit(1))
