@@ -96,10 +96,15 @@ def find_secrets(docs: DataFrame, owner_col: str = "source") -> DataFrame:
                     .alias("examples")))
 
 
+def count_of(found: Column, kind: str) -> Column:
+    """How many spans are of this kind."""
+    order = list(KINDS).index(kind)
+    return F.size(F.filter(found, lambda s: s["order"] == order)).cast("long")
+
+
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets of every document: how many of each kind, and where."""
     found = find_secrets(read_table(spark, folder, "documents"))
-    counts = [F.size(F.filter("base", lambda s, i=i: s["order"] == i)).cast("long").alias(f"n_{kind}")
-              for i, kind in enumerate(KINDS) if kind != ADDED]
+    counts = [count_of(F.col("base"), kind).alias(f"n_{kind}") for kind in KINDS if kind != ADDED]
     return found.select("doc_id", *counts, F.sha2(written(F.col("base")), 256).alias("base_sha256"),
                         written(F.col("spans")).alias("spans"), "examples")

@@ -7,7 +7,7 @@ from rows import documents
 
 from closeout_engine.llm import vector_search
 from closeout_engine.llm.licences import LONG_NOTICES, NOTICES, find_licences
-from closeout_engine.llm.secrets import KINDS, find_secrets, written
+from closeout_engine.llm.secrets import KINDS, document_secrets, find_secrets, written
 from closeout_engine.llm.vector_search import nearest
 
 # Invented credentials; none of them is real.
@@ -45,6 +45,13 @@ def test_copied_texts_and_examples_of_one_owner(spark):
     assert rows == {i: (1, 0) if i < 6 else (0, 1) for i in range(18)}
 
 
+def test_counts_of_each_kind(spark, tmp_path):
+    documents(spark, TEXTS).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = {r.doc_id: (r.n_assign, r.n_access, r.n_hex) for r in document_secrets(spark, str(tmp_path)).collect()}
+    found = {0: (1, 0, 0), 1: (0, 1, 0), 2: (0, 0, 1), 3: (2, 0, 1), 9: (1, 0, 0), 10: (0, 0, 1)}
+    assert rows == {i: found.get(i, (0, 0, 0)) for i in range(len(TEXTS))}
+
+
 def pairs(line):
     words = [w for w in re.split(r"[\W_]+", line.lower()) if w]
     return set(zip(words, words[1:]))
