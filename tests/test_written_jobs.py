@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from closeout_engine.plans import jobs
+from closeout_engine.plans import controls, jobs
 from closeout_engine.sources.statements import BATCH_PATH_PATTERN
 from compare import rows_of
 
@@ -20,6 +20,18 @@ def test_every_record_is_counted_or_taken_out(spark, sf001, tmp_path):
     assert taken.where("reason = 'total'").count() > 0 and taken.count() == whole.count()
 
 
+def test_records_are_cleaned_once_for_all_passes(spark, sf001, tmp_path, monkeypatch):
+    judge, kept = controls.judged_records, []
+
+    def judged_records(records, *others):
+        kept.append(records.is_cached)
+        return judge(records, *others)
+
+    monkeypatch.setattr(controls, "judged_records", judged_records)
+    jobs.closeouts_counted_once(spark, sf001, str(tmp_path))
+    assert kept == [True]
+
+
 def test_every_decoded_row_has_one_fate(spark, sf001, tmp_path):
     run = jobs.statement_run(spark, sf001)
     ledger = jobs.statement_row_ledger(spark, sf001, str(tmp_path)).persist()
