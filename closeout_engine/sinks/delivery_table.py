@@ -119,34 +119,48 @@ class DeliveryTable:
         Returns the business dates that the batch's files have or ever had lines on.
         Only those can have changed.
         """
-        raw = feed_ops.distinct_lines(batch)
-        newest = raw.groupBy("feed_file").agg(F.max("received_at").alias("batch_received"))
-        raw = raw.join(newest, (raw["feed_file"] == newest["feed_file"])
-                       & (raw["received_at"] == newest["batch_received"]), "left_semi")
-        merged = self.deliveries().join(newest, "feed_file", "left_semi")
-        dates = dates_of(raw.select(PARTITION).unionByName(merged.select(PARTITION)))
+        # One row per delivery and date. All decisions are made on these and on keys;
+        # only lines that change the table are moved as a whole.
+        arrived = batch.select("feed_file", "received_at", PARTITION).distinct().persist()
+        newest = arrived.groupBy("feed_file").agg(F.max("received_at").alias("received_at"))
+        merged = self.deliveries().join(F.broadcast(newest.select("feed_file")), "feed_file", "left_semi")
+        dates = dates_of(arrived.join(F.broadcast(newest), ["feed_file", "received_at"], "left_semi").select(PARTITION)
+                         .unionByName(merged.select(PARTITION)))
         stored_latest = merged.groupBy("feed_file").agg(F.max("received_at").alias("stored_received"))
-        mode = (F.when(F.col("stored_received").isNull() | (F.col("batch_received") > F.col("stored_received")),
+        mode = (F.when(F.col("stored_received").isNull() | (F.col("received_at") > F.col("stored_received")),
                        F.lit("replace"))
-                .when(F.col("batch_received") == F.col("stored_received"), F.lit("extend")))
+                .when(F.col("received_at") == F.col("stored_received"), F.lit("extend")))
         decision = (newest.join(stored_latest, "feed_file", "left")
-                    .select("feed_file", mode.alias("mode")).where(F.col("mode").isNotNull()))
-        incoming = raw.join(decision, "feed_file")
+                    .select("feed_file", "received_at", mode.alias("mode")).where(F.col("mode").isNotNull()))
         in_dates = self.read(dates)
         if in_dates is not None:
-            # Lines of the stored delivery are there already; a replay brings nothing else.
-            incoming = incoming.join(in_dates.select("feed_file", "line_no", "received_at"),
-                                     ["feed_file", "line_no", "received_at"], "left_anti")
+            decision = self._without_replays(batch, decision, in_dates)
+        decision = decision.persist()
+        incoming = feed_ops.distinct_lines(batch.join(F.broadcast(decision), ["feed_file", "received_at"]))
+        if in_dates is not None and not decision.where("mode = 'extend'").isEmpty():
+            # Lines of the stored delivery are there already.
+            incoming = incoming.join(in_dates.select(*feed_ops.LINE_KEY), feed_ops.LINE_KEY, "left_anti")
         incoming = incoming.persist(StorageLevel.MEMORY_AND_DISK)
         if not incoming.isEmpty():
             content = process_lines(incoming.drop("mode"), self.lookup, self.options)
             if in_dates is not None:
                 replaced = decision.where(F.col("mode") == "replace").select("feed_file")
-                kept = in_dates.join(replaced, "feed_file", "left_anti").select(*STORED_COLUMNS, PARTITION)
+                kept = in_dates.join(F.broadcast(replaced), "feed_file", "left_anti").select(*STORED_COLUMNS, PARTITION)
                 content = kept.unionByName(content)
             added = incoming.select("feed_file", "received_at", PARTITION)
             if (self.folders.newest() + 1) % WHOLE_EVERY == 0:
                 added = added.unionByName(self.deliveries())
             self.folders.replace(content, dates, {DELIVERIES: added.distinct()})
-        incoming.unpersist()
+        for frame in (incoming, decision, arrived):
+            frame.unpersist()
         return dates
+
+    @staticmethod
+    def _without_replays(batch: DataFrame, decision: DataFrame, stored: DataFrame) -> DataFrame:
+        """Leave out deliveries that bring no line beyond those stored, comparing keys only."""
+        again = F.broadcast(decision.where("mode = 'extend'").select("feed_file", "received_at"))
+        known = stored.select(*feed_ops.LINE_KEY).join(again, ["feed_file", "received_at"], "left_semi")
+        lacking = (batch.select(*feed_ops.LINE_KEY).join(again, ["feed_file", "received_at"], "left_semi")
+                   .join(known, feed_ops.LINE_KEY, "left_anti").select("feed_file").distinct()
+                   .withColumn("lacking", F.lit(True)))
+        return (decision.join(lacking, "feed_file", "left").where("mode = 'replace' or lacking").drop("lacking"))

@@ -7,6 +7,7 @@ import datetime as dt
 
 import pytest
 
+from closeout_engine.operators.feed import current_feed_lines
 from closeout_engine.plans.consolidate import consolidate_standard_feed
 from closeout_engine.sinks import delivery_table
 from closeout_engine.sinks.delivery_table import DeliveryTable
@@ -68,3 +69,44 @@ def test_daily_totals_follow_a_file_to_its_new_date(spark, lookup, tmp_path):
         totals, _ = feeds.stream_feed_daily_totals(spark, path, lookup, str(tmp_path / "run"))
     found = spark.read.parquet(totals).where("lines > 0").collect()
     assert [(r.business_date, r.lines, r.total_qty) for r in found] == [(SECOND, 1, 6.0)]
+
+
+def test_replay_moves_no_whole_lines(spark, lookup, tmp_path, monkeypatch):
+    table = DeliveryTable(spark, str(tmp_path / "table"), lookup)
+    moved = []
+
+    def distinct_lines(rows):
+        moved.append(rows.count())
+        return rows.distinct()
+
+    monkeypatch.setattr(delivery_table.feed_ops, "distinct_lines", distinct_lines)
+    for batch in (EARLIER[1:], EARLIER + LATER, EARLIER + LATER, EARLIER):
+        table.merge(frame(spark, batch))
+    assert moved == [2, 1, 0, 0]
+    assert lines(table) == [("f1", 1, 3, 6.0), ("f2", 1, 2, 1.0)]
+
+
+def test_latest_deliveries_are_found_without_moving_lines(spark):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        current = current_feed_lines(frame(spark, EARLIER + LATER))
+        plan = current._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" not in plan and current.count() == 2
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_larger_batches_are_compared_in_more_tasks(spark, tmp_path, monkeypatch):
+    parts = []
+
+    def distinct_lines(rows):
+        parts.append(rows.rdd.getNumPartitions())
+        return rows.distinct()
+
+    monkeypatch.setattr(feeds, "distinct_lines", distinct_lines)
+    monkeypatch.setattr(feeds, "LINES_PER_TASK", 2)
+    path = str(tmp_path / "feed")
+    frame(spark, [line("f1", i % 90, FIRST, 2, "5") for i in range(100)]).write.parquet(path)
+    out = feeds.stream_feed_dedupe(spark, path, str(tmp_path / "run"))
+    assert parts == [50] and spark.read.parquet(out).count() == 90
