@@ -1,9 +1,12 @@
 """Scalar rules: product roots, contract months, year-months and quantities."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from closeout_engine.functions.codes import compose_year_month, contract_month_code, product_root
+from closeout_engine.functions.codes import (compose_year_month, contract_month_code, product_root,
+                                             with_contract_month_code)
 from closeout_engine.functions.text import blank_to_null_cell, num, strip
 
 PRODUCT_ROOTS = {
@@ -77,3 +80,11 @@ def test_contract_date_parse_failures_counts_unparsed_futures_spellings(spark):
             expected[spelling] = expected.get(spelling, 0) + 1
     got = {r.raw_date: r.records for r in contract_date_parse_failures(records).collect()}
     assert got == expected and expected
+
+
+def test_contract_month_rules_leave_methods_the_jvm_compiles(spark, capsys):
+    spellings = spark.range(1).select(F.col("id").cast("string").alias("date"))
+    with_contract_month_code(spellings, "date", "code").explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    # The JVM never compiles methods above 8000 bytes, it interprets them for every row.
+    assert sizes and max(sizes) <= 8000
