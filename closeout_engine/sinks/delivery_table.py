@@ -47,9 +47,10 @@ WHOLE_EVERY = 20
 def process_lines(lines: DataFrame, lookup: DataFrame,
                   options: consolidate.ConsolidateOptions | None = None) -> DataFrame:
     """Clean and enrich raw feed lines, keeping dropped lines with the reason
-    they were dropped (one pass: the reason is a column, not a join)."""
+    they were dropped (one pass: the reason is a column, not a join). Lines that
+    have a ``reason`` column already are not judged again."""
     options = options or consolidate.ConsolidateOptions()
-    tagged = lines.withColumn("reason", feed_ops.drop_reason())
+    tagged = lines if "reason" in lines.columns else lines.withColumn("reason", feed_ops.drop_reason())
     kept = consolidate.finish_records(
         feed_ops.feed_records(tagged.where(F.col("reason").isNull())), lookup, options).select(
         "feed_file", "line_no", "received_at", "business_date",
@@ -140,7 +141,8 @@ class DeliveryTable:
         if in_dates is not None and not decision.where("mode = 'extend'").isEmpty():
             # Lines of the stored delivery are there already.
             incoming = incoming.join(in_dates.select(*feed_ops.LINE_KEY), feed_ops.LINE_KEY, "left_anti")
-        incoming = incoming.persist(StorageLevel.MEMORY_AND_DISK)
+        # Kept and dropped lines are read apart, so each line is judged before it is stored.
+        incoming = incoming.withColumn("reason", feed_ops.drop_reason()).persist(StorageLevel.MEMORY_AND_DISK)
         if not incoming.isEmpty():
             content = process_lines(incoming.drop("mode"), self.lookup, self.options)
             if in_dates is not None:
